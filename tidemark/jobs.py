@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans import gold
+from tidemark.plans import analytics, gold, history, quality, records, trends
 from tidemark.session import configure
 from tidemark.sources.feeds import Feeds
 
@@ -45,3 +45,185 @@ def product_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_rank_in_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.product_rank_in_category(gold.product_performance(_feeds(spark, tables_dir)))
+
+
+# -- records ----------------------------------------------------------------
+
+def latest_customer_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.latest_customer_records(_feeds(spark, tables_dir))
+
+
+def latest_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.latest_order_records(_feeds(spark, tables_dir))
+
+
+def customer_records_since_mark(spark: SparkSession, tables_dir: str,
+                                mark: dt.datetime | None = None) -> DataFrame:
+    return records.customer_records_since_mark(_feeds(spark, tables_dir), mark)
+
+
+def product_catalog_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    feeds = _feeds(spark, tables_dir)
+    if as_of is None:
+        as_of = feeds.products.agg(F.max("ingestion_timestamp")).first()[0] or dt.datetime(1900, 1, 1)
+    return records.product_catalog_as_of(feeds, as_of)
+
+
+def customer_change_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.customer_change_hashes(_feeds(spark, tables_dir))
+
+
+def line_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.line_totals(_feeds(spark, tables_dir))
+
+
+def order_status_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.order_status_resolution(_feeds(spark, tables_dir))
+
+
+def order_customer_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.order_customer_resolution(_feeds(spark, tables_dir))
+
+
+# -- quality ----------------------------------------------------------------
+
+def negative_amount_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.negative_amount_orders(_feeds(spark, tables_dir))
+
+
+def orphan_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.orphan_order_items(_feeds(spark, tables_dir))
+
+
+def orders_unknown_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.orders_unknown_customer(_feeds(spark, tables_dir))
+
+
+def duplicate_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_feed_records(_feeds(spark, tables_dir))
+
+
+def duplicate_keys_in_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_keys_in_batch(_feeds(spark, tables_dir))
+
+
+def feed_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.feed_quality_scorecard(_feeds(spark, tables_dir))
+
+
+def batch_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.batch_row_counts(_feeds(spark, tables_dir))
+
+
+def feed_high_water_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.feed_high_water_marks(_feeds(spark, tables_dir))
+
+
+def silver_contract_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.silver_contract_violations(_feeds(spark, tables_dir))
+
+
+def customer_email_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.customer_email_conflicts(_feeds(spark, tables_dir))
+
+
+def out_of_order_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.out_of_order_updates(_feeds(spark, tables_dir))
+
+
+def late_arriving_order_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_arriving_order_dates(_feeds(spark, tables_dir))
+
+
+def order_total_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.order_total_mismatches(_feeds(spark, tables_dir))
+
+
+# -- analytics --------------------------------------------------------------
+
+def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.payment_method_mix(_feeds(spark, tables_dir))
+
+
+def category_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.category_monthly_sales(_feeds(spark, tables_dir))
+
+
+def daily_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.daily_status_counts(_feeds(spark, tables_dir))
+
+
+def revenue_by_segment_at_order_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.revenue_by_segment_at_order_time(_feeds(spark, tables_dir))
+
+
+def price_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.price_change_history(_feeds(spark, tables_dir))
+
+
+def segment_transitions_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.segment_transitions_monthly(_feeds(spark, tables_dir))
+
+
+def order_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.order_status_transitions(_feeds(spark, tables_dir))
+
+
+def approx_daily_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_daily_distinct_customers(_feeds(spark, tables_dir))
+
+
+def approx_product_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_product_buyers(_feeds(spark, tables_dir))
+
+
+def item_product_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.item_product_as_of(_feeds(spark, tables_dir))
+
+
+def products_impacted_since_mark(spark: SparkSession, tables_dir: str,
+                                 mark: dt.datetime | None = None) -> DataFrame:
+    return analytics.products_impacted_since_mark(_feeds(spark, tables_dir), mark)
+
+
+def customer_history_next_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.customer_history_next_start(_feeds(spark, tables_dir))
+
+
+def surrogate_key_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.surrogate_key_assignment(_feeds(spark, tables_dir))
+
+
+def customer_segment_trends(spark: SparkSession, tables_dir: str,
+                            floor: dt.date = trends.DEFAULT_FLOOR) -> DataFrame:
+    return trends.customer_segment_trends(_feeds(spark, tables_dir), floor)
+
+
+# -- silver history ---------------------------------------------------------
+
+def silver_customers_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.silver_customers_history(_feeds(spark, tables_dir))
+
+
+def silver_products_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.silver_products_history(_feeds(spark, tables_dir))
+
+
+def silver_orders_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.silver_orders_history(_feeds(spark, tables_dir))
+
+
+def silver_order_items_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.silver_order_items_load(_feeds(spark, tables_dir))
+
+
+def customer_changes_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.customer_changes_by_run(_feeds(spark, tables_dir))
+
+
+def scd2_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.scd2_integrity_report(history.silver_customers_history(_feeds(spark, tables_dir)))
+
+
+def customer_type1_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.customer_type1_upsert(_feeds(spark, tables_dir))
