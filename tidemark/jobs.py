@@ -14,9 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans import analytics, gold, history, quality, records, trends
+from tidemark.plans import analytics, bronze, gold, history, quality, records, trends
 from tidemark.session import configure
-from tidemark.sources.feeds import Feeds
+from tidemark.sources.feeds import Feeds, read_landed
 
 
 def _feeds(spark: SparkSession, tables_dir: str) -> Feeds:
@@ -227,3 +227,54 @@ def scd2_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_type1_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.customer_type1_upsert(_feeds(spark, tables_dir))
+
+
+# -- landing and bronze -----------------------------------------------------
+
+def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return read_landed(spark, tables_dir)
+
+
+def next_load_time(feeds: Feeds) -> dt.datetime:
+    """Default load time: the morning after the latest load of any feed."""
+    latest = max((df.agg(F.max("ingestion_timestamp")).first()[0] or dt.datetime(1900, 1, 1))
+                 for df in feeds.by_table().values())
+    return dt.datetime.combine(latest.date() + dt.timedelta(days=1), dt.time(6, 0))
+
+
+def landed_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bronze.landed_file_manifest(_landed(spark, tables_dir))
+
+
+def unloaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bronze.unloaded_files(_landed(spark, tables_dir), _feeds(spark, tables_dir))
+
+
+def file_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bronze.file_validation_report(_landed(spark, tables_dir))
+
+
+def raw_record_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bronze.raw_record_hashes(_landed(spark, tables_dir))
+
+
+def _bronze(spark: SparkSession, tables_dir: str, feed: str, now: dt.datetime | None) -> DataFrame:
+    feeds = _feeds(spark, tables_dir)
+    return bronze.bronze_load(_landed(spark, tables_dir), feeds, feed, now or next_load_time(feeds))
+
+
+def bronze_orders_load(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    return _bronze(spark, tables_dir, "orders", now)
+
+
+def bronze_customers_load(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    return _bronze(spark, tables_dir, "customers", now)
+
+
+def bronze_products_load(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    return _bronze(spark, tables_dir, "products", now)
+
+
+def bronze_order_items_load(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    return _bronze(spark, tables_dir, "order_items", now)
