@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans import analytics, bronze, gold, history, quality, records, trends
-from tidemark.session import configure
-from tidemark.sources.feeds import Feeds, read_landed
+from tidemark.session import configure, scratch_dir
+from tidemark.sources.feeds import ITEMS, ORDERS, Feeds, read_landed, read_table
+from tidemark.streaming import orders as order_streams
+from tidemark.streaming.orders import StreamPaths
 
 
 def _feeds(spark: SparkSession, tables_dir: str) -> Feeds:
@@ -278,3 +280,32 @@ def bronze_products_load(spark: SparkSession, tables_dir: str, now: dt.datetime
 
 def bronze_order_items_load(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
     return _bronze(spark, tables_dir, "order_items", now)
+
+
+# -- streams ----------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, tables_dir: str, table: str, purpose: str) -> StreamPaths:
+    root = scratch_dir(spark, purpose)
+    return StreamPaths(tables_dir, f"{root}/checkpoint", f"{root}/table", file_glob=f"{table}.parquet")
+
+
+def order_status_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    paths = _stream_paths(spark, tables_dir, ORDERS, "order-upsert")
+    order_streams.start_order_upsert(spark, paths, read_table(spark, tables_dir, ORDERS).schema)
+    return order_streams.order_state_table(spark, paths.sink_dir)
+
+
+def streaming_daily_order_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    paths = _stream_paths(spark, tables_dir, ORDERS, "order-intake")
+    order_streams.start_daily_intake(spark, paths, read_table(spark, tables_dir, ORDERS).schema,
+                                     updates_dir=paths.sink_dir + "-updates")
+    return order_streams.intake_table(spark, paths.sink_dir)
+
+
+def streaming_item_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    paths = _stream_paths(spark, tables_dir, ITEMS, "item-dedupe")
+    order_streams.start_item_dedupe(spark, paths, read_table(spark, tables_dir, ITEMS).schema)
+    return order_streams.item_table(spark, paths.sink_dir)
