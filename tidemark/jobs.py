@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans import analytics, bronze, gold, history, quality, records, trends
+from tidemark.plans import analytics, bronze, gold, history, incremental, quality, records, trends
 from tidemark.session import configure, scratch_dir
 from tidemark.sources.feeds import ITEMS, ORDERS, Feeds, read_landed, read_table
 from tidemark.streaming import orders as order_streams
@@ -309,3 +309,21 @@ def streaming_item_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = _stream_paths(spark, tables_dir, ITEMS, "item-dedupe")
     order_streams.start_item_dedupe(spark, paths, read_table(spark, tables_dir, ITEMS).schema)
     return order_streams.item_table(spark, paths.sink_dir)
+
+
+# -- incremental KPI tables -------------------------------------------------
+
+def gold_daily_sales_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incremental.two_step(_feeds(spark, tables_dir), "gold_daily_sales_summary")
+
+
+def gold_customer_value_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incremental.two_step(_feeds(spark, tables_dir), "gold_customer_lifetime_value")
+
+
+def gold_product_performance_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incremental.two_step(_feeds(spark, tables_dir), "gold_product_performance")
+
+
+def gold_segment_trends_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incremental.two_step(_feeds(spark, tables_dir), "gold_customer_segment_trends")
