@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans import analytics, bronze, gold, history, incremental, quality, records, trends
+from tidemark.plans import analytics, batch, bronze, gold, history, incremental, quality, records, trends
 from tidemark.session import configure, scratch_dir
 from tidemark.sources.feeds import ITEMS, ORDERS, Feeds, read_landed, read_table
 from tidemark.streaming import orders as order_streams
@@ -327,3 +327,15 @@ def gold_product_performance_incremental(spark: SparkSession, tables_dir: str) -
 
 def gold_segment_trends_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.two_step(_feeds(spark, tables_dir), "gold_customer_segment_trends")
+
+
+# -- end-to-end batch -------------------------------------------------------
+
+def medallion_batch_run(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the landed extracts as the next daily batch on top of the stored
+    tables, and return the row count of every table after the batch."""
+    feeds = _feeds(spark, tables_dir)
+    warehouse = batch.Warehouse(warehouse_dir or scratch_dir(spark, "warehouse"))
+    silver, gold_tables = batch.starting_state(spark, feeds, warehouse)
+    return batch.run_batch(spark, read_landed(spark, tables_dir), feeds, silver, gold_tables, warehouse,
+                           next_load_time(feeds))

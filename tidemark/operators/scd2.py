@@ -39,27 +39,29 @@ def assign_keys(versions: DataFrame, run_col: str, key: str, surrogate: str,
 
 
 def apply_run(history: DataFrame, picks: DataFrame, *, key: str, surrogate: str,
-              tracked: Sequence[str | Column], tracked_of_history: Sequence[str | Column],
+              tracked: Sequence[Column], tracked_of_history: Sequence[Column],
               close: dict[str, Column], new_version: dict[str, Column]) -> DataFrame:
     """Next state of ``history`` after one run.
 
     ``picks`` holds at most one row per key.  A pick opens a version when
     its key has no current version or its tracked value differs from the
-    current one's.  The replaced current version gets the ``close`` column
-    values; the new version's columns come from ``new_version`` (evaluated
-    over the pick) and its surrogate key continues after the largest stored.
+    current one's.  The replaced current version takes the ``close``
+    values, which may refer to the new record as ``_pick.<column>``; the
+    new version's columns come from ``new_version`` (evaluated over the
+    pick) and its surrogate key continues after the largest stored one.
     """
     cols = history.columns
     current = history.where(F.col("is_current")).select(
-        F.col(key).alias("_k"), F.struct(*[_c(t) for t in tracked_of_history]).alias("_cur"))
-    cand = picks.withColumn("_new", F.struct(*[_c(t) for t in tracked]))
+        F.col(key).alias("_k"), F.struct(*[c.alias(f"t{i}") for i, c in enumerate(tracked_of_history)]).alias("_cur"))
+    cand = picks.withColumn("_new", F.struct(*[c.alias(f"t{i}") for i, c in enumerate(tracked)]))
     changed = cand.join(current, cand[key] == current["_k"], "left").where(
-        ~F.col("_new").eqNullSafe(F.col("_cur")))
+        ~F.col("_new").eqNullSafe(F.col("_cur"))).drop("_k")
     top = history.agg(F.max(surrogate)).first()[0] or 0
     opened = changed.select(*[expr.alias(name) for name, expr in new_version.items()])
     opened = sequence_keys(opened.withColumn("_run", F.lit(0)), "_run", key, surrogate, start=top).drop("_run")
 
-    closing = changed.where(F.col("_cur").isNotNull()).select(F.col(key).alias("_close"))
+    closing = changed.where(F.col("_cur").isNotNull()).select(
+        F.col(key).alias("_close"), F.struct(*[F.col(c) for c in picks.columns]).alias("_pick"))
     flagged = history.join(closing, (history[key] == closing["_close"]) & history["is_current"], "left")
     updated = flagged.select(*[
         F.when(F.col("_close").isNotNull(), close[c]).otherwise(F.col(c)).alias(c) if c in close else F.col(c)
