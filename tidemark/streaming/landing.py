@@ -21,15 +21,16 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidemark.operators.latest import pick_one
 from tidemark.plans.bronze import load_feed
 from tidemark.sources.landing import FEED_TABLE, LAYOUT, feed_of
 from tidemark.streaming.sinks import read_log, write_batch
 
-LEDGER_SCHEMA = StructType.fromDDL("source_file string, feed string, status string, rows bigint, "
-                                   "first_bad_line bigint")
+LEDGER_SCHEMA = StructType([
+    StructField("source_file", StringType()), StructField("feed", StringType()), StructField("status", StringType()),
+    StructField("rows", LongType()), StructField("first_bad_line", LongType())])
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (DateType, DecimalType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
 from tidemark.streaming.sinks import latest_state, read_log, write_batch
 
@@ -92,8 +93,10 @@ def start_order_upsert(spark: SparkSession, paths: StreamPaths, schema: StructTy
 
 
 def order_state_table(spark: SparkSession, sink_dir: str) -> DataFrame:
-    schema = StructType.fromDDL("order_id bigint, order_status string, total_amount decimal(10,2), "
-                                "last_ingested timestamp_ntz, records bigint")
+    schema = StructType([
+        StructField("order_id", LongType()), StructField("order_status", StringType()),
+        StructField("total_amount", DecimalType(10, 2)), StructField("last_ingested", TimestampNTZType()),
+        StructField("records", LongType())])
     return latest_state(read_log(spark, sink_dir, schema), ["order_id"])
 
 
@@ -107,8 +110,9 @@ def intake_stream(orders: DataFrame) -> DataFrame:
         F.max("ingestion_timestamp").alias("last_ingested"))
 
 
-INTAKE_SCHEMA = StructType.fromDDL("order_date date, order_id bigint, records bigint, "
-                                   "first_ingested timestamp_ntz, last_ingested timestamp_ntz")
+INTAKE_SCHEMA = StructType([
+    StructField("order_date", DateType()), StructField("order_id", LongType()), StructField("records", LongType()),
+    StructField("first_ingested", TimestampNTZType()), StructField("last_ingested", TimestampNTZType())])
 
 
 def daily_intake(pairs: DataFrame) -> DataFrame:
@@ -169,7 +173,9 @@ def start_item_dedupe(spark: SparkSession, paths: StreamPaths, schema: StructTyp
 
 
 def item_table(spark: SparkSession, sink_dir: str) -> DataFrame:
-    schema = StructType.fromDDL("order_item_id bigint, order_id bigint, product_id bigint, quantity bigint, "
-                                "unit_price decimal(10,2), discount_percent decimal(5,2), "
-                                "ingestion_timestamp timestamp_ntz")
+    schema = StructType([
+        StructField("order_item_id", LongType()), StructField("order_id", LongType()),
+        StructField("product_id", LongType()), StructField("quantity", LongType()),
+        StructField("unit_price", DecimalType(10, 2)), StructField("discount_percent", DecimalType(5, 2)),
+        StructField("ingestion_timestamp", TimestampNTZType())])
     return latest_state(read_log(spark, sink_dir, schema), ["order_item_id"])
