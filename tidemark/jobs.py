@@ -339,3 +339,12 @@ def medallion_batch_run(spark: SparkSession, tables_dir: str, warehouse_dir: str
     silver, gold_tables = batch.starting_state(spark, feeds, warehouse)
     return batch.run_batch(spark, read_landed(spark, tables_dir), feeds, silver, gold_tables, warehouse,
                            next_load_time(feeds))
+
+
+def daily_sales_late_refresh(spark: SparkSession, tables_dir: str, since: dt.datetime | None = None) -> DataFrame:
+    """Daily sales of every date touched since ``since`` (default: the
+    latest order load)."""
+    feeds = _feeds(spark, tables_dir)
+    if since is None:
+        since = feeds.orders.agg(F.max("ingestion_timestamp")).first()[0] or dt.datetime(1900, 1, 1)
+    return gold.daily_sales_late_refresh(feeds, since)
