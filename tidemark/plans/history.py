@@ -9,6 +9,8 @@ time to stored tables with the same rules.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tidemark.functions.expressions import (line_total, norm_text, open_end_time
 from tidemark.operators.latest import greater_row, pick_one
 from tidemark.operators.scd2 import assign_keys, replay_versions
 from tidemark.plans.current import first_lines
+from tidemark.session import materialize as stored
 from tidemark.sources.feeds import Feeds
 
 CUSTOMER_TEXTS = ["first_name", "last_name", "email", "city", "country", "customer_segment"]
@@ -68,7 +71,10 @@ def silver_customers_history(feeds: Feeds) -> DataFrame:
     """Type-2 customer history: a version per change of the six tracked
     texts (trimmed, lower-cased); a replaced version ends the day before
     the run that replaced it."""
-    v = customer_versions(feeds)
+    return customers_table(customer_versions(feeds))
+
+
+def customers_table(v: DataFrame) -> DataFrame:
     return v.select("customer_key", "customer_id", *CUSTOMER_TEXTS, *_date_history(v))
 
 
@@ -82,7 +88,10 @@ def product_versions(feeds: Feeds) -> DataFrame:
 def silver_products_history(feeds: Feeds) -> DataFrame:
     """Type-2 product history: a version per change of name or category
     (case-insensitive), price, cost or supplier."""
-    v = product_versions(feeds)
+    return products_table(product_versions(feeds))
+
+
+def products_table(v: DataFrame) -> DataFrame:
     return v.select("product_key", "product_id", *PRODUCT_VALUES, *_date_history(v))
 
 
@@ -92,8 +101,10 @@ def order_set_aside(feeds: Feeds) -> DataFrame:
                    | (F.char_length("order_status") > MAX_STATUS_LENGTH))
 
 
-def order_versions(feeds: Feeds) -> DataFrame:
-    """Order versions with run dates, resolved customer and status keys."""
+def order_versions(feeds: Feeds, customers: DataFrame | None = None) -> DataFrame:
+    """Order versions with run dates, resolved customer and status keys.
+    ``customers`` are the customer versions (built from the feeds if not
+    given)."""
     o = feeds.orders
     valid = o.where(F.col("order_id").isNotNull() & F.col("created_at").isNotNull()
                     & F.coalesce(F.char_length("order_status") <= MAX_STATUS_LENGTH, F.lit(True)))
@@ -104,8 +115,11 @@ def order_versions(feeds: Feeds) -> DataFrame:
     versions = replay_versions(picks, "order_id", "run_date", order_tracked())
     versions = versions.withColumn("_next_created", F.lead("created_at").over(
         Window.partitionBy("order_id").orderBy("run_date")))
-    # Customer key current after the same day's customer run.
-    cust = customer_versions(feeds).select(
+    # Customer key current after the same day's customer run: an equi-join
+    # on the customer with a run-range condition; each order version meets
+    # at most one customer version.
+    customers = customer_versions(feeds) if customers is None else customers
+    cust = customers.select(
         F.col("customer_id").alias("_cid"), F.col("customer_key"), F.col("run_date").alias("_from_run"),
         F.col("_next_run").alias("_to_run"))
     cond = ((versions.customer_id == cust._cid) & (cust._from_run <= versions.run_date)
@@ -115,11 +129,36 @@ def order_versions(feeds: Feeds) -> DataFrame:
     return assign_keys(resolved, "run_date", "order_id", "order_sk")
 
 
+@dataclass(frozen=True)
+class Versions:
+    """Versions of customers, products and orders with their run dates."""
+
+    customers: DataFrame
+    products: DataFrame
+    orders: DataFrame
+
+
+def all_versions(feeds: Feeds, materialize: bool = False) -> Versions:
+    """Build every version table once.  With ``materialize`` each is
+    written below the cluster's checkpoint folder and read back, so that
+    callers using a table several times do not rebuild it."""
+    def keep(df: DataFrame, purpose: str) -> DataFrame:
+        return stored(df, purpose) if materialize else df
+
+    customers = keep(customer_versions(feeds), "customer-versions")
+    products = keep(product_versions(feeds), "product-versions")
+    orders = keep(order_versions(feeds, customers), "order-versions")
+    return Versions(customers, products, orders)
+
+
 def silver_orders_history(feeds: Feeds) -> DataFrame:
     """Type-2 order history: a version per change of date, status, amount
     or payment method, valid from creation time; a replaced version ends at
     its successor's creation time."""
-    v = order_versions(feeds)
+    return orders_table(order_versions(feeds))
+
+
+def orders_table(v: DataFrame) -> DataFrame:
     return v.select(
         "order_sk", "order_id", "customer_key", "order_date", status_key().alias("status_key"),
         "order_status", "total_amount", "payment_method", "created_at",
@@ -134,18 +173,25 @@ def silver_order_items_load(feeds: Feeds) -> DataFrame:
     arrive before their order wait for it), and is tied to the order version
     current after that run and to the product version valid on the order
     date as the product history stood then (latest start wins)."""
-    lines = first_lines(feeds.items).withColumn("_line_run", F.to_date("ingestion_timestamp"))
-    orders = order_versions(feeds).select(
-        F.col("order_id").alias("_oid"), "order_sk", F.col("order_date"), F.col("run_date").alias("_o_from"),
-        F.col("_next_run").alias("_o_to"))
-    first_run = orders.groupBy("_oid").agg(F.min("_o_from").alias("_order_first_run"))
-    lines = lines.join(first_run, lines.order_id == first_run._oid).drop("_oid")
-    lines = lines.withColumn("load_date", F.greatest("_line_run", "_order_first_run"))
-    cond = ((lines.order_id == orders._oid) & (orders._o_from <= lines.load_date)
-            & (orders._o_to.isNull() | (lines.load_date < orders._o_to)))
-    tied = lines.join(orders, cond).drop("_oid", "_o_from", "_o_to")
-
-    prod = product_versions(feeds).select(
+    v = all_versions(feeds)
+    return order_items(feeds.items, v.orders, v.products)
+
+
+def order_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines tied to order and product versions (see
+    ``silver_order_items_load``)."""
+    lines = first_lines(items).withColumn("_line_run", F.to_date("ingestion_timestamp"))
+    ov = orders.select("order_id", "order_sk", "order_date", F.col("run_date").alias("_o_from"),
+                       F.col("_next_run").alias("_o_to"))
+    # Each line meets the few versions of its order; the window below is
+    # clustered by the join key, so it needs no further shuffle.
+    cand = lines.join(ov, "order_id")
+    per_line = Window.partitionBy("order_id", "order_item_id")
+    cand = cand.withColumn("load_date", F.greatest("_line_run", F.min("_o_from").over(per_line)))
+    tied = cand.where((F.col("_o_from") <= F.col("load_date"))
+                      & (F.col("_o_to").isNull() | (F.col("load_date") < F.col("_o_to"))))
+
+    prod = products.select(
         F.col("product_id").alias("_pid"), "product_key", F.to_date("last_updated").alias("_p_from"),
         F.col("run_date").alias("_p_run"), F.col("_next_run").alias("_p_next"))
     # As the history stood at the load run: opened by then, and either still

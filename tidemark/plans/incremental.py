@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.expressions import line_total, round_half_up, safe_ratio
 from tidemark.operators.merge import insert_missing, upsert
 from tidemark.plans import history
+from tidemark.session import materialize
 from tidemark.sources.feeds import Feeds
 
 FLOOR_DATE = dt.date(1900, 1, 1)
@@ -48,16 +49,20 @@ SILVER_TIME = dt.time(6, 30)
 
 def silver_as_of(feeds: Feeds, through: dt.date | None = None) -> Silver:
     """The silver tables as they stand after the run of ``through`` (all
-    runs when None), rebuilt from the loaded feeds."""
+    runs when None), rebuilt from the loaded feeds.  The version tables are
+    written once below the checkpoint folder, since every KPI refresh
+    reads them several times."""
     if through is not None:
         cut = F.to_date("ingestion_timestamp") <= F.lit(through)
         feeds = Feeds(feeds.customers.where(cut), feeds.products.where(cut), feeds.orders.where(cut),
                       feeds.items.where(cut))
-    items = history.silver_order_items_load(feeds).withColumn(
+    v = history.all_versions(feeds, materialize=True)
+    items = history.order_items(feeds.items, v.orders, v.products).withColumn(
         "processed_timestamp", F.timestamp_add("MINUTE", F.lit(SILVER_TIME.hour * 60 + SILVER_TIME.minute),
                                                F.col("load_date").cast("timestamp_ntz")))
-    return Silver(history.silver_customers_history(feeds), history.silver_products_history(feeds),
-                  history.silver_orders_history(feeds), items)
+    items = materialize(items, "order-items")
+    return Silver(history.customers_table(v.customers), history.products_table(v.products),
+                  history.orders_table(v.orders), items)
 
 
 def _max_or(df: DataFrame | None, column: str, floor):
@@ -252,11 +257,11 @@ def two_step(feeds: Feeds, table: str) -> DataFrame:
     """Build a KPI table from the silver state after the next-to-last run,
     then refresh it once with the state after the last run: the daily
     operation in miniature, over the whole feeds.  The first state is
-    checkpointed to the cluster's checkpoint folder, as a stored table
+    written below the cluster's checkpoint folder, as a stored table
     would be."""
     runs = [r[0] for r in feeds.orders.select(F.to_date("ingestion_timestamp").alias("d")).distinct().orderBy(
         F.col("d").desc()).limit(2).collect()]
     last, previous = runs[0], runs[-1]
     refresh = REFRESH[table]
-    first = refresh(None, silver_as_of(feeds, previous), previous, gold_clock(previous)).checkpoint()
+    first = materialize(refresh(None, silver_as_of(feeds, previous), previous, gold_clock(previous)), table)
     return refresh(first, silver_as_of(feeds, last), last, gold_clock(last))

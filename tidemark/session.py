@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs for correct results: timestamps carry no zone and
 # arithmetic must fail rather than silently overflow.
@@ -53,3 +53,13 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the checkpoint root and read it
+    back: cuts the lineage, survives executor loss, and lets a table that
+    several steps read be computed once."""
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

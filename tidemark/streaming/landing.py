@@ -40,7 +40,7 @@ class LandingPaths:
     bronze_dir: str
     ledger_dir: str
     checkpoint_dir: str
-    files_per_trigger: int = 4
+    files_per_trigger: int = 64
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -85,15 +85,23 @@ def start_landing_ingest(spark: SparkSession, paths: LandingPaths, loaded: DataF
              .load(paths.landing_dir)
              .select(F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("content")))
 
+    # Names already loaded: one row per extract, far smaller than the
+    # tables, so it is computed once and cached for every micro-batch.
+    loaded = loaded.select("feed", "source_file").distinct().cache()
+
     def ingest(batch: DataFrame, batch_id: int) -> None:
         ledger = read_log(spark, paths.ledger_dir, LEDGER_SCHEMA).where(F.col("batch") < batch_id)
         known = loaded.unionByName(ledger.where(F.col("feed").isNotNull()).select("feed", "source_file"))
         now = dt.datetime.now().replace(microsecond=0)
-        landed = file_lines(batch)
-        entries, rows = process_files(landed, known, now)
-        for table, df in rows.items():
-            write_batch(df, f"{paths.bronze_dir.rstrip('/')}/{table}", batch_id)
-        write_batch(entries, paths.ledger_dir, batch_id)
+        # The batch's lines feed four loads and the ledger; read the files once.
+        landed = file_lines(batch).persist()
+        try:
+            entries, rows = process_files(landed, known, now)
+            for table, df in rows.items():
+                write_batch(df, f"{paths.bronze_dir.rstrip('/')}/{table}", batch_id)
+            write_batch(entries, paths.ledger_dir, batch_id)
+        finally:
+            landed.unpersist()
 
     writer = files.writeStream.foreachBatch(ingest).option("checkpointLocation", paths.checkpoint_dir)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="5 minutes")
