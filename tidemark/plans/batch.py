@@ -137,9 +137,20 @@ def run_batch(spark: SparkSession, landed: DataFrame, bronze: Feeds, silver: Sil
         result = load_feed(landed, tables[table], feed, now)
         new_rows[table] = _store(spark, result.rows.drop("row_hash"), warehouse.folder("bronze", table, run_date))
         _store(spark, result.files, warehouse.folder("reports", f"{table}_files", run_date))
+    # Loaded extracts leave the landing area for the archive.
+    loaded_files = reduce(lambda a, b: a.unionByName(b), [
+        new_rows[t].select("source_file").distinct() for t in FEED_TABLES])
+    _store(spark, landed.join(loaded_files, "source_file", "left_semi"),
+           warehouse.folder("landing", "archive", run_date))
+    _store(spark, landed.join(loaded_files, "source_file", "left_anti"),
+           warehouse.folder("landing", "waiting", run_date))
     batch = Feeds(*[new_rows[t] for t in FEED_TABLES])
     after = Feeds(*[tables[t].unionByName(new_rows[t]) for t in FEED_TABLES])
 
+    # Records the silver rules set aside, reported per run.
+    for name, rows in (("customers", history.customer_set_aside(batch)), ("products", history.product_set_aside(batch)),
+                       ("orders", history.order_set_aside(batch))):
+        _store(spark, rows, warehouse.folder("reports", f"set_aside_{name}", run_date))
     customers = _store(spark, customers_run(silver.customers, batch.customers, run_date),
                        warehouse.folder("silver", "silver_customers", run_date))
     products = _store(spark, products_run(silver.products, batch.products, run_date),

@@ -78,6 +78,11 @@ def customers_table(v: DataFrame) -> DataFrame:
     return v.select("customer_key", "customer_id", *CUSTOMER_TEXTS, *_date_history(v))
 
 
+def product_set_aside(feeds: Feeds) -> DataFrame:
+    """Product records a history run cannot use (no id or no change time)."""
+    return feeds.products.where(F.col("product_id").isNull() | F.col("last_updated").isNull())
+
+
 def product_versions(feeds: Feeds) -> DataFrame:
     valid = feeds.products.where(F.col("product_id").isNotNull() & F.col("last_updated").isNotNull())
     picks = _run_picks(valid, "product_id", "last_updated")
@@ -96,6 +101,8 @@ def products_table(v: DataFrame) -> DataFrame:
 
 
 def order_set_aside(feeds: Feeds) -> DataFrame:
+    """Order records breaking the silver rules (no id, no creation time, or
+    a status longer than the silver column)."""
     o = feeds.orders
     return o.where(F.col("order_id").isNull() | F.col("created_at").isNull()
                    | (F.char_length("order_status") > MAX_STATUS_LENGTH))
@@ -272,6 +279,32 @@ def scd2_integrity_report(history: DataFrame, key: str = "customer_id", surrogat
     return inverted.unionByName(overlap).unionByName(gap).unionByName(current)
 
 
+TYPE1_SOURCE = ["first_name", "last_name", "email", "city", "country", "customer_segment", "last_updated"]
+
+
+def type1_apply(prior: DataFrame | None, load: DataFrame, load_time) -> DataFrame:
+    """Upsert one load into the one-row-per-customer table: new customers
+    are inserted with the load time as ``created_timestamp``; existing ones
+    take the load's values, and ``updated_timestamp`` becomes the load time
+    when any value really changed."""
+    rows = load.where(F.col("customer_id").isNotNull())
+    order = [F.col("last_updated").desc_nulls_last(), F.col("source_file").desc_nulls_last()] + greater_row(load)
+    picks = pick_one(rows, ["customer_id"], order).select("customer_id", *TYPE1_SOURCE)
+    at = F.lit(load_time).cast("timestamp_ntz")
+    if prior is None:
+        return picks.select("*", at.alias("created_timestamp"), F.lit(None).cast("timestamp_ntz").alias(
+            "updated_timestamp"))
+    old = prior.select("customer_id", F.struct(*TYPE1_SOURCE).alias("_old"), "created_timestamp",
+                       "updated_timestamp")
+    touched = picks.join(old, "customer_id", "left")
+    changed = F.col("_old").isNotNull() & ~F.struct(*TYPE1_SOURCE).eqNullSafe(F.col("_old"))
+    touched = touched.select(
+        "customer_id", *TYPE1_SOURCE, F.coalesce("created_timestamp", at).alias("created_timestamp"),
+        F.when(changed, at).otherwise(F.col("updated_timestamp")).alias("updated_timestamp"))
+    untouched = prior.join(picks.select("customer_id"), "customer_id", "left_anti")
+    return untouched.unionByName(touched)
+
+
 def customer_type1_upsert(feeds: Feeds) -> DataFrame:
     """One current row per customer after upserting every load in order:
     first-seen load time, and the load time of the last real change of any
