@@ -6,6 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark import jobs
 from tidemark.plans import batch, incremental
 from tidemark.sources.feeds import Feeds
 from tests.compare import spark_rows
@@ -57,3 +58,15 @@ def test_rerun_of_an_applied_run_changes_nothing(spark):
     assert spark_rows(again) == spark_rows(after.customers)
     again = batch.products_run(after.products, _only(feeds, last).products, last)
     assert spark_rows(again) == spark_rows(after.products)
+
+
+def test_batch_rerun_changes_nothing(spark, tmp_path):
+    d = data_dir("sf0.001")
+    warehouse = str(tmp_path / "warehouse")
+    first = spark_rows(jobs.medallion_batch_run(spark, d, warehouse))
+    again = spark_rows(jobs.medallion_batch_run(spark, d, warehouse))
+    assert first == again
+    landed = spark.read.parquet(f"{d}/landed_lines.parquet")
+    archive = spark.read.parquet(f"{warehouse}/landing/archive")
+    waiting = spark.read.parquet(f"{warehouse}/landing/waiting")
+    assert archive.count() + waiting.count() == landed.count()
