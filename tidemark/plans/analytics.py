@@ -69,18 +69,18 @@ def revenue_by_segment_at_order_time(feeds: Feeds) -> DataFrame:
     cur = current_orders(feeds.orders).where(
         F.col("order_date").isNotNull() & F.col("created_at").isNotNull() & ~is_cancelled()).select(
         "order_id", "customer_id", "order_date", "created_at", "total_amount")
-    c = feeds.customers
-    versions = c.where(F.col("customer_id").isNotNull() & F.col("last_updated").isNotNull()).select(
-        "customer_id", "last_updated", "ingestion_timestamp", "source_file",
-        F.struct(*[F.col(x) for x in c.columns]).alias("_row"), upper_trim("customer_segment").alias("segment"))
-    # As-of lookup: all of the customer's records up to creation time, then
-    # the latest one per order (partial top-1 runs before the shuffle).
-    cand = cur.join(versions, (cur.customer_id == versions.customer_id)
-                    & (versions.last_updated <= cur.created_at), "left").drop(versions.customer_id)
-    order = [F.col("last_updated").desc_nulls_last(), F.col("ingestion_timestamp").desc_nulls_last(),
-             F.col("source_file").desc_nulls_last(), F.col("_row").desc_nulls_last()]
-    picked = pick_one(cand, ["order_id"], order)
-    picked = picked.withColumn("segment", F.coalesce("segment", F.lit(UNKNOWN)))
+    # Customer records as intervals of source time: each order meets the one
+    # record in force at its creation, so a customer with many records and
+    # many orders yields one row per order, not one per pair.
+    rows = feeds.customers.where(F.col("customer_id").isNotNull() & F.col("last_updated").isNotNull())
+    kept = _one_per_source_time(rows, "customer_id")
+    w = Window.partitionBy("customer_id").orderBy("last_updated")
+    iv = kept.select(F.col("customer_id").alias("_cid"), F.col("last_updated").alias("_from"),
+                     F.lead("last_updated").over(w).alias("_until"),
+                     upper_trim("customer_segment").alias("segment"))
+    cond = ((cur.customer_id == iv._cid) & (iv._from <= cur.created_at)
+            & (iv._until.isNull() | (cur.created_at < iv._until)))
+    picked = cur.join(iv, cond, "left").withColumn("segment", F.coalesce("segment", F.lit(UNKNOWN)))
     g = picked.groupBy(month_start("order_date").alias("month"), "segment").agg(
         F.count(F.lit(1)).alias("orders"), F.count_distinct("customer_id").alias("customers"),
         F.sum(F.coalesce(F.col("total_amount"), F.lit(0))).alias("revenue"))
