@@ -70,3 +70,18 @@ def test_batch_rerun_changes_nothing(spark, tmp_path):
     archive = spark.read.parquet(f"{warehouse}/landing/archive")
     waiting = spark.read.parquet(f"{warehouse}/landing/waiting")
     assert archive.count() + waiting.count() == landed.count()
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_earlier_state_derived_from_all_runs_equals_rebuild(spark, tables):
+    from tidemark.plans import history
+
+    feeds = Feeds.load(spark, data_dir(tables))
+    runs = _runs(feeds)
+    v = history.all_versions(feeds, materialize=True)
+    items = incremental.stored_items(feeds, v)
+    for day in (runs[len(runs) // 3], runs[-2]):
+        derived = incremental.silver_at(v, items, day)
+        rebuilt = incremental.silver_as_of(feeds, day)
+        for a, b in zip(derived, rebuilt):
+            assert spark_rows(a) == spark_rows(b)

@@ -42,6 +42,9 @@ class Silver:
     orders: DataFrame
     items: DataFrame
 
+    def __iter__(self):
+        return iter((self.customers, self.products, self.orders, self.items))
+
 
 # Times within a run day at which the silver load processes its rows.
 SILVER_TIME = dt.time(6, 30)
@@ -57,12 +60,36 @@ def silver_as_of(feeds: Feeds, through: dt.date | None = None) -> Silver:
         feeds = Feeds(feeds.customers.where(cut), feeds.products.where(cut), feeds.orders.where(cut),
                       feeds.items.where(cut))
     v = history.all_versions(feeds, materialize=True)
+    return silver_at(v, stored_items(feeds, v), None)
+
+
+def stored_items(feeds: Feeds, v: history.Versions) -> DataFrame:
     items = history.order_items(feeds.items, v.orders, v.products).withColumn(
         "processed_timestamp", F.timestamp_add("MINUTE", F.lit(SILVER_TIME.hour * 60 + SILVER_TIME.minute),
                                                F.col("load_date").cast("timestamp_ntz")))
-    items = materialize(items, "order-items")
-    return Silver(history.customers_table(v.customers), history.products_table(v.products),
-                  history.orders_table(v.orders), items)
+    return materialize(items, "order-items")
+
+
+def silver_at(v: history.Versions, items: DataFrame, through: dt.date | None) -> Silver:
+    """The silver tables after the run of ``through``, from the versions of
+    all runs.  History only grows, so the earlier state is the versions
+    opened by then, with a version closed only if its successor had opened
+    by then."""
+    if through is None:
+        return Silver(history.customers_table(v.customers), history.products_table(v.products),
+                      history.orders_table(v.orders), items)
+    day = F.lit(through)
+
+    def cut(df: DataFrame) -> DataFrame:
+        later = F.col("_next_run") > day
+        return df.where(F.col("run_date") <= day).withColumn(
+            "_next_run", F.when(later, F.lit(None).cast("date")).otherwise(F.col("_next_run")))
+
+    orders = cut(v.orders)
+    orders = orders.withColumn("_next_created", F.when(F.col("_next_run").isNull(), F.lit(None)).otherwise(
+        F.col("_next_created")))
+    return Silver(history.customers_table(cut(v.customers)), history.products_table(cut(v.products)),
+                  history.orders_table(orders), items.where(F.col("load_date") <= day))
 
 
 def _max_or(df: DataFrame | None, column: str, floor):
@@ -256,12 +283,14 @@ def gold_clock(run_date: dt.date) -> dt.datetime:
 def two_step(feeds: Feeds, table: str) -> DataFrame:
     """Build a KPI table from the silver state after the next-to-last run,
     then refresh it once with the state after the last run: the daily
-    operation in miniature, over the whole feeds.  The first state is
-    written below the cluster's checkpoint folder, as a stored table
-    would be."""
+    operation in miniature, over the whole feeds.  Silver is built once;
+    the first KPI state is written below the checkpoint folder, as a stored
+    table would be."""
     runs = [r[0] for r in feeds.orders.select(F.to_date("ingestion_timestamp").alias("d")).distinct().orderBy(
         F.col("d").desc()).limit(2).collect()]
     last, previous = runs[0], runs[-1]
+    v = history.all_versions(feeds, materialize=True)
+    items = stored_items(feeds, v)
     refresh = REFRESH[table]
-    first = materialize(refresh(None, silver_as_of(feeds, previous), previous, gold_clock(previous)), table)
-    return refresh(first, silver_as_of(feeds, last), last, gold_clock(last))
+    first = materialize(refresh(None, silver_at(v, items, previous), previous, gold_clock(previous)), table)
+    return refresh(first, silver_at(v, items, last), last, gold_clock(last))
