@@ -5,7 +5,6 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.latest import first_per_key, latest_per_key

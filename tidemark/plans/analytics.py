@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import (UNKNOWN, empty_mark, is_cancelled, line_total, month_start,
-                                            norm_text, round_half_up, safe_ratio, standard_status,
+                                            norm_text, safe_ratio, standard_status,
                                             upper_trim)
 from tidemark.operators.keys import sequence_keys
 from tidemark.operators.latest import greater_row, pick_one

@@ -31,16 +31,3 @@ def latest_customers(customers: DataFrame) -> DataFrame:
 
 def latest_products(products: DataFrame) -> DataFrame:
     return latest_per_key(products, "product_id", "last_updated")
-
-
-def lines_of_current_orders(items: DataFrame, orders: DataFrame, order_cols: list[str],
-                            by_created_at: bool = False) -> DataFrame:
-    """First-received lines joined to their current order; lines whose order
-    was never received are dropped.  Both sides are keyed by ``order_id`` so
-    the join is a plain shuffle join on a well-spread key."""
-    current = current_orders(orders, by_created_at).select("order_id", *order_cols)
-    return first_lines(items).drop("ingestion_timestamp", "source_file").join(current, "order_id")
-
-
-def order_customer_keys(orders: DataFrame) -> DataFrame:
-    return orders.where(F.col("customer_id").isNotNull())

@@ -61,7 +61,7 @@ def customer_versions(feeds: Feeds) -> DataFrame:
     return assign_keys(versions, "run_date", "customer_id", "customer_key")
 
 
-def _date_history(versions: DataFrame) -> list[Column]:
+def _date_history() -> list[Column]:
     return [F.to_date("last_updated").alias("effective_from_date"),
             F.date_sub(F.col("_next_run"), 1).alias("effective_to_date"),
             F.col("_next_run").isNull().alias("is_current")]
@@ -75,7 +75,7 @@ def silver_customers_history(feeds: Feeds) -> DataFrame:
 
 
 def customers_table(v: DataFrame) -> DataFrame:
-    return v.select("customer_key", "customer_id", *CUSTOMER_TEXTS, *_date_history(v))
+    return v.select("customer_key", "customer_id", *CUSTOMER_TEXTS, *_date_history())
 
 
 def product_set_aside(feeds: Feeds) -> DataFrame:
@@ -97,7 +97,7 @@ def silver_products_history(feeds: Feeds) -> DataFrame:
 
 
 def products_table(v: DataFrame) -> DataFrame:
-    return v.select("product_key", "product_id", *PRODUCT_VALUES, *_date_history(v))
+    return v.select("product_key", "product_id", *PRODUCT_VALUES, *_date_history())
 
 
 def order_set_aside(feeds: Feeds) -> DataFrame:
