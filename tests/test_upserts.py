@@ -50,3 +50,36 @@ def test_negative_amount_split_keeps_every_row(spark):
     kept, bad = spark.read.parquet(kept_dir), spark.read.parquet(bad_dir)
     assert [r.order_id for r in bad.collect()] == [1]
     assert sorted(r.order_id for r in kept.collect()) == [2, 3, 3, 4]
+
+
+def test_dedupe_by_content_drops_seen_and_repeated_rows(spark):
+    feed = spark.createDataFrame(ROWS, COLS)
+    seen = feed.where(feed.source_file == "c_1.csv")
+    batch = feed.where(feed.source_file != "c_1.csv").unionByName(feed.where(feed.customer_id == 3))
+    got = quality.dedupe_by_content(batch, seen, "customer_feed").collect()
+    # Customer 2's record of load 2 repeats load 1; customer 3's rows repeat
+    # within the batch; the case-only edit of customer 1 is new content.
+    assert sorted((r.customer_id, r.customer_segment) for r in got) == [
+        (1, "GOLD"), (2, "BASIC"), (3, "GOLD"), (3, "VIP")]
+    assert [r.last_updated for r in got if r.customer_id == 2] == [None]
+
+
+def test_status_lookup_seeds_missing_members_only(spark):
+    from tidemark.plans import batch
+
+    stored = spark.createDataFrame([(1, "NEW"), (9, "LEGACY")], "status_key bigint, status_name string")
+    got = {r.status_key: r.status_name for r in batch.order_status_table(spark, stored).collect()}
+    assert got == {-1: "UNKNOWN", 1: "NEW", 2: "PROCESSING", 3: "SHIPPED", 4: "DELIVERED", 5: "CANCELLED",
+                   6: "RETURN", 9: "LEGACY"}
+
+
+def test_landing_folder_reads_well_named_files(spark, tmp_path):
+    from tidemark.sources.landing import read_landing_folder
+
+    # Extract files made up for the test, one with Windows line breaks.
+    (tmp_path / "orders_source_01_07_2025230000.csv").write_text("h1,h2\r\n1,2\r\n3,4\r\n")
+    (tmp_path / "orders_source_x.csv").write_text("h1,h2\n9,9\n")
+    got = sorted(tuple(r) for r in read_landing_folder(spark, str(tmp_path)).collect())
+    assert got == [("orders_source_01_07_2025230000.csv", 1, "h1,h2"),
+                   ("orders_source_01_07_2025230000.csv", 2, "1,2"),
+                   ("orders_source_01_07_2025230000.csv", 3, "3,4")]

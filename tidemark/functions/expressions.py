@@ -59,6 +59,12 @@ def is_cancelled(c: str | Column = "order_status") -> Column:
     return F.coalesce(F.upper(col(c)) == F.lit("CANCELLED"), F.lit(False))
 
 
+def default_payment_method(c: str | Column = "payment_method") -> Column:
+    """Payment method trimmed and upper-cased, UNKNOWN when missing."""
+    m = upper_trim(c)
+    return F.when(m.isNull() | (m == ""), F.lit(UNKNOWN)).otherwise(m)
+
+
 def status_key(c: str | Column = "order_status") -> Column:
     """Key of the status whose name equals the text exactly, else -1."""
     lookup = F.create_map(*[x for name, key in STATUS_KEYS.items() for x in (F.lit(name), F.lit(key).cast("bigint"))])

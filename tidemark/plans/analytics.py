@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.expressions import (UNKNOWN, empty_mark, is_cancelled, line_total, month_start,
+from tidemark.functions.expressions import (UNKNOWN, default_payment_method, empty_mark, is_cancelled, line_total, month_start,
                                             norm_text, safe_ratio, standard_status,
                                             upper_trim)
 from tidemark.operators.keys import sequence_keys
@@ -24,9 +24,7 @@ SKETCH_RSD = 0.01
 def payment_method_mix(feeds: Feeds) -> DataFrame:
     """Monthly orders, revenue and order share per payment method."""
     cur = current_orders(feeds.orders).where(F.col("order_date").isNotNull())
-    method = upper_trim("payment_method")
-    per = cur.select(month_start("order_date").alias("month"),
-                     F.when(method.isNull() | (method == ""), F.lit(UNKNOWN)).otherwise(method).alias("method"),
+    per = cur.select(month_start("order_date").alias("month"), default_payment_method().alias("method"),
                      F.when(~is_cancelled(), F.coalesce(F.col("total_amount"), F.lit(0))).alias("live_amount"))
     g = per.groupBy("month", "method").agg(F.count(F.lit(1)).alias("orders"),
                                            F.coalesce(F.sum("live_amount"), F.lit(0)).alias("revenue"))

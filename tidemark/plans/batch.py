@@ -17,7 +17,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.expressions import line_total, open_end_timestamp, status_key
+from tidemark.functions.expressions import (STATUS_KEYS, UNKNOWN, UNKNOWN_KEY, line_total, open_end_timestamp,
+                                            status_key)
+from tidemark.operators.merge import insert_missing
 from tidemark.operators.latest import greater_row, pick_one
 from tidemark.operators.scd2 import apply_run
 from tidemark.plans import history, incremental
@@ -94,7 +96,10 @@ def items_run(prior: DataFrame, bronze_items: DataFrame, orders: DataFrame, prod
     the order date (latest start, then highest key).  Lines of orders not
     received yet wait for a later run."""
     new = first_lines(bronze_items).join(prior.select("order_item_id"), "order_item_id", "left_anti")
-    current = orders.where("is_current").select(F.col("order_id").alias("_oid"), "order_sk", "order_date")
+    # The current version of each order; should a key ever hold two, the
+    # highest surrogate key (the latest opened) wins.
+    current = pick_one(orders.where("is_current"), ["order_id"], [F.col("order_sk").desc()]).select(
+        F.col("order_id").alias("_oid"), "order_sk", "order_date")
     tied = new.join(current, new.order_id == current._oid).drop("_oid")
     prod = products.select(F.col("product_id").alias("_pid"), "product_key",
                            F.col("effective_from_date").alias("_from"),
@@ -119,6 +124,14 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{layer}/{table}/run={run_date.isoformat()}"
 
 
+def order_status_table(spark: SparkSession, prior: DataFrame | None = None) -> DataFrame:
+    """The status lookup table with its fixed members, including the
+    unknown member -1; rows already stored are kept."""
+    rows = [(UNKNOWN_KEY, UNKNOWN)] + [(key, name) for name, key in STATUS_KEYS.items()]
+    seed = spark.createDataFrame(rows, "status_key bigint, status_name string")
+    return insert_missing(prior, seed, ["status_key"])
+
+
 def _store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` unless a complete copy is there; read it back."""
     if not path_exists(spark, f"{path}/_SUCCESS"):

@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidemark.operators.latest import pick_one
 from tidemark.plans.bronze import load_feed
-from tidemark.sources.landing import FEED_TABLE, LAYOUT, feed_of
+from tidemark.sources.landing import FEED_TABLE, LAYOUT, feed_of, file_lines
 from tidemark.streaming.sinks import read_log, write_batch
 
 LEDGER_SCHEMA = StructType([
@@ -43,15 +43,6 @@ class LandingPaths:
     files_per_trigger: int = 64
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """(source_file, line_number, line) from whole-file rows; a final line
-    break does not start another line, and a carriage return before a line
-    break is dropped."""
-    parts = F.split(F.regexp_replace(F.col("content"), r"\r?\n$", ""), r"\r?\n", -1)
-    return files.select("source_file", F.posexplode(parts).alias("pos", "line")).select(
-        "source_file", (F.col("pos") + 1).cast("bigint").alias("line_number"), "line")
-
-
 def process_files(landed: DataFrame, known: DataFrame, now: dt.datetime) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Ledger rows and bronze rows per feed table for one set of new files.
     ``known`` holds (feed, source_file) of names already loaded or seen."""
