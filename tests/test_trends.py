@@ -71,7 +71,7 @@ def test_segment_trends_equal_per_date_evaluation(spark, tables):
     assert got == expected_trends(d, floor)
 
 
-def expected_reference_trends(silver_customers, silver_orders, dates):
+def expected_joined_trends(silver_customers, silver_orders, dates):
     """The report as a join of every date to every valid customer version."""
     out = []
     for d in dates:
@@ -103,4 +103,4 @@ def test_incremental_segment_trends_equal_date_by_customer_join(spark):
         orders[(r.customer_key, r.order_date)].append(r.total_amount)
     dates = sorted({r.order_date for r in silver.orders.collect()
                     if r.order_date is not None and r.order_date > incremental.SEGMENT_FLOOR})
-    assert spark_rows(got) == expected_reference_trends(customers, orders, dates)
+    assert spark_rows(got) == expected_joined_trends(customers, orders, dates)
