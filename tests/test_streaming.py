@@ -7,7 +7,7 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tidemark.operators.latest import first_per_key, latest_per_key
+from tidemark.operators.latest import first_per_key, latest_per_key, pick_one
 from tidemark.streaming import orders as streams
 from tidemark.streaming.landing import LandingPaths, ledger_table, start_landing_ingest
 from tests.compare import spark_rows
@@ -56,8 +56,17 @@ def test_order_upsert_survives_restart(spark):
 
 
 def test_daily_intake_counts_late_records(spark):
-    paths = _run_in_two_goes(spark, streams.start_daily_intake, "order_feed")
+    updates = tempfile.mkdtemp(prefix="intake-updates-")
+
+    def start(spark, paths, schema):
+        return streams.start_daily_intake(spark, paths, schema, updates_dir=updates)
+
+    paths = _run_in_two_goes(spark, start, "order_feed")
     got = streams.intake_table(spark, paths.sink_dir)
+    # The newest emitted row of each day equals the day's final row.
+    emitted = spark.read.parquet(updates)
+    newest = pick_one(emitted, ["order_date"], [F.col("batch").desc()]).select(*got.columns)
+    assert spark_rows(newest) == spark_rows(got)
     orders = spark.read.parquet(f"{data_dir('odd')}/order_feed.parquet").where("order_date is not null")
     want = orders.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("order_id").alias("orders"),

@@ -130,12 +130,13 @@ def start_daily_intake(spark: SparkSession, paths: StreamPaths, schema: StructTy
     agg = intake_stream(read_stream(spark, paths, schema))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*INTAKE_SCHEMA.names), paths.sink_dir, batch_id)
+        write_batch(batch.select(*INTAKE_SCHEMA.names), paths.sink_dir, batch_id, partition_by=["order_date"])
         if updates_dir:
-            days = batch.select("order_date").distinct()
-            state = latest_state(read_log(spark, paths.sink_dir, INTAKE_SCHEMA), ["order_date", "order_id"])
-            touched = state.join(days, "order_date", "left_semi")
-            write_batch(daily_intake(touched), updates_dir, batch_id)
+            # The days a batch touches are bounded by the calendar; reading
+            # only their partitions keeps each update proportional to them.
+            days = [r[0] for r in batch.select("order_date").distinct().collect()]
+            log = read_log(spark, paths.sink_dir, INTAKE_SCHEMA).where(F.col("order_date").isin(days))
+            write_batch(daily_intake(latest_state(log, ["order_date", "order_id"])), updates_dir, batch_id)
 
     return _run(agg.writeStream.outputMode("update").foreachBatch(sink), paths, once)
 

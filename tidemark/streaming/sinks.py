@@ -19,9 +19,13 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tidemark.operators.latest import pick_one
 
 
-def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's rows; rerunning the same batch replaces them."""
-    df.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_id}")
+def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Write one micro-batch's rows; rerunning the same batch replaces them.
+    ``partition_by`` lets readers of a few keys skip the other folders."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{table_dir.rstrip('/')}/batch={batch_id}")
 
 
 def read_log(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
