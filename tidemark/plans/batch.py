@@ -1,7 +1,11 @@
 """One daily batch, end to end: bronze loads, one silver run, KPI refresh.
 
 Every table is stored as a folder per run (``<layer>/<table>/run=<date>``);
-the newest complete folder is the table.  A step whose folder is already
+the newest complete folder is the table.  History tables are stored in two
+parts: ``<table>_closed`` gains the versions each run closes (append only)
+and ``<table>_current`` holds the current versions after the run.  A run
+can only change current versions, so it reads and rewrites the current part
+alone, whose size follows the number of keys, not the length of history.  A step whose folder is already
 complete is not redone, so a batch stopped half-way restarts where it
 stopped and a rerun of a finished batch changes nothing.  Each step reads
 the previous run's folders and writes new ones; nothing is overwritten
@@ -139,6 +143,26 @@ def _store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+@dataclass(frozen=True)
+class History:
+    """A stored history table: its current versions and the whole table."""
+
+    current: DataFrame
+    full: DataFrame
+
+
+def store_history(spark: SparkSession, after: DataFrame, warehouse: Warehouse, table: str,
+                  run_date: dt.date) -> History:
+    """Store the outcome of one run over the current versions: the versions
+    it closed are appended to the closed part, the rest become the current
+    part.  Returns the current part and the whole table."""
+    _store(spark, after.where(~F.col("is_current")), warehouse.folder("silver", f"{table}_closed", run_date))
+    current = _store(spark, after.where(F.col("is_current")), warehouse.folder("silver", f"{table}_current", run_date))
+    closed_root = warehouse.folder("silver", f"{table}_closed", run_date).rsplit("/", 1)[0]
+    closed = spark.read.parquet(closed_root).where(F.col("run") <= F.lit(run_date)).drop("run")
+    return History(current, closed.unionByName(current))
+
+
 def run_batch(spark: SparkSession, landed: DataFrame, bronze: Feeds, silver: Silver,
               gold: dict[str, DataFrame | None], warehouse: Warehouse, now: dt.datetime) -> DataFrame:
     """Run one batch at clock ``now``; returns (layer, table, rows) of the
@@ -164,37 +188,44 @@ def run_batch(spark: SparkSession, landed: DataFrame, bronze: Feeds, silver: Sil
     for name, rows in (("customers", history.customer_set_aside(batch)), ("products", history.product_set_aside(batch)),
                        ("orders", history.order_set_aside(batch))):
         _store(spark, rows, warehouse.folder("reports", f"set_aside_{name}", run_date))
-    customers = _store(spark, customers_run(silver.customers, batch.customers, run_date),
-                       warehouse.folder("silver", "silver_customers", run_date))
-    products = _store(spark, products_run(silver.products, batch.products, run_date),
-                      warehouse.folder("silver", "silver_products", run_date))
-    orders = _store(spark, orders_run(silver.orders, batch.orders, customers),
-                    warehouse.folder("silver", "silver_orders", run_date))
-    items = _store(spark, items_run(silver.items, after.items, orders, products, run_date, now),
+    customers = store_history(spark, customers_run(current(silver.customers), batch.customers, run_date),
+                              warehouse, "silver_customers", run_date)
+    products = store_history(spark, products_run(current(silver.products), batch.products, run_date),
+                             warehouse, "silver_products", run_date)
+    orders = store_history(spark, orders_run(current(silver.orders), batch.orders, customers.current),
+                           warehouse, "silver_orders", run_date)
+    items = _store(spark, items_run(silver.items, after.items, orders.current, products.full, run_date, now),
                    warehouse.folder("silver", "silver_order_items", run_date))
-    next_silver = Silver(customers, products, orders, items)
+    next_silver = Silver(customers.full, products.full, orders.full, items)
 
     stored = {}
     for name, refresh in incremental.REFRESH.items():
         stored[name] = _store(spark, refresh(gold.get(name), next_silver, run_date, now),
                               warehouse.folder("gold", name, run_date))
     counts = [("bronze", t, df) for t, df in new_rows.items()] + [
-        ("silver", n, df) for n, df in (("silver_customers", customers), ("silver_products", products),
-                                        ("silver_orders", orders), ("silver_order_items", items))] + [
+        ("silver", n, df) for n, df in (("silver_customers", customers.full), ("silver_products", products.full),
+                                        ("silver_orders", orders.full), ("silver_order_items", items))] + [
         ("gold", n, df) for n, df in stored.items()]
     frames = [df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
         F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "rows") for layer, name, df in counts]
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def current(history: DataFrame) -> DataFrame:
+    return history.where(F.col("is_current"))
+
+
 def starting_state(spark: SparkSession, feeds: Feeds, warehouse: Warehouse) -> tuple[Silver, dict[str, DataFrame]]:
     """Store the silver and KPI tables as they stand after every loaded
     feed record (the previous run's folders), and read them back."""
     last = feeds.orders.agg(F.max(F.to_date("ingestion_timestamp"))).first()[0]
     built = incremental.silver_as_of(feeds)
-    silver = Silver(*[_store(spark, df, warehouse.folder("silver", name, last)) for name, df in (
-        ("silver_customers", built.customers), ("silver_products", built.products),
-        ("silver_orders", built.orders), ("silver_order_items", built.items))])
+    tables = {}
+    for name, df in (("silver_customers", built.customers), ("silver_products", built.products),
+                     ("silver_orders", built.orders)):
+        tables[name] = store_history(spark, df, warehouse, name, last).full
+    items = _store(spark, built.items, warehouse.folder("silver", "silver_order_items", last))
+    silver = Silver(tables["silver_customers"], tables["silver_products"], tables["silver_orders"], items)
     now = incremental.gold_clock(last)
     gold = {name: _store(spark, refresh(None, silver, last, now), warehouse.folder("gold", name, last))
             for name, refresh in incremental.REFRESH.items()}
