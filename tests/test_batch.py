@@ -43,7 +43,9 @@ def test_one_run_equals_rebuilt_history(spark, tables):
         customers = batch.customers_run(before.customers, new.customers, last)
         products = batch.products_run(before.products, new.products, last)
         orders = batch.orders_run(before.orders, new.orders, customers)
-        items = batch.items_run(before.items, _upto(feeds, last).items, orders, products, last, now)
+        waiting = batch.waiting_lines(_upto(feeds, previous).items, before.items)
+        new_items, _ = batch.items_run(before.items, new.items, waiting, orders, products, last, now)
+        items = before.items.unionByName(new_items)
         assert spark_rows(customers) == spark_rows(after.customers)
         assert spark_rows(products) == spark_rows(after.products)
         assert spark_rows(orders) == spark_rows(after.orders)

@@ -93,18 +93,29 @@ def orders_run(prior: DataFrame, batch: DataFrame, customers: DataFrame) -> Data
                      "effective_to_timestamp": open_end_timestamp(), "is_current": F.lit(True)})
 
 
-def items_run(prior: DataFrame, bronze_items: DataFrame, orders: DataFrame, products: DataFrame,
-              run_date: dt.date, now: dt.datetime) -> DataFrame:
-    """Insert every line not loaded yet whose order now has a version: tied
-    to the order's current version and to the product version valid on
-    the order date (latest start, then highest key).  Lines of orders not
-    received yet wait for a later run."""
-    new = first_lines(bronze_items).join(prior.select("order_item_id"), "order_item_id", "left_anti")
+def waiting_lines(bronze_items: DataFrame, loaded: DataFrame) -> DataFrame:
+    """First received records of the lines not loaded yet: their order has
+    no version so far.  This small table carries them from run to run."""
+    return first_lines(bronze_items).join(loaded.select("order_item_id"), "order_item_id", "left_anti")
+
+
+def items_run(loaded: DataFrame, batch_items: DataFrame, waiting: DataFrame, orders: DataFrame,
+              products: DataFrame, run_date: dt.date, now: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Lines to insert in this run, and the lines still waiting after it.
+
+    Candidates are this run's line records and the waiting lines; a line
+    already loaded is never loaded again.  A candidate whose order now has a
+    version is tied to the order's current version and to the product
+    version valid on the order date (latest start, then highest key); the
+    others keep waiting.  The cost follows the batch and the waiting lines,
+    not the size of the line table."""
+    candidates = first_lines(waiting.unionByName(batch_items.select(*waiting.columns))).join(
+        loaded.select("order_item_id"), "order_item_id", "left_anti")
     # The current version of each order; should a key ever hold two, the
     # highest surrogate key (the latest opened) wins.
     current = pick_one(orders.where("is_current"), ["order_id"], [F.col("order_sk").desc()]).select(
         F.col("order_id").alias("_oid"), "order_sk", "order_date")
-    tied = new.join(current, new.order_id == current._oid).drop("_oid")
+    tied = candidates.join(current, candidates.order_id == current._oid).drop("_oid")
     prod = products.select(F.col("product_id").alias("_pid"), "product_key",
                            F.col("effective_from_date").alias("_from"),
                            F.coalesce("effective_to_date", F.lit("9999-12-31").cast("date")).alias("_to"))
@@ -115,7 +126,8 @@ def items_run(prior: DataFrame, bronze_items: DataFrame, orders: DataFrame, prod
     rows = picked.select("order_item_id", "order_sk", "product_key", "quantity", "unit_price", "discount_percent",
                          line_total().alias("line_total"), F.lit(run_date).alias("load_date"),
                          F.lit(now).cast("timestamp_ntz").alias("processed_timestamp"))
-    return prior.unionByName(rows.select(*prior.columns))
+    still_waiting = candidates.join(tied.select("order_item_id"), "order_item_id", "left_anti")
+    return rows, still_waiting
 
 
 @dataclass(frozen=True)
@@ -158,12 +170,10 @@ def store_history(spark: SparkSession, after: DataFrame, warehouse: Warehouse, t
     part.  Returns the current part and the whole table."""
     _store(spark, after.where(~F.col("is_current")), warehouse.folder("silver", f"{table}_closed", run_date))
     current = _store(spark, after.where(F.col("is_current")), warehouse.folder("silver", f"{table}_current", run_date))
-    closed_root = warehouse.folder("silver", f"{table}_closed", run_date).rsplit("/", 1)[0]
-    closed = spark.read.parquet(closed_root).where(F.col("run") <= F.lit(run_date)).drop("run")
-    return History(current, closed.unionByName(current))
+    return History(current, read_parts(spark, warehouse, f"{table}_closed", run_date).unionByName(current))
 
 
-def run_batch(spark: SparkSession, landed: DataFrame, bronze: Feeds, silver: Silver,
+def run_batch(spark: SparkSession, landed: DataFrame, bronze: Feeds, silver: Silver, waiting: DataFrame,
               gold: dict[str, DataFrame | None], warehouse: Warehouse, now: dt.datetime) -> DataFrame:
     """Run one batch at clock ``now``; returns (layer, table, rows) of the
     tables after the batch."""
@@ -182,7 +192,6 @@ def run_batch(spark: SparkSession, landed: DataFrame, bronze: Feeds, silver: Sil
     _store(spark, landed.join(loaded_files, "source_file", "left_anti"),
            warehouse.folder("landing", "waiting", run_date))
     batch = Feeds(*[new_rows[t] for t in FEED_TABLES])
-    after = Feeds(*[tables[t].unionByName(new_rows[t]) for t in FEED_TABLES])
 
     # Records the silver rules set aside, reported per run.
     for name, rows in (("customers", history.customer_set_aside(batch)), ("products", history.product_set_aside(batch)),
@@ -194,8 +203,11 @@ def run_batch(spark: SparkSession, landed: DataFrame, bronze: Feeds, silver: Sil
                              warehouse, "silver_products", run_date)
     orders = store_history(spark, orders_run(current(silver.orders), batch.orders, customers.current),
                            warehouse, "silver_orders", run_date)
-    items = _store(spark, items_run(silver.items, after.items, orders.current, products.full, run_date, now),
-                   warehouse.folder("silver", "silver_order_items", run_date))
+    new_items, still_waiting = items_run(silver.items, batch.items, waiting, orders.current, products.full,
+                                         run_date, now)
+    _store(spark, new_items, warehouse.folder("silver", "silver_order_items", run_date))
+    _store(spark, still_waiting, warehouse.folder("silver", "waiting_order_lines", run_date))
+    items = read_parts(spark, warehouse, "silver_order_items", run_date)
     next_silver = Silver(customers.full, products.full, orders.full, items)
 
     stored = {}
@@ -211,22 +223,32 @@ def run_batch(spark: SparkSession, landed: DataFrame, bronze: Feeds, silver: Sil
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def read_parts(spark: SparkSession, warehouse: Warehouse, table: str, run_date: dt.date) -> DataFrame:
+    """An append-only table: the parts written by every run up to ``run_date``."""
+    root = warehouse.folder("silver", table, run_date).rsplit("/", 1)[0]
+    return spark.read.parquet(root).where(F.col("run") <= F.lit(run_date)).drop("run")
+
+
 def current(history: DataFrame) -> DataFrame:
     return history.where(F.col("is_current"))
 
 
-def starting_state(spark: SparkSession, feeds: Feeds, warehouse: Warehouse) -> tuple[Silver, dict[str, DataFrame]]:
+def starting_state(spark: SparkSession, feeds: Feeds,
+                   warehouse: Warehouse) -> tuple[Silver, DataFrame, dict[str, DataFrame]]:
     """Store the silver and KPI tables as they stand after every loaded
-    feed record (the previous run's folders), and read them back."""
+    feed record (the previous run's folders), and read them back, with the
+    lines still waiting for their order."""
     last = feeds.orders.agg(F.max(F.to_date("ingestion_timestamp"))).first()[0]
     built = incremental.silver_as_of(feeds)
     tables = {}
     for name, df in (("silver_customers", built.customers), ("silver_products", built.products),
                      ("silver_orders", built.orders)):
         tables[name] = store_history(spark, df, warehouse, name, last).full
-    items = _store(spark, built.items, warehouse.folder("silver", "silver_order_items", last))
+    _store(spark, built.items, warehouse.folder("silver", "silver_order_items", last))
+    items = read_parts(spark, warehouse, "silver_order_items", last)
+    waiting = _store(spark, waiting_lines(feeds.items, items), warehouse.folder("silver", "waiting_order_lines", last))
     silver = Silver(tables["silver_customers"], tables["silver_products"], tables["silver_orders"], items)
     now = incremental.gold_clock(last)
     gold = {name: _store(spark, refresh(None, silver, last, now), warehouse.folder("gold", name, last))
             for name, refresh in incremental.REFRESH.items()}
-    return silver, gold
+    return silver, waiting, gold
