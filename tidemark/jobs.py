@@ -336,8 +336,8 @@ def medallion_batch_run(spark: SparkSession, tables_dir: str, warehouse_dir: str
     tables, and return the row count of every table after the batch."""
     feeds = _feeds(spark, tables_dir)
     warehouse = batch.Warehouse(warehouse_dir or scratch_dir(spark, "warehouse"))
-    silver, waiting, gold_tables = batch.starting_state(spark, feeds, warehouse)
-    return batch.run_batch(spark, read_landed(spark, tables_dir), feeds, silver, waiting, gold_tables, warehouse,
+    ledger, silver, waiting, gold_tables = batch.starting_state(spark, feeds, warehouse)
+    return batch.run_batch(spark, read_landed(spark, tables_dir), ledger, silver, waiting, gold_tables, warehouse,
                            next_load_time(feeds))
 
 

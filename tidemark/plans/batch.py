@@ -27,7 +27,7 @@ from tidemark.operators.merge import insert_missing
 from tidemark.operators.latest import greater_row, pick_one
 from tidemark.operators.scd2 import apply_run
 from tidemark.plans import history, incremental
-from tidemark.plans.bronze import load_feed
+from tidemark.plans.bronze import load_feed, loaded_names
 from tidemark.plans.current import first_lines
 from tidemark.plans.incremental import Silver
 from tidemark.sources.feeds import FEED_TABLES, Feeds
@@ -173,23 +173,26 @@ def store_history(spark: SparkSession, after: DataFrame, warehouse: Warehouse, t
     return History(current, read_parts(spark, warehouse, f"{table}_closed", run_date).unionByName(current))
 
 
-def run_batch(spark: SparkSession, landed: DataFrame, bronze: Feeds, silver: Silver, waiting: DataFrame,
+def run_batch(spark: SparkSession, landed: DataFrame, loaded_files: DataFrame, silver: Silver, waiting: DataFrame,
               gold: dict[str, DataFrame | None], warehouse: Warehouse, now: dt.datetime) -> DataFrame:
     """Run one batch at clock ``now``; returns (layer, table, rows) of the
-    tables after the batch."""
+    tables after the batch.  ``loaded_files`` is the ledger of extracts
+    already loaded, (feed, source_file): one row per file, so skipping
+    loaded files never scans the bronze tables."""
     run_date = now.date()
-    tables = bronze.by_table()
     new_rows = {}
     for feed, table in FEED_TABLE.items():
-        result = load_feed(landed, tables[table], feed, now)
+        result = load_feed(landed, loaded_files.where(F.col("feed") == feed), feed, now)
         new_rows[table] = _store(spark, result.rows.drop("row_hash"), warehouse.folder("bronze", table, run_date))
         _store(spark, result.files, warehouse.folder("reports", f"{table}_files", run_date))
-    # Loaded extracts leave the landing area for the archive.
-    loaded_files = reduce(lambda a, b: a.unionByName(b), [
-        new_rows[t].select("source_file").distinct() for t in FEED_TABLES])
-    _store(spark, landed.join(loaded_files, "source_file", "left_semi"),
+    # Loaded extracts join the ledger and leave the landing area for the archive.
+    loaded_now = reduce(lambda a, b: a.unionByName(b), [
+        new_rows[table].select(F.lit(feed).alias("feed"), "source_file").distinct()
+        for feed, table in FEED_TABLE.items()])
+    _store(spark, loaded_now, warehouse.folder("bronze", "loaded_files", run_date))
+    _store(spark, landed.join(loaded_now.select("source_file"), "source_file", "left_semi"),
            warehouse.folder("landing", "archive", run_date))
-    _store(spark, landed.join(loaded_files, "source_file", "left_anti"),
+    _store(spark, landed.join(loaded_now.select("source_file"), "source_file", "left_anti"),
            warehouse.folder("landing", "waiting", run_date))
     batch = Feeds(*[new_rows[t] for t in FEED_TABLES])
 
@@ -234,11 +237,12 @@ def current(history: DataFrame) -> DataFrame:
 
 
 def starting_state(spark: SparkSession, feeds: Feeds,
-                   warehouse: Warehouse) -> tuple[Silver, DataFrame, dict[str, DataFrame]]:
-    """Store the silver and KPI tables as they stand after every loaded
-    feed record (the previous run's folders), and read them back, with the
-    lines still waiting for their order."""
+                   warehouse: Warehouse) -> tuple[DataFrame, Silver, DataFrame, dict[str, DataFrame]]:
+    """Store the ledger of loaded extracts, the silver and KPI tables as
+    they stand after every loaded feed record (the previous run's folders),
+    and the lines still waiting for their order; read them back."""
     last = feeds.orders.agg(F.max(F.to_date("ingestion_timestamp"))).first()[0]
+    ledger = _store(spark, loaded_names(feeds), warehouse.folder("bronze", "loaded_files", last))
     built = incremental.silver_as_of(feeds)
     tables = {}
     for name, df in (("silver_customers", built.customers), ("silver_products", built.products),
@@ -251,4 +255,4 @@ def starting_state(spark: SparkSession, feeds: Feeds,
     now = incremental.gold_clock(last)
     gold = {name: _store(spark, refresh(None, silver, last, now), warehouse.folder("gold", name, last))
             for name, refresh in incremental.REFRESH.items()}
-    return silver, waiting, gold
+    return ledger, silver, waiting, gold
