@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans import analytics, batch, bronze, gold, history, incremental, quality, records, trends
-from tidemark.session import configure, scratch_dir
+from tidemark.session import configure, materialize, scratch_dir
 from tidemark.sources.feeds import ITEMS, ORDERS, Feeds, read_landed, read_table
 from tidemark.streaming import orders as order_streams
 from tidemark.streaming.orders import StreamPaths
@@ -287,7 +287,9 @@ def customer_changes_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scd2_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Broken history: inverted ranges, overlapping pairs, gaps to the next version and keys without exactly
     one current version."""
-    return history.scd2_integrity_report(history.silver_customers_history(_feeds(spark, tables_dir)))
+    # The report reads the history twice (a bound, then the checks): store it once.
+    stored = materialize(history.silver_customers_history(_feeds(spark, tables_dir)), "customer-history")
+    return history.scd2_integrity_report(stored)
 
 
 def customer_type1_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
