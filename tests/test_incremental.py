@@ -28,8 +28,6 @@ def test_daily_sales_refresh_recomputes_from_the_stored_mark(spark):
 
 
 def test_product_refresh_touches_only_products_with_new_lines(spark):
-    import datetime as dt
-
     feeds = Feeds.load(spark, data_dir("sf0.001"))
     runs = sorted(r[0] for r in feeds.orders.select(F.to_date("ingestion_timestamp")).distinct().collect())
     previous, last = runs[-2], runs[-1]
