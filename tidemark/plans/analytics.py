@@ -122,15 +122,33 @@ def segment_transitions_monthly(feeds: Feeds) -> DataFrame:
 
 
 def order_status_transitions(feeds: Feeds) -> DataFrame:
-    """How orders move between standardized statuses over their records."""
+    """How orders move between standardized statuses over their records.
+
+    Records are ordered by load, then creation time, file and row.  The
+    sequence is cut by load: moves inside one load come from a window over
+    (order, load), and moves between loads from one summary row per (order,
+    load) holding its first and last status.  An order with very many
+    records is thus spread over its loads instead of one task."""
     o = feeds.orders
     rows = o.where(F.col("order_id").isNotNull()).withColumn("status", standard_status())
-    order = [F.col("ingestion_timestamp").asc(), F.col("created_at").asc_nulls_first(),
-             F.col("source_file").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in o.columns]
-    w = Window.partitionBy("order_id").orderBy(*order)
-    rows = rows.withColumn("from_status", F.lag("status").over(w))
-    moves = rows.where(F.col("from_status").isNotNull() & (F.col("from_status") != F.col("status")))
-    g = moves.groupBy("from_status", F.col("status").alias("to_status")).agg(
+    within = ["created_at", "source_file"] + o.columns
+    forward = [F.col(c).asc_nulls_first() for c in within]
+    backward = [F.col(c).desc_nulls_last() for c in within]
+    per_load = Window.partitionBy("order_id", "ingestion_timestamp")
+    rows = (rows.withColumn("_prev", F.lag("status").over(per_load.orderBy(*forward)))
+            .withColumn("_first", F.row_number().over(per_load.orderBy(*forward)) == 1)
+            .withColumn("_last", F.row_number().over(per_load.orderBy(*backward)) == 1))
+    inside = rows.where(F.col("_prev").isNotNull()).select("order_id", F.col("_prev").alias("from_status"),
+                                                           F.col("status").alias("to_status"))
+    ends = rows.where(F.col("_first") | F.col("_last")).groupBy("order_id", "ingestion_timestamp").agg(
+        F.max(F.when(F.col("_first"), F.col("status"))).alias("first_status"),
+        F.max(F.when(F.col("_last"), F.col("status"))).alias("last_status"))
+    ends = ends.withColumn("from_status", F.lag("last_status").over(
+        Window.partitionBy("order_id").orderBy("ingestion_timestamp")))
+    across = ends.where(F.col("from_status").isNotNull()).select(
+        "order_id", "from_status", F.col("first_status").alias("to_status"))
+    moves = inside.unionByName(across).where(F.col("from_status") != F.col("to_status"))
+    g = moves.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("order_id").alias("orders"))
     return g.select("from_status", "to_status", F.col("transitions").cast("bigint"), F.col("orders").cast("bigint"))
 
