@@ -87,3 +87,17 @@ def test_earlier_state_derived_from_all_runs_equals_rebuild(spark, tables):
         rebuilt = incremental.silver_as_of(feeds, day)
         for a, b in zip(derived, rebuilt):
             assert spark_rows(a) == spark_rows(b)
+
+
+def test_waiting_lines_have_no_order_version(spark):
+    from tidemark.plans import history
+
+    d = data_dir("odd")
+    feeds = Feeds.load(spark, d)
+    waiting = jobs.waiting_order_lines(spark, d)
+    versions = history.order_versions(feeds).select("order_id").distinct()
+    assert waiting.count() > 0
+    assert waiting.join(versions, "order_id", "left_semi").count() == 0
+    loaded = history.silver_order_items_load(feeds).count()
+    firsts = feeds.items.where("order_item_id is not null").select("order_item_id").distinct().count()
+    assert loaded + waiting.count() == firsts

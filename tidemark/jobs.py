@@ -430,3 +430,13 @@ def daily_sales_late_refresh(spark: SparkSession, tables_dir: str, since: dt.dat
     if since is None:
         since = feeds.orders.agg(F.max("ingestion_timestamp")).first()[0] or dt.datetime(1900, 1, 1)
     return gold.daily_sales_late_refresh(feeds, since)
+
+
+def waiting_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First received records of order lines not loaded into the line table
+    because their order has no silver version yet, with the days they have
+    waited up to the latest load."""
+    feeds = _feeds(spark, tables_dir)
+    waiting = batch.waiting_lines(feeds.items, history.silver_order_items_load(feeds))
+    latest = latest_load_date(feeds.items)
+    return waiting.withColumn("days_waiting", F.datediff(F.lit(latest), F.to_date("ingestion_timestamp")))
