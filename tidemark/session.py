@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,17 +58,43 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below the checkpoint root."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet below the checkpoint root and read it
     back: cuts the lineage, survives executor loss, and lets a table that
     several steps read be computed once."""
+    return stage(df, purpose).rows
+
+
+class Staged(NamedTuple):
+    """A table written once below the checkpoint root, and its folder."""
+
+    rows: DataFrame
+    path: str
+
+    def drop(self) -> None:
+        """Delete the folder, once nothing will read ``rows`` again."""
+        files, where = _file_system(self.rows.sparkSession, self.path)
+        files.delete(where, True)
+
+
+def stage(df: DataFrame, purpose: str) -> Staged:
+    """Write ``df`` once as Parquet below the checkpoint root.
+
+    The folder goes when the session's JVM ends, or earlier with ``drop``,
+    so repeated runs do not fill the shared storage.
+    """
     spark = df.sparkSession
     path = scratch_dir(spark, purpose)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    files, where = _file_system(spark, path)
+    files.deleteOnExit(where)
+    return Staged(spark.read.schema(df.schema).parquet(path), path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as it takes it."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
