@@ -56,7 +56,7 @@ def bytes_removed(rows, window):
     return out
 
 
-@pytest.mark.parametrize("window,group", [(6, 20_000), (3, 20_000), (6, 1)])
+@pytest.mark.parametrize("window,group", [(6, 10_000), (3, 10_000), (6, 1)])
 def test_passages_match_brute_force(spark, window, group):
     rows = made_up_texts(window)
     docs = spark.createDataFrame([(*row, "clash") for row in rows], "doc_id bigint, text string, anchor string").repartition(5)
@@ -64,7 +64,7 @@ def test_passages_match_brute_force(spark, window, group):
     assert got == passages_removed(rows, window)
 
 
-@pytest.mark.parametrize("window,group", [(70, 20_000), (30, 20_000), (30, 1)])
+@pytest.mark.parametrize("window,group", [(70, 10_000), (30, 10_000), (30, 1)])
 def test_bytes_match_brute_force(spark, window, group):
     rows = made_up_texts(window)
     docs = spark.createDataFrame([(*row, "clash") for row in rows], "doc_id bigint, text string, first string").repartition(5)

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import Staged, stage
+from tidemark.session import stage
 
 RUN_SCHEMA = "anchor bigint, context bigint, doc_id bigint, start bigint, windows int, ahead int"
 PIECE_SCHEMA = f"{RUN_SCHEMA}, copies bigint, piece binary"
@@ -93,6 +93,15 @@ def _hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return _mixed((sums[ends] - sums[starts]) * _powers()[1][starts])
 
 
+def stretch_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of some stretches of one sequence of small numbers, such as
+    characters; equal stretches have equal hashes wherever they stand."""
+    wide = _mixed((codes.astype(np.uint64) + np.uint64(1)) * np.uint64(BASE))
+    if len(codes) <= STRETCH:
+        return _hashes(_sums(wide), starts, ends)
+    return np.array([xxhash.xxh64_intdigest(wide[a:b].tobytes()) for a, b in zip(starts, ends)], np.uint64)
+
+
 def read_bytes(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     where = np.arange(len(data))
     return BYTE_CODES[np.frombuffer(data, np.uint8)], where, where + 1
@@ -175,25 +184,35 @@ def find_runs(docs: DataFrame, scheme: Scheme) -> DataFrame:
 
 
 class Repeats(NamedTuple):
-    """``live``: runs whose anchor occurs more than once.  ``contexts``: each
+    """``live``: runs whose anchor occurs more than once.  ``different``: each
     different run among them once, at its first place, with how many
-    ``copies`` it has and how many different runs share its anchor (``rivals``)."""
+    ``copies`` it has.  ``rivals``: how many different runs share an anchor,
+    for anchors with more than one."""
 
-    live: Staged
-    contexts: Staged
+    live: DataFrame
+    different: DataFrame
+    rivals: DataFrame
+
+    def to_compare(self) -> DataFrame:
+        """Different runs with equal anchors, with their number ``rivals``."""
+        return self.different.join(self.rivals, "anchor")
 
 
 def repeated_runs(docs: DataFrame, scheme: Scheme) -> Repeats:
-    """Finds repeats by counting anchors, then runs.  Both counts are summed
-    within tasks first, so a passage in a third of all documents is no burden."""
+    """Finds repeats by counting anchors, then runs.
+
+    Both counts are summed within tasks first, and stored before they are
+    joined back: adaptive execution can then split the join where a passage
+    is in a third of all documents.
+    """
     found = find_runs(docs, scheme)
-    often = found.groupBy("anchor").count().filter("count > 1").select("anchor")
-    live = stage(found.join(often, "anchor").select(*found.columns), "repeated-runs")
-    contexts = live.rows.groupBy("anchor", "context").agg(
+    often = stage(found.groupBy("anchor").count().filter("count > 1").select("anchor"), "repeated-anchors").rows
+    live = stage(found.join(often, "anchor").select(*found.columns), "repeated-runs").rows
+    contexts = live.groupBy("anchor", "context").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows", "ahead")).alias("first"))
-    different = stage(contexts.select("anchor", "context", "first.*", "copies"), "different-runs")
-    rivals = different.rows.groupBy("anchor").agg(F.count("*").alias("rivals")).filter("rivals > 1")
-    return Repeats(live, different._replace(rows=different.rows.join(rivals, "anchor", "left").fillna(1, ["rivals"])))
+    different = stage(contexts.select("anchor", "context", "first.*", "copies"), "different-runs").rows
+    rivals = stage(different.groupBy("anchor").agg(F.count("*").alias("rivals")).filter("rivals > 1"), "rival-runs").rows
+    return Repeats(live, different, rivals)
 
 
 def cut_pieces(docs: DataFrame, wanted: DataFrame, scheme: Scheme) -> DataFrame:

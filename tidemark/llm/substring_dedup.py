@@ -104,12 +104,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, group_suffixes:
     """
     scheme = Scheme(WORDS, window, min(ANCHOR_WORDS, window))
     repeats = repeated_runs(docs, scheme)
-    contexts = repeats.contexts.rows
-    firsts = contexts.filter("copies > 1").select("anchor", "context", F.col("doc_id").alias("first_doc"), F.col("start").alias("first_start"))
-    copies = (repeats.live.rows.join(firsts, ["anchor", "context"])
+    firsts = repeats.different.filter("copies > 1").select("anchor", "context", F.col("doc_id").alias("first_doc"), F.col("start").alias("first_start"))
+    copies = (repeats.live.join(firsts, ["anchor", "context"])
               .filter("doc_id != first_doc or start != first_start")
               .select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("windows") - 1).alias("last")))
-    rivals = contexts.filter("rivals > 1")
+    rivals = repeats.to_compare()
     alike = _group_spans(cut_pieces(docs, rivals.filter(F.col("rivals") <= group_suffixes), scheme), window)
     crowded = rivals.filter(F.col("rivals") > group_suffixes)
     spans = copies.union(alike)

@@ -24,9 +24,9 @@ from tidemark.llm.repeats import (BYTES, SPAN_SCHEMA, Scheme, covered, crowded_s
 
 ANCHOR_BYTES = 64
 # Suffixes that share an anchor and are held in one task at once.
-GROUP_SUFFIXES = 20_000
+GROUP_SUFFIXES = 10_000
 # Suffixes that one task merges, about.
-PART_SUFFIXES = 40_000
+PART_SUFFIXES = 10_000
 KEY = 8
 RUN_SCHEMA = ("part int, shared array<int>, rest array<binary>, before array<binary>, doc_id array<bigint>, start array<bigint>, "
               "windows array<int>, copies array<bigint>")
@@ -172,10 +172,9 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 400, group_suffixes: in
     """
     scheme = Scheme(BYTES, window, min(ANCHOR_BYTES, window))
     repeats = repeated_runs(docs, scheme)
-    contexts = repeats.contexts.rows
-    copies = (repeats.live.rows.join(contexts.filter("copies > 1").select("anchor", "context"), ["anchor", "context"])
+    copies = (repeats.live.join(repeats.different.filter("copies > 1").select("anchor", "context"), ["anchor", "context"])
               .select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("windows") - 1).alias("last")))
-    rivals = contexts.filter("rivals > 1")
+    rivals = repeats.to_compare()
     few = rivals.filter(F.col("rivals") <= group_suffixes)
     parts = few.count() // PART_SUFFIXES + 1
     sent = _send_runs(cut_pieces(docs, few, scheme), parts)
