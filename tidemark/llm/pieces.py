@@ -17,6 +17,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 # Entries that each of a worker's tables keeps before it starts anew.
 REMEMBERED = 400_000
 NEVER = float("-inf")
+OPEN, CLOSED, NO_FURTHER = 1, 2, 3
 
 
 class Transducer:
@@ -53,7 +55,8 @@ class Transducer:
         apart = "".join(re.escape(letter) for letter in "\n\t\r" if letter not in joined)
         self.part = re.compile(f"{SPACE}+[^{SPACE}{apart}]*|[^{SPACE}{apart}]+|[{apart}]" if apart else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
         self.parts: dict[str, tuple[int, ...]] = {}
-        self.arcs: dict[tuple[str, str], bool] = {}
+        self.arcs: dict[str, dict[str, int]] = {}
+        self.known = 0
         self.merges: dict[str, list[tuple[str, str, float]] | None] = {}
 
     def merged(self, text: str, seen: list | None = None) -> list[str]:
@@ -100,6 +103,13 @@ class Transducer:
             else:
                 j += 1
 
+    def _arc(self, last: str, piece: str) -> int:
+        """What reading ``piece`` in state ``last`` leads to."""
+        self.known += 1
+        if len(piece) > 1 and piece not in self.beginnings:
+            return NO_FURTHER
+        return OPEN if (piece in self.ids or len(piece) == 1) and self.open(last, piece) else CLOSED
+
     def path(self, text: str) -> list[str]:
         """The shortest path through one part.  Each position is reached with
         weight 0 by a single arc, which is all that has to be kept."""
@@ -107,24 +117,25 @@ class Transducer:
             # Pieces of several spaces share one rank, so they do depend on
             # what is further away.
             return self.merged(text)
-        length, arcs, ids, beginnings = len(text), self.arcs, self.ids, self.beginnings
+        length = len(text)
         reached: list[str | None] = [""] + [None] * length
         for start in range(length):
             last = reached[start]
             if last is None:
                 continue
+            arcs = self.arcs.get(last)
+            if arcs is None:
+                arcs = self.arcs[last] = {}
             for end in range(start + 1, length + 1):
                 piece = text[start:end]
-                if end > start + 1 and piece not in beginnings:
-                    break
-                if reached[end] is None and (piece in ids or end == start + 1):
-                    weightless = arcs.get((last, piece))
-                    if weightless is None:
-                        if len(arcs) >= REMEMBERED:
-                            arcs.clear()
-                        weightless = arcs[last, piece] = self.open(last, piece)
-                    if weightless:
+                arc = arcs.get(piece)
+                if arc is None:
+                    arc = arcs[piece] = self._arc(last, piece)
+                if arc == OPEN:
+                    if reached[end] is None:
                         reached[end] = piece
+                elif arc == NO_FURTHER:
+                    break
         out = []
         while length:
             out.append(reached[length])
@@ -133,17 +144,20 @@ class Transducer:
 
     def encode(self, text: str) -> array:
         """The ids of a whole text."""
-        out, parts = array("i"), self.parts
-        for part in self.part.findall(self.model.normalize(text)):
-            ids = parts.get(part)
-            if ids is None:
-                ids = tuple(k for piece in self.path(part) for k in self._written(piece))
-                if len(parts) >= REMEMBERED:
-                    parts.clear()
-                if len(part) <= 64:
-                    parts[part] = ids
-            out.extend(ids)
-        return out
+        parts = self.part.findall(self.model.normalize(text))
+        found = list(map(self.parts.get, parts))
+        if None in found:
+            for k, ids in enumerate(found):
+                if ids is None:
+                    found[k] = tuple(chain.from_iterable(map(self._written, self.path(parts[k]))))
+                    if len(parts[k]) <= 64:
+                        self.parts[parts[k]] = found[k]
+            if len(self.parts) > REMEMBERED:
+                self.parts.clear()
+            if self.known > 2 * REMEMBERED:
+                self.arcs.clear()
+                self.known = 0
+        return array("i", chain.from_iterable(found))
 
     def _written(self, piece: str) -> list[int]:
         known = self.ids.get(piece)
