@@ -77,7 +77,8 @@ def _powers() -> tuple[np.ndarray, np.ndarray]:
     return tables[0], tables[1]
 
 
-def _mixed(hashes: np.ndarray) -> np.ndarray:
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """Other numbers in place of some, each always the same, evenly spread."""
     hashes = (hashes ^ (hashes >> np.uint64(32))) * MIX
     return hashes ^ (hashes >> np.uint64(32))
 
@@ -90,16 +91,18 @@ def _sums(codes: np.ndarray) -> np.ndarray:
 
 
 def _hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return _mixed((sums[ends] - sums[starts]) * _powers()[1][starts])
+    return mixed((sums[ends] - sums[starts]) * _powers()[1][starts])
 
 
 def stretch_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of some stretches of one sequence of small numbers, such as
     characters; equal stretches have equal hashes wherever they stand."""
-    wide = _mixed((codes.astype(np.uint64) + np.uint64(1)) * np.uint64(BASE))
+    wide = mixed((codes.astype(np.uint64) + np.uint64(1)) * np.uint64(BASE))
     if len(codes) <= STRETCH:
         return _hashes(_sums(wide), starts, ends)
-    return np.array([xxhash.xxh64_intdigest(wide[a:b].tobytes()) for a, b in zip(starts, ends)], np.uint64)
+    first = np.zeros(1, np.int64)
+    return np.array([_hashes(_sums(wide[a:b]), first, first + b - a)[0] if b - a <= STRETCH else xxhash.xxh64_intdigest(wide[a:b].tobytes())
+                     for a, b in zip(starts, ends)], np.uint64)
 
 
 def read_bytes(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.repeats import (BYTES, SPAN_SCHEMA, Scheme, covered, crowded_spans, cut_pieces, encoded, joined_windows, repeated_runs,
-                                  with_spans)
+from tidemark.llm.repeats import (BYTES, SPAN_SCHEMA, Scheme, covered, crowded_spans, cut_pieces, encoded, joined_windows, mixed,
+                                  repeated_runs, with_spans)
 
 ANCHOR_BYTES = 64
 # Suffixes that share an anchor and are held in one task at once.
@@ -114,7 +114,9 @@ def _send_runs(pieces: DataFrame, parts: int) -> DataFrame:
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            keys = rows["anchor"].to_numpy().view(np.uint64)
+            # Anchors have the lowest hashes of their windows; mixed again,
+            # they spread evenly.
+            keys = mixed(rows["anchor"].to_numpy().view(np.uint64))
             rows["suffix"] = [key.tobytes() + piece[ahead:] for key, piece, ahead in zip(keys.astype(">u8"), rows["piece"], rows["ahead"])]
             rows["before"] = [piece[:ahead][::-1] for piece, ahead in zip(rows["piece"], rows["ahead"])]
             rows["part"] = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
