@@ -19,42 +19,60 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.repeats import stretch_hashes
+from tidemark.llm.repeats import mixed, stretch_hashes
 from tidemark.session import stage
 
 MAX_EDITS = 1
 # Shorter lines repeat by chance and are never removed.
 LEAST_CHARS = 24
+# Lines are hashed together up to so many characters.
+CHARS_AT_ONCE = 1 << 18
 
 
-def segments(length: int, parts: int) -> list[tuple[int, int]]:
-    """(start, size) of each segment of a line; the last ones are longer by one."""
-    size, longer = divmod(length, parts)
-    out, start = [], 0
+def segments(lengths: np.ndarray, parts: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(start, size) of each segment, for lines of these lengths; the last
+    segments are longer by one where the length does not divide."""
+    size, longer = np.divmod(lengths, parts)
+    out, start = [], np.zeros_like(lengths)
     for k in range(parts):
         own = size + (k >= parts - longer)
         out.append((start, own))
-        start += own
+        start = start + own
     return out
 
 
-def lookups(length: int, max_edits: int) -> list[tuple[int, int, int, int]]:
-    """(line length, segment, start, size) of the substrings to look up.
+def lookups(lengths: np.ndarray, max_edits: int) -> list[tuple[np.ndarray, int, np.ndarray, np.ndarray]]:
+    """(length of the other line, segment, start, size) of the substrings to
+    look up in lines of these lengths.
 
-    If the first k segments hold k edits or more, a later segment is the one
-    that agrees; the same holds from the right.  So segment k only needs to be
-    looked up where fewer than k edits could have moved it from either side.
+    Segment k needs to be looked up only where at most k edits to its left,
+    and no more than are left to its right, could have moved it: if an earlier
+    segment takes more edits, a later one agrees.
     """
     out = []
-    for other in range(max(0, length - max_edits), length + 1):
-        shift = length - other
-        for k, (start, size) in enumerate(segments(other, max_edits + 1)):
+    for shift in range(max_edits + 1):
+        for k, (start, size) in enumerate(segments(lengths - shift, max_edits + 1)):
             right = max_edits - k
-            for at in range(max(0, start - k, start + shift - right), min(length - size, start + k, start + shift + right) + 1):
-                out.append((other, k, at, size))
+            out += [(lengths - shift, k, start + moved, size) for moved in range(max(-k, shift - right), min(k, shift + right) + 1)]
     return out
 
 
+def line_keys(lines: list[str], max_edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each line: which letters it holds an odd number of times (a bit
+    each, some sharing one), the keys it is listed under, and those it asks for."""
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
+    lengths = np.array([len(line) for line in lines])
+    begin = np.cumsum(lengths) - lengths
+    letters = np.bitwise_xor.reduceat(np.uint64(1) << (codes & 63).astype(np.uint64), begin)
+    own = [(lengths, k, start, size) for k, (start, size) in enumerate(segments(lengths, max_edits + 1))]
+    wanted = own + lookups(lengths, max_edits)
+    starts = np.concatenate([begin + start for _, _, start, _ in wanted])
+    kinds = np.concatenate([length * 64 + k for length, k, _, _ in wanted]).astype(np.uint64)
+    found = stretch_hashes(codes, starts, starts + np.concatenate([size for *_, size in wanted])) ^ mixed(kinds + np.uint64(1))
+    keys = found.view(np.int64).reshape(len(wanted), -1).T
+    return letters.view(np.int64), keys[:, :max_edits + 1], keys[:, max_edits + 1:]
+
+
 def within_edits(a: str, b: str, most: int) -> bool:
     """Whether ``most`` edits turn ``a`` into ``b``.
 
@@ -105,30 +123,32 @@ def _lines(docs: DataFrame, max_edits: int | None) -> DataFrame:
     if max_edits is not None:
         fields += ", letters bigint, listed array<bigint>, asks array<bigint>"
 
-    def keys(text: str) -> tuple[int, list[int], list[int]]:
-        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-        odd = np.flatnonzero(np.bincount(codes & 63, minlength=64) & 1)
-        letters = int((np.uint64(1) << odd.astype(np.uint64)).sum(dtype=np.uint64).astype(np.int64))
-        own = [(len(codes), k, start, size) for k, (start, size) in enumerate(segments(len(codes), max_edits + 1))]
-        length, segment, start, size = np.array(own + lookups(len(codes), max_edits), np.int64).T
-        found = stretch_hashes(codes, start, start + size) ^ (length * 64 + segment).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        found = found.view(np.int64).tolist()
-        return letters, found[:max_edits + 1], found[max_edits + 1:]
+    def lists(keys: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]), pa.array(keys.ravel()))
+
+    def columns(rows: list[tuple[int, int, str]]) -> pa.RecordBatch:
+        ids, numbers, lines = zip(*rows)
+        proofs = b"".join(xxhash.xxh3_128_digest(line.encode("utf-8", "surrogatepass")) for line in lines)
+        both = np.frombuffer(proofs, np.int64).reshape(-1, 2)
+        out = [pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(both[:, 0]), pa.array(both[:, 1])]
+        if max_edits is not None:
+            letters, listed, asks = line_keys(lines, max_edits)
+            out += [pa.array(letters), lists(listed), lists(asks)]
+        return pa.RecordBatch.from_arrays(out, [field.split()[0] for field in fields.split(", ")])
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = {"bigint": pa.int64(), "int": pa.int32(), "array<bigint>": pa.list_(pa.int64())}
-        schema = pa.schema([(name, types[kind]) for name, kind in (field.split() for field in fields.split(", "))])
+        rows, held = [], 0
         for batch in batches:
-            for low in range(0, len(batch), 512):
-                part, rows = batch.slice(low, 512), []
-                for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
-                    for number, line in enumerate((text or "").split("\n")):
-                        if len(line) >= LEAST_CHARS:
-                            both = xxhash.xxh3_128_intdigest(line.encode("utf-8", "surrogatepass"))
-                            row = (doc_id, number, (both >> 64) - (1 << 63), (both & (1 << 64) - 1) - (1 << 63))
-                            rows.append(row if max_edits is None else row + keys(line))
-                columns = zip(*rows) if rows else [[] for _ in schema]
-                yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(columns, schema)], schema=schema)
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                for number, line in enumerate((text.as_py() or "").split("\n")):
+                    if len(line) >= LEAST_CHARS:
+                        if rows and held + len(line) > CHARS_AT_ONCE:
+                            yield columns(rows)
+                            rows, held = [], 0
+                        rows.append((doc_id.as_py(), number, line))
+                        held += len(line)
+        if rows:
+            yield columns(rows)
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(found, fields)
 
