@@ -234,6 +234,11 @@ def products_impacted_since_mark(spark: SparkSession, tables_dir: str,
     return analytics.products_impacted_since_mark(_feeds(spark, tables_dir), mark)
 
 
+def product_history_next_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product history by source change time, each version ending where the next begins."""
+    return analytics.product_history_next_start(_feeds(spark, tables_dir))
+
+
 def customer_history_next_start(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gap-free customer history by source change time: each version ends where the next begins; arrival order
     does not matter."""
@@ -361,7 +366,8 @@ def bronze_order_items_load(spark: SparkSession, tables_dir: str, now: dt.dateti
 
 def _stream_paths(spark: SparkSession, tables_dir: str, table: str, purpose: str) -> StreamPaths:
     root = scratch_dir(spark, purpose)
-    return StreamPaths(tables_dir, f"{root}/checkpoint", f"{root}/table", file_glob=f"{table}.parquet")
+    # The pattern matches one file as well as a folder of part files.
+    return StreamPaths(f"{tables_dir}/{table}.parquet*", f"{root}/checkpoint", f"{root}/table")
 
 
 def order_status_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

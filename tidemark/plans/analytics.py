@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import (UNKNOWN, default_payment_method, empty_mark, is_cancelled, line_total, month_start,
@@ -18,7 +18,8 @@ from tidemark.sources.feeds import Feeds
 
 # Relative standard deviation asked of the HyperLogLog++ sketches.  At 1%
 # the promised 5% bound is five standard errors away.
-SKETCH_RSD = 0.01
+# Base-2 logarithm of the number of sketch registers.
+SKETCH_SIZE = 14
 
 
 def payment_method_mix(feeds: Feeds) -> DataFrame:
@@ -155,14 +156,14 @@ def order_status_transitions(feeds: Feeds) -> DataFrame:
 
 def approx_daily_distinct_customers(feeds: Feeds) -> DataFrame:
     """Distinct ordering customers per order date, estimated with a
-    HyperLogLog++ sketch per date (small, mergeable state)."""
+    HyperLogLog sketch per date (small, mergeable state)."""
     rows = feeds.orders.where(F.col("order_date").isNotNull())
     return rows.groupBy("order_date").agg(
-        F.approx_count_distinct("customer_id", SKETCH_RSD).cast("double").alias("approx_customers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", SKETCH_SIZE)).cast("double").alias("approx_customers"))
 
 
 def approx_product_buyers(feeds: Feeds) -> DataFrame:
-    """Distinct customers per product, estimated with HyperLogLog++.  The
+    """Distinct customers per product, estimated with HyperLogLog.  The
     sketch is partially aggregated before the shuffle, so the best-selling
     product costs one small sketch per task."""
     buyers = feeds.orders.where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()).select(
@@ -170,7 +171,7 @@ def approx_product_buyers(feeds: Feeds) -> DataFrame:
     lines = feeds.items.where(F.col("product_id").isNotNull()).select("order_id", "product_id")
     pairs = lines.join(buyers, "order_id")
     return pairs.groupBy("product_id").agg(
-        F.approx_count_distinct("customer_id", SKETCH_RSD).cast("double").alias("approx_buyers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", SKETCH_SIZE)).cast("double").alias("approx_buyers"))
 
 
 def product_validity(products: DataFrame) -> DataFrame:
@@ -221,21 +222,34 @@ def customer_tracked(prefix: str = "") -> list:
                                              "customer_segment")]
 
 
-def customer_history_next_start(feeds: Feeds) -> DataFrame:
-    """Gap-free customer history by source change time: each version ends
-    where the next begins; arrival order does not matter."""
-    c = feeds.customers
-    rows = c.where(F.col("customer_id").isNotNull() & F.col("last_updated").isNotNull())
-    kept = _one_per_source_time(rows, "customer_id").withColumn("_t", F.struct(*customer_tracked()))
-    w = Window.partitionBy("customer_id").orderBy("last_updated")
+def _history_by_source_time(records: DataFrame, key: str, tracked: list[Column], columns: list[str]) -> DataFrame:
+    """Gap-free history by source change time: each version ends where the
+    next begins; arrival order does not matter."""
+    rows = records.where(F.col(key).isNotNull() & F.col("last_updated").isNotNull())
+    kept = _one_per_source_time(rows, key).withColumn("_t", F.struct(*tracked))
+    w = Window.partitionBy(key).orderBy("last_updated")
     kept = kept.withColumn("_prev", F.lag("_t").over(w))
     versions = kept.where(~F.col("_t").eqNullSafe(F.col("_prev")))
     versions = versions.withColumn("valid_to", F.lead("last_updated").over(w))
-    return versions.select("customer_id", "first_name", "last_name", "email", "city", "country",
-                           "customer_segment", F.col("last_updated").alias("valid_from"), "valid_to",
+    return versions.select(key, *columns, F.col("last_updated").alias("valid_from"), "valid_to",
                            F.col("valid_to").isNull().alias("is_current"))
 
 
+def customer_history_next_start(feeds: Feeds) -> DataFrame:
+    """Customer history by source change time; edits of case or surrounding
+    spaces open no version."""
+    return _history_by_source_time(feeds.customers, "customer_id", customer_tracked(), [
+        "first_name", "last_name", "email", "city", "country", "customer_segment"])
+
+
+def product_history_next_start(feeds: Feeds) -> DataFrame:
+    """Product history by source change time; edits of case or surrounding
+    spaces open no version."""
+    texts = [F.coalesce(F.lower(F.trim(name)), F.lit("")).alias(name) for name in ("product_name", "category")]
+    return _history_by_source_time(feeds.products, "product_id", [*texts, F.col("price"), F.col("cost"), F.col("supplier_id")], [
+        "product_name", "category", "price", "cost", "supplier_id"])
+
+
 def surrogate_key_assignment(feeds: Feeds) -> DataFrame:
     """Dense customer keys in order of first load, then customer id; keys of
     existing customers never change when later loads arrive."""

@@ -180,21 +180,24 @@ def run_batch(spark: SparkSession, landed: DataFrame, loaded_files: DataFrame, s
     already loaded, (feed, source_file): one row per file, so skipping
     loaded files never scans the bronze tables."""
     run_date = now.date()
-    new_rows = {}
+    # KPI tables are refreshed after the silver tables: the next refresh picks
+    # lines processed since this time, not those of this batch again.
+    refreshed = now + dt.timedelta(seconds=1)
+    new_rows, loaded_now = {}, []
     for feed, table in FEED_TABLE.items():
         result = load_feed(landed, loaded_files.where(F.col("feed") == feed), feed, now)
-        new_rows[table] = _store(spark, result.rows.drop("row_hash"), warehouse.folder("bronze", table, run_date))
-        _store(spark, result.files, warehouse.folder("reports", f"{table}_files", run_date))
-    # Loaded extracts join the ledger and leave the landing area for the archive.
-    loaded_now = reduce(lambda a, b: a.unionByName(b), [
-        new_rows[table].select(F.lit(feed).alias("feed"), "source_file").distinct()
-        for feed, table in FEED_TABLE.items()])
+        new_rows[table] = _store(spark, result.rows, warehouse.folder("bronze", table, run_date))
+        files = _store(spark, result.files, warehouse.folder("reports", f"{table}_files", run_date))
+        loaded_now.append(files.where(~F.col("rejected")).select(F.lit(feed).alias("feed"), "source_file"))
+    # Loaded extracts, also those without a record, join the ledger and leave
+    # the landing area for the archive.
+    loaded_now = reduce(lambda a, b: a.unionByName(b), loaded_now)
     _store(spark, loaded_now, warehouse.folder("bronze", "loaded_files", run_date))
     _store(spark, landed.join(loaded_now.select("source_file"), "source_file", "left_semi"),
            warehouse.folder("landing", "archive", run_date))
     _store(spark, landed.join(loaded_now.select("source_file"), "source_file", "left_anti"),
            warehouse.folder("landing", "waiting", run_date))
-    batch = Feeds(*[new_rows[t] for t in FEED_TABLES])
+    batch = Feeds(*[new_rows[t].drop("row_hash") for t in FEED_TABLES])
 
     # Records the silver rules set aside, reported per run.
     for name, rows in (("customers", history.customer_set_aside(batch)), ("products", history.product_set_aside(batch)),
@@ -215,7 +218,7 @@ def run_batch(spark: SparkSession, landed: DataFrame, loaded_files: DataFrame, s
 
     stored = {}
     for name, refresh in incremental.REFRESH.items():
-        stored[name] = _store(spark, refresh(gold.get(name), next_silver, run_date, now),
+        stored[name] = _store(spark, refresh(gold.get(name), next_silver, run_date, refreshed),
                               warehouse.folder("gold", name, run_date))
     counts = [("bronze", t, df) for t, df in new_rows.items()] + [
         ("silver", n, df) for n, df in (("silver_customers", customers.full), ("silver_products", products.full),

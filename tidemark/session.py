@@ -23,9 +23,6 @@ ADAPTIVE_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # MAX/MIN/COUNT over Parquet (high-water marks, largest surrogate key)
-    # are answered from file footers where the Parquet source supports it.
-    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 
