@@ -27,10 +27,14 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-# Entries that each of a worker's tables keeps before it starts anew.
-REMEMBERED = 400_000
+# Words, and arcs, that a worker remembers before it starts anew; full tables
+# take about 300 and 100 MB.
+WORDS_REMEMBERED = 1_200_000
+ARCS_REMEMBERED = 800_000
 NEVER = float("-inf")
-OPEN, CLOSED, NO_FURTHER = 1, 2, 3
+# What an arc can be: of infinite weight, of weight 0, or the end of the road:
+# no piece begins with these characters.
+CLOSED, OPEN, NO_FURTHER = 0, 1, 2
 
 
 class Transducer:
@@ -48,12 +52,16 @@ class Transducer:
         self.names = names
         self.rank = {name: self.model.get_score(k) for name, k in self.ids.items()}
         self.beginnings = {name[:k] for name in self.ids for k in range(1, len(name) + 1)}
-        # Pieces never run on from a word into the next, nor across a
-        # character that stands in no longer piece: such parts are
-        # independent of each other.
-        joined = {letter for name in self.ids if len(name) > 1 for letter in name}
-        apart = "".join(re.escape(letter) for letter in "\n\t\r" if letter not in joined)
-        self.part = re.compile(f"{SPACE}+[^{SPACE}{apart}]*|[^{SPACE}{apart}]+|[{apart}]" if apart else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+        # Where no piece holds two characters side by side, the text can be
+        # cut between them, and its parts are independent of each other.
+        # Words are cut before a space, and before marks that no piece holds
+        # after a letter.
+        follows = {(a, b) for name in self.ids for a, b in zip(name, name[1:])}
+        marks = {letter for letter in map(chr, range(128)) if not letter.isalnum()}
+        while inner := {b for a, b in follows if b in marks and a not in marks and a != SPACE}:
+            marks -= inner
+        mark = "".join(map(re.escape, sorted(marks)))
+        self.part = re.compile(f"{SPACE}+[{mark}]*[^{SPACE}{mark}]*|[{mark}]+[^{SPACE}{mark}]*|[^{SPACE}{mark}]+" if mark else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
         self.parts: dict[str, tuple[int, ...]] = {}
         self.arcs: dict[str, dict[str, int]] = {}
         self.known = 0
@@ -117,25 +125,23 @@ class Transducer:
             # Pieces of several spaces share one rank, so they do depend on
             # what is further away.
             return self.merged(text)
-        length = len(text)
+        length, known = len(text), self.arcs
         reached: list[str | None] = [""] + [None] * length
-        for start in range(length):
-            last = reached[start]
-            if last is None:
+        for start, last in enumerate(reached):
+            if last is None or start == length:
                 continue
-            arcs = self.arcs.get(last)
+            arcs = known.get(last)
             if arcs is None:
-                arcs = self.arcs[last] = {}
+                arcs = known[last] = {}
             for end in range(start + 1, length + 1):
                 piece = text[start:end]
                 arc = arcs.get(piece)
                 if arc is None:
                     arc = arcs[piece] = self._arc(last, piece)
-                if arc == OPEN:
-                    if reached[end] is None:
-                        reached[end] = piece
-                elif arc == NO_FURTHER:
-                    break
+                if arc:
+                    if arc == NO_FURTHER:
+                        break
+                    reached[end] = piece
         out = []
         while length:
             out.append(reached[length])
@@ -152,9 +158,9 @@ class Transducer:
                     found[k] = tuple(chain.from_iterable(map(self._written, self.path(parts[k]))))
                     if len(parts[k]) <= 64:
                         self.parts[parts[k]] = found[k]
-            if len(self.parts) > REMEMBERED:
+            if len(self.parts) > WORDS_REMEMBERED:
                 self.parts.clear()
-            if self.known > 2 * REMEMBERED:
+            if self.known > ARCS_REMEMBERED:
                 self.arcs.clear()
                 self.known = 0
         return array("i", chain.from_iterable(found))
