@@ -25,7 +25,7 @@ from tidemark.session import stage
 # The directions are fitted on at most this many vectors.
 SAMPLE = 20_000
 MOST_CELLS = 1_024
-CELL_VECTORS = 256
+CELL_VECTORS = 1_024
 ROUNDS = 8
 # Directions closer than this are one: a dense group must not be cut apart.
 SAME_DIRECTION = 0.8
@@ -134,19 +134,22 @@ def link_embeddings(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     centers = fit_directions(units, min(MOST_CELLS, count // CELL_VECTORS + 1))
 
     placed = stage(_assign(given, centers, least), "cells").rows
-    sizes = placed.groupBy("cell").agg(F.count_if(~F.col("core")).alias("loose"), F.count("*").alias("all"),
+    sizes = placed.groupBy("cell").agg(F.count_if(~F.col("core")).alias("loose"), F.count_if(~F.col("core") & F.col("home")).alias("own"),
+                                       F.count("*").alias("all"),
                                        F.count_if("core").alias("close"), F.min(F.when(F.col("core"), F.col("vec_id"))).alias("first"))
-    sizes = stage(sizes, "cell-sizes").rows
+    sizes = stage(sizes.withColumn("asking", F.when(F.col("close") > 0, F.col("loose")).otherwise(F.col("own"))), "cell-sizes").rows
     core = placed.filter("core").join(sizes, "cell").select(
         F.col("vec_id").alias("a"), F.col("first").alias("b"), F.when(F.col("home"), F.col("close") - 1).otherwise(0).alias("links"))
 
-    # A block of askers meets a block of members in one group of rows.
-    ask_blocks, member_blocks = (F.floor(F.col(size) / BLOCK).cast("int") + 1 for size in ("loose", "all"))
+    # A block of askers meets a block of members in one group of rows.  A
+    # vector asks in its own cell; as a guest it asks only where a core is,
+    # whose vectors do not ask themselves.
+    ask_blocks, member_blocks = (F.floor(F.col(size) / BLOCK).cast("int") + 1 for size in ("asking", "all"))
     spot = F.xxhash64("vec_id", F.lit(3))
-    dealt = placed.join(sizes.filter("loose > 0"), "cell")
+    dealt = placed.join(sizes.filter("asking > 0"), "cell")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), blocks - 1))
     columns = ["cell", "ask", "member", "asks", "home", "core", "vec_id", "vector"]
-    askers = (dealt.filter("not core").withColumn("ask", F.pmod(spot, ask_blocks).cast("int")).withColumn("member", every(member_blocks))
+    askers = (dealt.filter("not core and (home or close > 0)").withColumn("ask", F.pmod(spot, ask_blocks).cast("int")).withColumn("member", every(member_blocks))
               .withColumn("asks", F.lit(True)).select(*columns))
     members = (dealt.withColumn("member", F.pmod(spot, member_blocks).cast("int")).withColumn("ask", every(ask_blocks))
                .withColumn("asks", F.lit(False)).select(*columns))
