@@ -126,14 +126,29 @@ def held_out():
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
 
 
-def _sampled_features(docs: DataFrame, most: int) -> np.ndarray:
-    """Features of at most ``most`` documents, the first by hash of the id."""
+def _first_by_hash(ids: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` of the ids, the first by hash.  Hashes are spread
+    evenly, so those that can be among the first lie below a bound that
+    follows from the number of ids, and only they are sorted."""
+    place = F.xxhash64("doc_id")
+    share = (2 * most + 100) / max(ids.count(), 1)
+    if share < 1:
+        ids = ids.filter(place < int(share * 2 ** 64) - 2 ** 63)
+    return ids.orderBy(place, "doc_id").limit(most)
+
+
+def _sampled_features(docs: DataFrame, ids: DataFrame, most: int) -> np.ndarray:
+    """Features of at most ``most`` documents out of ``ids``.  Only ids are
+    joined and sorted; the texts stay where they are read, as the chosen ids,
+    no more than ``most``, are sent to them."""
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([text_features(text.as_py()).tobytes() for text in batch["text"]], pa.binary())], ["features"])
+            found = pa.array([text_features(text.as_py()).tobytes() for text in batch["text"]], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], found], ["doc_id", "features"])
 
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = docs.join(chosen, "doc_id").select("doc_id", "text").orderBy("doc_id").select("text").mapInArrow(features, "features binary").toArrow()
+    chosen = docs.join(F.broadcast(_first_by_hash(ids, most)), "doc_id", "left_semi").select("doc_id", "text")
+    # A repeated id brings all its rows, so the limit holds for rows as well.
+    rows = chosen.mapInArrow(features, "doc_id bigint, features binary").orderBy("doc_id", "features").limit(most).toArrow()
     return np.frombuffer(b"".join(rows["features"].to_pylist()), np.float32).reshape(-1, FEATURES).astype(np.float64)
 
 
@@ -141,8 +156,9 @@ def fit_on(docs: DataFrame, labels: DataFrame, positives: int = POSITIVES, unlab
     """Learn from documents marked good in ``labels`` (doc_id, quality) and
     from unlabelled ones; held-out documents take no part."""
     known = docs.select(F.col("doc_id").cast("bigint"), "text").filter(~held_out())
+    ids = known.select("doc_id")
     trusted = labels.filter("quality = 1").select(F.col("doc_id").cast("bigint")).distinct()
-    return fit(_sampled_features(known.join(trusted, "doc_id", "left_semi"), positives), _sampled_features(known, unlabelled))
+    return fit(_sampled_features(known, ids.join(trusted, "doc_id", "left_semi"), positives), _sampled_features(known, ids, unlabelled))
 
 
 def with_scores(docs: DataFrame, model: Model) -> DataFrame:
