@@ -419,14 +419,16 @@ def gold_segment_trends_incremental(spark: SparkSession, tables_dir: str) -> Dat
 
 # -- end-to-end batch -------------------------------------------------------
 
-def medallion_batch_run(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the landed extracts as the next daily batch on top of the stored
-    tables, and return the row count of every table after the batch."""
+def medallion_batch_run(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None,
+                        now: dt.datetime | None = None) -> DataFrame:
+    """Load the landed extracts as the next batch on top of the tables that
+    the last batch left in ``warehouse_dir`` (built from the feeds if there
+    are none), and return the row count of every table after the batch."""
     feeds = _feeds(spark, tables_dir)
     warehouse = batch.Warehouse(warehouse_dir or scratch_dir(spark, "warehouse"))
-    ledger, silver, waiting, gold_tables = batch.starting_state(spark, feeds, warehouse)
-    return batch.run_batch(spark, read_landed(spark, tables_dir), ledger, silver, waiting, gold_tables, warehouse,
-                           next_load_time(feeds))
+    now = now or next_load_time(feeds)
+    state = batch.open_state(spark, warehouse, now) or batch.starting_state(spark, feeds, warehouse)
+    return batch.run_batch(spark, read_landed(spark, tables_dir), state, warehouse, now)
 
 
 def daily_sales_late_refresh(spark: SparkSession, tables_dir: str, since: dt.datetime | None = None) -> DataFrame:

@@ -1,7 +1,8 @@
 """One daily batch, end to end: bronze loads, one silver run, KPI refresh.
 
-Every table is stored as a folder per run (``<layer>/<table>/run=<date>``);
-the newest complete folder is the table.  History tables are stored in two
+Every table is stored as a folder per run, named by the run's clock
+(``<layer>/<table>/run=<clock>``), so a day can hold several batches; the
+next batch continues from the newest finished run.  History tables are stored in two
 parts: ``<table>_closed`` gains the versions each run closes (append only)
 and ``<table>_current`` holds the current versions after the run.  A run
 can only change current versions, so it reads and rewrites the current part
@@ -109,8 +110,10 @@ def items_run(loaded: DataFrame, batch_items: DataFrame, waiting: DataFrame, ord
     version valid on the order date (latest start, then highest key); the
     others keep waiting.  The cost follows the batch and the waiting lines,
     not the size of the line table."""
-    candidates = first_lines(waiting.unionByName(batch_items.select(*waiting.columns))).join(
-        loaded.select("order_item_id"), "order_item_id", "left_anti")
+    received = first_lines(waiting.unionByName(batch_items.select(*waiting.columns)))
+    # The ids of all loaded lines meet the small batch first, so they need no shuffle.
+    seen = loaded.select("order_item_id").join(received.select("order_item_id"), "order_item_id", "left_semi")
+    candidates = received.join(seen, "order_item_id", "left_anti")
     # The current version of each order; should a key ever hold two, the
     # highest surrogate key (the latest opened) wins.
     current = pick_one(orders.where("is_current"), ["order_id"], [F.col("order_sk").desc()]).select(
@@ -130,14 +133,33 @@ def items_run(loaded: DataFrame, batch_items: DataFrame, waiting: DataFrame, ord
     return rows, still_waiting
 
 
+RUN_NAME = "%Y%m%d%H%M%S"
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Folder layout of the stored tables."""
 
     root: str
 
-    def folder(self, layer: str, table: str, run_date: dt.date) -> str:
-        return f"{self.root.rstrip('/')}/{layer}/{table}/run={run_date.isoformat()}"
+    def table(self, layer: str, table: str) -> str:
+        return f"{self.root.rstrip('/')}/{layer}/{table}"
+
+    def folder(self, layer: str, table: str, run: dt.datetime) -> str:
+        return f"{self.table(layer, table)}/run={run.strftime(RUN_NAME)}"
+
+
+@dataclass(frozen=True)
+class State:
+    """The stored tables a batch starts from: the ledger of loaded extracts
+    (feed, source_file), the silver tables, the lines waiting for their
+    order, the status lookup and the KPI tables."""
+
+    ledger: DataFrame
+    silver: Silver
+    waiting: DataFrame
+    statuses: DataFrame
+    gold: dict[str, DataFrame]
 
 
 def order_status_table(spark: SparkSession, prior: DataFrame | None = None) -> DataFrame:
@@ -155,107 +177,135 @@ def _store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-@dataclass(frozen=True)
-class History:
-    """A stored history table: its current versions and the whole table."""
-
-    current: DataFrame
-    full: DataFrame
-
-
 def store_history(spark: SparkSession, after: DataFrame, warehouse: Warehouse, table: str,
-                  run_date: dt.date) -> History:
+                  run: dt.datetime) -> DataFrame:
     """Store the outcome of one run over the current versions: the versions
     it closed are appended to the closed part, the rest become the current
-    part.  Returns the current part and the whole table."""
-    _store(spark, after.where(~F.col("is_current")), warehouse.folder("silver", f"{table}_closed", run_date))
-    current = _store(spark, after.where(F.col("is_current")), warehouse.folder("silver", f"{table}_current", run_date))
-    return History(current, read_parts(spark, warehouse, f"{table}_closed", run_date).unionByName(current))
-
-
-def run_batch(spark: SparkSession, landed: DataFrame, loaded_files: DataFrame, silver: Silver, waiting: DataFrame,
-              gold: dict[str, DataFrame | None], warehouse: Warehouse, now: dt.datetime) -> DataFrame:
-    """Run one batch at clock ``now``; returns (layer, table, rows) of the
-    tables after the batch.  ``loaded_files`` is the ledger of extracts
-    already loaded, (feed, source_file): one row per file, so skipping
-    loaded files never scans the bronze tables."""
-    run_date = now.date()
+    part.  Returns the current part."""
+    _store(spark, after.where(~F.col("is_current")), warehouse.folder("silver", f"{table}_closed", run))
+    return _store(spark, after.where(F.col("is_current")), warehouse.folder("silver", f"{table}_current", run))
+
+
+def run_batch(spark: SparkSession, landed: DataFrame, state: State, warehouse: Warehouse,
+              now: dt.datetime) -> DataFrame:
+    """Run one batch at clock ``now`` on top of ``state``; returns (layer,
+    table, rows) of the tables after the batch.  The ledger holds one row per
+    file, so skipping loaded files never scans the bronze tables."""
+    run_date, silver = now.date(), state.silver
     # KPI tables are refreshed after the silver tables: the next refresh picks
     # lines processed since this time, not those of this batch again.
     refreshed = now + dt.timedelta(seconds=1)
     new_rows, loaded_now = {}, []
     for feed, table in FEED_TABLE.items():
-        result = load_feed(landed, loaded_files.where(F.col("feed") == feed), feed, now)
-        new_rows[table] = _store(spark, result.rows, warehouse.folder("bronze", table, run_date))
-        files = _store(spark, result.files, warehouse.folder("reports", f"{table}_files", run_date))
+        result = load_feed(landed, state.ledger.where(F.col("feed") == feed), feed, now)
+        new_rows[table] = _store(spark, result.rows, warehouse.folder("bronze", table, now))
+        files = _store(spark, result.files, warehouse.folder("reports", f"{table}_files", now))
         loaded_now.append(files.where(~F.col("rejected")).select(F.lit(feed).alias("feed"), "source_file"))
     # Loaded extracts, also those without a record, join the ledger and leave
     # the landing area for the archive.
     loaded_now = reduce(lambda a, b: a.unionByName(b), loaded_now)
-    _store(spark, loaded_now, warehouse.folder("bronze", "loaded_files", run_date))
+    _store(spark, loaded_now, warehouse.folder("bronze", "loaded_files", now))
     _store(spark, landed.join(loaded_now.select("source_file"), "source_file", "left_semi"),
-           warehouse.folder("landing", "archive", run_date))
+           warehouse.folder("landing", "archive", now))
     _store(spark, landed.join(loaded_now.select("source_file"), "source_file", "left_anti"),
-           warehouse.folder("landing", "waiting", run_date))
+           warehouse.folder("landing", "waiting", now))
     batch = Feeds(*[new_rows[t].drop("row_hash") for t in FEED_TABLES])
 
     # Records the silver rules set aside, reported per run.
     for name, rows in (("customers", history.customer_set_aside(batch)), ("products", history.product_set_aside(batch)),
                        ("orders", history.order_set_aside(batch))):
-        _store(spark, rows, warehouse.folder("reports", f"set_aside_{name}", run_date))
+        _store(spark, rows, warehouse.folder("reports", f"set_aside_{name}", now))
     customers = store_history(spark, customers_run(current(silver.customers), batch.customers, run_date),
-                              warehouse, "silver_customers", run_date)
-    products = store_history(spark, products_run(current(silver.products), batch.products, run_date),
-                             warehouse, "silver_products", run_date)
-    orders = store_history(spark, orders_run(current(silver.orders), batch.orders, customers.current),
-                           warehouse, "silver_orders", run_date)
-    new_items, still_waiting = items_run(silver.items, batch.items, waiting, orders.current, products.full,
-                                         run_date, now)
-    _store(spark, new_items, warehouse.folder("silver", "silver_order_items", run_date))
-    _store(spark, still_waiting, warehouse.folder("silver", "waiting_order_lines", run_date))
-    items = read_parts(spark, warehouse, "silver_order_items", run_date)
-    next_silver = Silver(customers.full, products.full, orders.full, items)
-
+                              warehouse, "silver_customers", now)
+    store_history(spark, products_run(current(silver.products), batch.products, run_date), warehouse,
+                  "silver_products", now)
+    orders = store_history(spark, orders_run(current(silver.orders), batch.orders, customers), warehouse,
+                           "silver_orders", now)
+    new_items, still_waiting = items_run(silver.items, batch.items, state.waiting, orders,
+                                         read_history(spark, warehouse, "silver_products", now), run_date, now)
+    _store(spark, new_items, warehouse.folder("silver", "silver_order_items", now))
+    _store(spark, still_waiting, warehouse.folder("silver", "waiting_order_lines", now))
+    _store(spark, order_status_table(spark, state.statuses), warehouse.folder("silver", "order_status", now))
+
+    after = read_silver(spark, warehouse, now)
     stored = {}
     for name, refresh in incremental.REFRESH.items():
-        stored[name] = _store(spark, refresh(gold.get(name), next_silver, run_date, refreshed),
-                              warehouse.folder("gold", name, run_date))
+        stored[name] = _store(spark, refresh(state.gold.get(name), after, run_date, refreshed),
+                              warehouse.folder("gold", name, now))
     counts = [("bronze", t, df) for t, df in new_rows.items()] + [
-        ("silver", n, df) for n, df in (("silver_customers", customers.full), ("silver_products", products.full),
-                                        ("silver_orders", orders.full), ("silver_order_items", items))] + [
-        ("gold", n, df) for n, df in stored.items()]
+        ("silver", n, df) for n, df in zip(SILVER_TABLES, after)] + [("gold", n, df) for n, df in stored.items()]
     frames = [df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
         F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "rows") for layer, name, df in counts]
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def read_parts(spark: SparkSession, warehouse: Warehouse, table: str, run_date: dt.date) -> DataFrame:
-    """An append-only table: the parts written by every run up to ``run_date``."""
-    root = warehouse.folder("silver", table, run_date).rsplit("/", 1)[0]
-    return spark.read.parquet(root).where(F.col("run") <= F.lit(run_date)).drop("run")
+SILVER_TABLES = ["silver_customers", "silver_products", "silver_orders", "silver_order_items"]
+
+
+def read_parts(spark: SparkSession, warehouse: Warehouse, layer: str, table: str, run: dt.datetime) -> DataFrame:
+    """An append-only table: the parts written by every run up to ``run``."""
+    return spark.read.parquet(warehouse.table(layer, table)).where(
+        F.col("run") <= int(run.strftime(RUN_NAME))).drop("run")
+
+
+def read_history(spark: SparkSession, warehouse: Warehouse, table: str, run: dt.datetime) -> DataFrame:
+    """A whole history table after ``run``: closed and current versions."""
+    return read_parts(spark, warehouse, "silver", f"{table}_closed", run).unionByName(
+        spark.read.parquet(warehouse.folder("silver", f"{table}_current", run)))
+
+
+def read_silver(spark: SparkSession, warehouse: Warehouse, run: dt.datetime) -> Silver:
+    histories = [read_history(spark, warehouse, table, run) for table in SILVER_TABLES[:3]]
+    return Silver(*histories, read_parts(spark, warehouse, "silver", "silver_order_items", run))
+
+
+def read_state(spark: SparkSession, warehouse: Warehouse, run: dt.datetime) -> State:
+    """All tables as ``run`` left them."""
+    def latest(layer: str, table: str) -> DataFrame:
+        return spark.read.parquet(warehouse.folder(layer, table, run))
+
+    return State(read_parts(spark, warehouse, "bronze", "loaded_files", run), read_silver(spark, warehouse, run),
+                 latest("silver", "waiting_order_lines"), latest("silver", "order_status"),
+                 {name: latest("gold", name) for name in incremental.REFRESH})
+
+
+def _runs(spark: SparkSession, warehouse: Warehouse, layer: str, table: str) -> set[dt.datetime]:
+    """Clocks of the runs that stored a complete copy of a table."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{warehouse.table(layer, table)}/run=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return {dt.datetime.strptime(mark.getPath().getParent().getName(), f"run={RUN_NAME}") for mark in found or []}
+
+
+def open_state(spark: SparkSession, warehouse: Warehouse, now: dt.datetime) -> State | None:
+    """The tables that the last run before ``now`` left, or None if there was
+    none.  A batch that stopped half-way has to be finished first, under its
+    own clock: parts of it are stored already."""
+    # The ledger is written before any silver table, the last KPI table after all others.
+    finished = _runs(spark, warehouse, "gold", list(incremental.REFRESH)[-1])
+    stopped = _runs(spark, warehouse, "bronze", "loaded_files") - finished - {now}
+    if stopped:
+        raise RuntimeError(f"finish the batch of {min(stopped)} first")
+    earlier = [run for run in finished if run < now]
+    return read_state(spark, warehouse, max(earlier)) if earlier else None
 
 
 def current(history: DataFrame) -> DataFrame:
     return history.where(F.col("is_current"))
 
 
-def starting_state(spark: SparkSession, feeds: Feeds,
-                   warehouse: Warehouse) -> tuple[DataFrame, Silver, DataFrame, dict[str, DataFrame]]:
-    """Store the ledger of loaded extracts, the silver and KPI tables as
-    they stand after every loaded feed record (the previous run's folders),
-    and the lines still waiting for their order; read them back."""
-    last = feeds.orders.agg(F.max(F.to_date("ingestion_timestamp"))).first()[0]
-    ledger = _store(spark, loaded_names(feeds), warehouse.folder("bronze", "loaded_files", last))
+def starting_state(spark: SparkSession, feeds: Feeds, warehouse: Warehouse) -> State:
+    """Store every table as it stands after all loaded feed records, as if a
+    batch had just ended, and read them back."""
+    last = feeds.orders.agg(F.max(F.to_date("ingestion_timestamp"))).first()[0] or incremental.FLOOR_DATE
+    run = incremental.gold_clock(last)
     built = incremental.silver_as_of(feeds)
-    tables = {}
-    for name, df in (("silver_customers", built.customers), ("silver_products", built.products),
-                     ("silver_orders", built.orders)):
-        tables[name] = store_history(spark, df, warehouse, name, last).full
-    _store(spark, built.items, warehouse.folder("silver", "silver_order_items", last))
-    items = read_parts(spark, warehouse, "silver_order_items", last)
-    waiting = _store(spark, waiting_lines(feeds.items, items), warehouse.folder("silver", "waiting_order_lines", last))
-    silver = Silver(tables["silver_customers"], tables["silver_products"], tables["silver_orders"], items)
-    now = incremental.gold_clock(last)
-    gold = {name: _store(spark, refresh(None, silver, last, now), warehouse.folder("gold", name, last))
-            for name, refresh in incremental.REFRESH.items()}
-    return ledger, silver, waiting, gold
+    for table, df in zip(SILVER_TABLES, (built.customers, built.products, built.orders)):
+        store_history(spark, df, warehouse, table, run)
+    items = _store(spark, built.items, warehouse.folder("silver", "silver_order_items", run))
+    _store(spark, waiting_lines(feeds.items, items), warehouse.folder("silver", "waiting_order_lines", run))
+    _store(spark, order_status_table(spark), warehouse.folder("silver", "order_status", run))
+    _store(spark, loaded_names(feeds), warehouse.folder("bronze", "loaded_files", run))
+    silver = read_silver(spark, warehouse, run)
+    for name, refresh in incremental.REFRESH.items():
+        _store(spark, refresh(None, silver, last, run), warehouse.folder("gold", name, run))
+    return read_state(spark, warehouse, run)

@@ -145,15 +145,18 @@ class Versions:
     orders: DataFrame
 
 
-def all_versions(feeds: Feeds, materialize: bool = False) -> Versions:
+def all_versions(feeds: Feeds, materialize: bool = False, store_products: bool = True) -> Versions:
     """Build every version table once.  With ``materialize`` each is
     written below the cluster's checkpoint folder and read back, so that
-    callers using a table several times do not rebuild it."""
+    callers using a table several times do not rebuild it; callers that do
+    not read products can leave those out."""
     def keep(df: DataFrame, purpose: str) -> DataFrame:
         return stored(df, purpose) if materialize else df
 
     customers = keep(customer_versions(feeds), "customer-versions")
-    products = keep(product_versions(feeds), "product-versions")
+    products = product_versions(feeds)
+    if store_products:
+        products = keep(products, "product-versions")
     orders = keep(order_versions(feeds, customers), "order-versions")
     return Versions(customers, products, orders)
 

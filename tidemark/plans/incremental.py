@@ -64,10 +64,13 @@ def silver_as_of(feeds: Feeds, through: dt.date | None = None) -> Silver:
 
 
 def stored_items(feeds: Feeds, v: history.Versions) -> DataFrame:
-    items = history.order_items(feeds.items, v.orders, v.products).withColumn(
+    return materialize(loaded_items(feeds, v), "order-items")
+
+
+def loaded_items(feeds: Feeds, v: history.Versions) -> DataFrame:
+    return history.order_items(feeds.items, v.orders, v.products).withColumn(
         "processed_timestamp", F.timestamp_add("MINUTE", F.lit(SILVER_TIME.hour * 60 + SILVER_TIME.minute),
                                                F.col("load_date").cast("timestamp_ntz")))
-    return materialize(items, "order-items")
 
 
 def silver_at(v: history.Versions, items: DataFrame, through: dt.date | None) -> Silver:
@@ -146,10 +149,12 @@ def refresh_customer_value(prior: DataFrame | None, silver: Silver, run_date: dt
     recent = current_orders.where(F.col("order_date") >= F.lit(mark)).select("customer_key").distinct()
     customers = silver.customers.where("is_current").join(recent, "customer_key", "left_semi").select(
         "customer_key", "customer_id", "customer_segment")
-    orders = current_orders.select("order_sk", "order_id", "order_date", "customer_key")
+    orders = current_orders.select("order_sk", "order_id", "order_date", "customer_key").join(
+        customers.select("customer_key"), "customer_key", "left_semi")
     products = silver.products.where("is_current").select("product_key", "cost")
+    # Only lines of the selected customers' orders are summed.
     lines = silver.items.select("order_sk", "product_key", "quantity", "line_total").join(
-        products, "product_key", "left")
+        orders.select("order_sk"), "order_sk", "left_semi").join(products, "product_key", "left")
     per_order = lines.groupBy("order_sk").agg(
         F.sum(F.coalesce("line_total", F.lit(0))).alias("revenue"),
         F.sum(F.coalesce("line_total", F.lit(0)) - F.coalesce("cost", F.lit(0)) * F.coalesce("quantity", F.lit(0))
@@ -286,11 +291,13 @@ def two_step(feeds: Feeds, table: str) -> DataFrame:
     operation in miniature, over the whole feeds.  Silver is built once;
     the first KPI state is written below the checkpoint folder, as a stored
     table would be."""
-    runs = [r[0] for r in feeds.orders.select(F.to_date("ingestion_timestamp").alias("d")).distinct().orderBy(
-        F.col("d").desc()).limit(2).collect()]
+    runs = [r[0] or FLOOR_DATE for r in feeds.orders.select(F.to_date("ingestion_timestamp").alias("d")).distinct().orderBy(
+        F.col("d").desc()).limit(2).collect()] or [FLOOR_DATE]
     last, previous = runs[0], runs[-1]
-    v = history.all_versions(feeds, materialize=True)
-    items = stored_items(feeds, v)
+    # Segment trends read customers and orders alone; their plan never runs the rest.
+    with_lines = table != "gold_customer_segment_trends"
+    v = history.all_versions(feeds, materialize=True, store_products=with_lines)
+    items = stored_items(feeds, v) if with_lines else loaded_items(feeds, v)
     refresh = REFRESH[table]
     first = materialize(refresh(None, silver_at(v, items, previous), previous, gold_clock(previous)), table)
     return refresh(first, silver_at(v, items, last), last, gold_clock(last))

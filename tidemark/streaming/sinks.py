@@ -23,8 +23,9 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: list
     """Write one micro-batch's rows; rerunning the same batch replaces them.
     ``partition_by`` lets readers of a few keys skip the other folders."""
     if partition_by:
-        # One file per partition value rather than one per task and value.
-        df = df.repartition(*partition_by)
+        # Few files per partition value rather than one per task and value;
+        # Spark splits values with many rows over several tasks.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
