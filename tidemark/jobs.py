@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import analytics, batch, bronze, gold, history, incremental, quality, records, trends
 from tidemark.session import configure, materialize, scratch_dir
-from tidemark.sources.feeds import ITEMS, ORDERS, Feeds, read_landed, read_table
+from tidemark.sources.feeds import ITEMS, LANDED, ORDERS, PARTNERS, Feeds, read_landed, read_table
 from tidemark.streaming import orders as order_streams
 from tidemark.streaming.orders import StreamPaths
 
@@ -245,6 +245,21 @@ def customer_history_next_start(spark: SparkSession, tables_dir: str) -> DataFra
     return analytics.customer_history_next_start(_feeds(spark, tables_dir))
 
 
+def customer_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of customers' first order: how many order again in each later month, and for how much."""
+    return analytics.customer_retention_cohorts(_feeds(spark, tables_dir))
+
+
+def daily_sales_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each order date's orders and revenue were first reported and how later loads restated them."""
+    return analytics.daily_sales_restatements(_feeds(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products ordered together, and how much more often than by chance, for recommendations and bundles."""
+    return analytics.products_bought_together(_feeds(spark, tables_dir))
+
+
 def surrogate_key_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense customer keys in order of first load, then customer id; keys of existing customers never change
     when later loads arrive."""
@@ -297,6 +312,11 @@ def scd2_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.scd2_integrity_report(stored)
 
 
+def load_outcome_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and run, how many received records were set aside, superseded, unchanged or opened a version."""
+    return history.load_outcome_audit(_feeds(spark, tables_dir))
+
+
 def customer_type1_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current row per customer after upserting every load in order: first-seen load time, and the load
     time of the last real change of any of the seven source columns."""
@@ -332,6 +352,13 @@ def file_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze.file_validation_report(_landed(spark, tables_dir))
 
 
+def rejected_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every new extract of the own and the partners' landing area that the loads reject, with its first bad
+    line and the reason; records may span lines."""
+    landings = {name: read_landed(spark, tables_dir, name) for name in (LANDED, PARTNERS)}
+    return bronze.rejected_file_report(landings, _feeds(spark, tables_dir))
+
+
 def raw_record_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw-record hash of every data line whose field count equals its header's, in well-named extracts."""
     return bronze.raw_record_hashes(_landed(spark, tables_dir))

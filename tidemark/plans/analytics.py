@@ -14,10 +14,9 @@ from tidemark.functions.expressions import (UNKNOWN, default_payment_method, emp
 from tidemark.operators.keys import sequence_keys
 from tidemark.operators.latest import greater_row, pick_one
 from tidemark.plans.current import current_orders, first_lines, latest_products
+from tidemark.session import materialize
 from tidemark.sources.feeds import Feeds
 
-# Relative standard deviation asked of the HyperLogLog++ sketches.  At 1%
-# the promised 5% bound is five standard errors away.
 # Base-2 logarithm of the number of sketch registers.
 SKETCH_SIZE = 14
 
@@ -259,3 +258,88 @@ def surrogate_key_assignment(feeds: Feeds) -> DataFrame:
         "customer_id", "first_loaded", "customer_key")
 
 
+def customer_retention_cohorts(feeds: Feeds) -> DataFrame:
+    """Per month of customers' first order and months since then: how many
+    of them ordered again, how often and for how much."""
+    orders = current_orders(feeds.orders).where(
+        F.col("customer_id").isNotNull() & F.col("order_date").isNotNull() & ~is_cancelled())
+    # One row per customer and month before any window, so that an account
+    # with many orders is as small as any other.
+    monthly = orders.groupBy("customer_id", month_start("order_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(F.coalesce("total_amount", F.lit(0))).alias("revenue"))
+    monthly = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    cells = monthly.groupBy("cohort_month", _months_between("cohort_month", "month").alias("first_month")).agg(
+        F.count(F.lit(1)).alias("active"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+
+    # From here on there is at most one row per pair of calendar months.
+    last_month = F.max(F.add_months("cohort_month", F.col("first_month"))).over(Window.partitionBy(F.lit(0)))
+    cohort = Window.partitionBy("cohort_month").orderBy("first_month")
+    cells = cells.withColumn("last_month", last_month).select(
+        "*", F.first("active").over(cohort).alias("cohort_customers"),
+        F.coalesce(F.lead("first_month").over(cohort) - 1,
+                   _months_between("cohort_month", "last_month")).alias("until_month"))
+    # A cell also stands for the months without orders that follow it.
+    spread = cells.withColumn("months_since", F.explode(F.sequence("first_month", "until_month")))
+
+    def here(value: str) -> Column:
+        return F.when(F.col("months_since") == F.col("first_month"), F.col(value)).otherwise(0)
+
+    return spread.select(
+        "cohort_month", "months_since", "cohort_customers", here("active").alias("active_customers"),
+        here("orders").alias("orders"), here("revenue").cast("decimal(18,2)").alias("revenue"),
+        safe_ratio(here("active"), F.col("cohort_customers"), 4).cast("decimal(10,4)").alias("retention"))
+
+
+def _months_between(start: str, end: str) -> Column:
+    """Whole months from one first day of a month to another."""
+    return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
+
+
+def daily_sales_restatements(feeds: Feeds) -> DataFrame:
+    """Every load that changed an order date's orders or revenue, with the
+    figures after it and the change.
+
+    A load replaces an order's state, which takes the old state's amount from
+    its date and adds the new one's to its own; the sums of these movements
+    per date and load are the changes, and their running sums the figures."""
+    states = pick_one(feeds.orders.where(F.col("order_id").isNotNull()), ["order_id", "ingestion_timestamp"],
+                      [F.col("created_at").desc_nulls_last(), F.col("source_file").desc()] + greater_row(feeds.orders))
+    counted = F.when(F.col("order_date").isNotNull() & ~is_cancelled(), F.struct(
+        "order_date", F.coalesce("total_amount", F.lit(0).cast("decimal(10,2)")).alias("amount")))
+    states = states.select("order_id", "ingestion_timestamp", counted.alias("new"))
+    replaced = F.lag("new").over(Window.partitionBy("order_id").orderBy("ingestion_timestamp"))
+    moves = states.withColumn("old", replaced).where(~F.col("new").eqNullSafe(F.col("old"))).select(
+        "ingestion_timestamp", F.inline(F.array(
+            F.struct(F.col("new.order_date").alias("order_date"), F.lit(1).alias("n"), F.col("new.amount").alias("amount")),
+            F.struct(F.col("old.order_date").alias("order_date"), F.lit(-1).alias("n"), (-F.col("old.amount")).alias("amount")))))
+    changes = moves.where(F.col("order_date").isNotNull()).groupBy("order_date", "ingestion_timestamp").agg(
+        F.sum("n").alias("order_change"), F.sum("amount").alias("revenue_change"))
+    changes = changes.where((F.col("order_change") != 0) | (F.col("revenue_change") != 0))
+    # At most one row per load and order date.
+    loads = Window.partitionBy("order_date").orderBy("ingestion_timestamp")
+    return changes.select(
+        "order_date", "ingestion_timestamp", F.row_number().over(loads).cast("bigint").alias("revision"),
+        F.sum("order_change").over(loads).alias("orders"),
+        F.sum("revenue_change").over(loads).cast("decimal(18,2)").alias("revenue"),
+        F.col("revenue_change").cast("decimal(18,2)"))
+
+
+def products_bought_together(feeds: Feeds) -> DataFrame:
+    """Pairs of products found in the same order, with how much more often
+    than by chance (lift)."""
+    lines = feeds.items.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+    # Read four times below, so it is stored once.
+    baskets = materialize(lines.select("order_id", "product_id").distinct(), "baskets")
+    first = baskets.select("order_id", F.col("product_id").alias("product_a"))
+    second = baskets.select("order_id", F.col("product_id").alias("product_b"))
+    # The join is keyed by order; pairs are counted in each task before they
+    # are shuffled, and meet the product counts only as one row per pair.
+    pairs = first.join(second, "order_id").where(F.col("product_a") < F.col("product_b")).groupBy(
+        "product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    bought = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    n_baskets = baskets.agg(F.count_distinct("order_id")).first()[0]
+    return pairs.join(bought.toDF("product_a", "orders_a"), "product_a").join(
+        bought.toDF("product_b", "orders_b"), "product_b").select(
+        "product_a", "product_b", "orders_together", "orders_a", "orders_b",
+        (F.col("orders_together") * F.lit(float(n_baskets))
+         / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))

@@ -10,6 +10,7 @@ time to stored tables with the same rules.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tidemark.operators.latest import greater_row, pick_one
 from tidemark.operators.scd2 import assign_keys, replay_versions
 from tidemark.plans.current import first_lines
 from tidemark.session import materialize as stored
-from tidemark.sources.feeds import Feeds
+from tidemark.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS, Feeds
 
 CUSTOMER_TEXTS = ["first_name", "last_name", "email", "city", "country", "customer_segment"]
 PRODUCT_VALUES = ["product_name", "category", "price", "cost", "supplier_id"]
@@ -48,17 +49,32 @@ def _run_picks(df: DataFrame, key: str, source_time: str) -> DataFrame:
     return pick_one(runs, [key, "run_date"], order)
 
 
+def _is_dated(key: str) -> Column:
+    """Whether a history run can use a customer or product record: it has an
+    id and a change time."""
+    return F.col(key).isNotNull() & F.col("last_updated").isNotNull()
+
+
+def _is_usable_order() -> Column:
+    """Whether a history run can use an order record: it has an id, a
+    creation time and a status that fits the silver column."""
+    return (F.col("order_id").isNotNull() & F.col("created_at").isNotNull()
+            & F.coalesce(F.char_length("order_status") <= MAX_STATUS_LENGTH, F.lit(True)))
+
+
 def customer_set_aside(feeds: Feeds) -> DataFrame:
     """Customer records a history run cannot use (no id or no change time)."""
-    return feeds.customers.where(F.col("customer_id").isNull() | F.col("last_updated").isNull())
+    return feeds.customers.where(~_is_dated("customer_id"))
+
+
+def _opened_customers(feeds: Feeds) -> DataFrame:
+    picks = _run_picks(feeds.customers.where(_is_dated("customer_id")), "customer_id", "last_updated")
+    return replay_versions(picks, "customer_id", "run_date", customer_tracked())
 
 
 def customer_versions(feeds: Feeds) -> DataFrame:
     """All customer versions with their opening run and the next one's."""
-    valid = feeds.customers.where(F.col("customer_id").isNotNull() & F.col("last_updated").isNotNull())
-    picks = _run_picks(valid, "customer_id", "last_updated")
-    versions = replay_versions(picks, "customer_id", "run_date", customer_tracked())
-    return assign_keys(versions, "run_date", "customer_id", "customer_key")
+    return assign_keys(_opened_customers(feeds), "run_date", "customer_id", "customer_key")
 
 
 def _date_history() -> list[Column]:
@@ -80,14 +96,16 @@ def customers_table(v: DataFrame) -> DataFrame:
 
 def product_set_aside(feeds: Feeds) -> DataFrame:
     """Product records a history run cannot use (no id or no change time)."""
-    return feeds.products.where(F.col("product_id").isNull() | F.col("last_updated").isNull())
+    return feeds.products.where(~_is_dated("product_id"))
+
+
+def _opened_products(feeds: Feeds) -> DataFrame:
+    picks = _run_picks(feeds.products.where(_is_dated("product_id")), "product_id", "last_updated")
+    return replay_versions(picks, "product_id", "run_date", product_tracked())
 
 
 def product_versions(feeds: Feeds) -> DataFrame:
-    valid = feeds.products.where(F.col("product_id").isNotNull() & F.col("last_updated").isNotNull())
-    picks = _run_picks(valid, "product_id", "last_updated")
-    versions = replay_versions(picks, "product_id", "run_date", product_tracked())
-    return assign_keys(versions, "run_date", "product_id", "product_key")
+    return assign_keys(_opened_products(feeds), "run_date", "product_id", "product_key")
 
 
 def silver_products_history(feeds: Feeds) -> DataFrame:
@@ -103,24 +121,22 @@ def products_table(v: DataFrame) -> DataFrame:
 def order_set_aside(feeds: Feeds) -> DataFrame:
     """Order records breaking the silver rules (no id, no creation time, or
     a status longer than the silver column)."""
-    o = feeds.orders
-    return o.where(F.col("order_id").isNull() | F.col("created_at").isNull()
-                   | (F.char_length("order_status") > MAX_STATUS_LENGTH))
+    return feeds.orders.where(~_is_usable_order())
+
+
+def _opened_orders(feeds: Feeds) -> DataFrame:
+    # A run reads every record loaded so far, but only an order with records
+    # in this run's load can get a new latest record, so the latest record of
+    # each (order, run) is enough.
+    picks = _run_picks(feeds.orders.where(_is_usable_order()), "order_id", "created_at")
+    return replay_versions(picks, "order_id", "run_date", order_tracked())
 
 
 def order_versions(feeds: Feeds, customers: DataFrame | None = None) -> DataFrame:
     """Order versions with run dates, resolved customer and status keys.
     ``customers`` are the customer versions (built from the feeds if not
     given)."""
-    o = feeds.orders
-    valid = o.where(F.col("order_id").isNotNull() & F.col("created_at").isNotNull()
-                    & F.coalesce(F.char_length("order_status") <= MAX_STATUS_LENGTH, F.lit(True)))
-    # A run reads every record loaded so far, but only an order with records
-    # in this run's load can get a new latest record, so the latest record of
-    # each (order, run) is enough.
-    picks = _run_picks(valid, "order_id", "created_at")
-    versions = replay_versions(picks, "order_id", "run_date", order_tracked())
-    versions = versions.withColumn("_next_created", F.lead("created_at").over(
+    versions = _opened_orders(feeds).withColumn("_next_created", F.lead("created_at").over(
         Window.partitionBy("order_id").orderBy("run_date")))
     # Customer key current after the same day's customer run: an equi-join
     # on the customer with a run-range condition; each order version meets
@@ -326,3 +342,27 @@ def customer_type1_upsert(feeds: Feeds) -> DataFrame:
         "_last", F.max("ingestion_timestamp").over(whole))
     final = picks.where(F.col("ingestion_timestamp") == F.col("_last"))
     return final.select("customer_id", *source, "created_timestamp", "updated_timestamp")
+
+
+def load_outcome_audit(feeds: Feeds) -> DataFrame:
+    """What became of the records of every run: set aside, superseded by
+    another record of the same key, unchanged, or opening a version.
+
+    A run keeps one record per usable key, so counting keys gives the kept
+    records, and the versions opened per run split those in two."""
+    audited = [(CUSTOMERS, feeds.customers, "customer_id", _is_dated("customer_id"), _opened_customers(feeds)),
+               (PRODUCTS, feeds.products, "product_id", _is_dated("product_id"), _opened_products(feeds)),
+               (ORDERS, feeds.orders, "order_id", _is_usable_order(), _opened_orders(feeds))]
+    reports = []
+    for feed, received, key, usable, opened in audited:
+        per_run = received.groupBy(F.to_date("ingestion_timestamp").alias("run_date")).agg(
+            F.count(F.lit(1)).alias("received"),
+            F.count_if(~usable).alias("set_aside"),
+            F.count_distinct(F.when(usable, F.col(key))).alias("kept"))
+        opened = opened.groupBy("run_date").agg(F.count(F.lit(1)).alias("opened"))
+        n_opened = F.coalesce("opened", F.lit(0).cast("bigint"))
+        reports.append(per_run.join(opened, "run_date", "left").select(
+            F.lit(feed).alias("feed"), "run_date", "received", "set_aside",
+            (F.col("received") - F.col("set_aside") - F.col("kept")).alias("superseded"),
+            n_opened.alias("opened"), (F.col("kept") - n_opened).alias("unchanged")))
+    return reduce(lambda a, b: a.unionByName(b), reports)

@@ -16,6 +16,7 @@ PRODUCTS = "product_feed"
 ORDERS = "order_feed"
 ITEMS = "order_item_feed"
 LANDED = "landed_lines"
+PARTNERS = "partner_lines"
 
 FEED_TABLES = (CUSTOMERS, PRODUCTS, ORDERS, ITEMS)
 
@@ -71,5 +72,5 @@ class Feeds:
                 ORDERS: self.orders, ITEMS: self.items}
 
 
-def read_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, LANDED).select("source_file", "line_number", "line")
+def read_landed(spark: SparkSession, tables_dir: str, landing: str = LANDED) -> DataFrame:
+    return read_table(spark, tables_dir, landing).select("source_file", "line_number", "line")
