@@ -115,5 +115,8 @@ def test_landing_stream_loads_each_file_once(spark):
     }
     bronze = spark.read.parquet(os.path.join(paths.bronze_dir, "order_feed"))
     assert sorted(r.order_id for r in bronze.collect()) == [1, 4, 5]
-    archived = {n for _, _, files in os.walk(paths.archive_dir) for n in files}
-    assert "orders_source_01_07_2025230000.csv" in archived
+    # Exactly the loaded files are archived; the others stay.
+    assert {f for f in os.listdir(paths.archive_dir) if f.endswith(".csv")} == {
+        name for name, (_, status, _) in got.items() if status == "loaded"}
+    assert {f for f in os.listdir(paths.landing_dir) if f.endswith(".csv")} == {
+        name for name, (_, status, _) in got.items() if status != "loaded"}

@@ -106,9 +106,13 @@ def order_customer_resolution(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # -- quality ----------------------------------------------------------------
 
-def negative_amount_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Order records quarantined for a negative total amount; all others pass on."""
-    return quality.negative_amount_orders(_feeds(spark, tables_dir))
+def negative_amount_orders(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Order records quarantined for a negative total amount; all others pass on.  With ``output_dir`` both
+    parts are written there, as ``cleaned`` and ``quarantine``."""
+    feeds = _feeds(spark, tables_dir)
+    if output_dir:
+        quality.write_negative_amount_split(feeds.orders, f"{output_dir}/cleaned", f"{output_dir}/quarantine")
+    return quality.negative_amount_orders(feeds)
 
 
 def orphan_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,9 +151,13 @@ def feed_high_water_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.feed_high_water_marks(_feeds(spark, tables_dir))
 
 
-def silver_contract_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Received records that would break the silver tables' not-null and length rules."""
-    return quality.silver_contract_violations(_feeds(spark, tables_dir))
+def silver_contract_violations(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Received records that would break the silver tables' not-null and length rules, also written to
+    ``quarantine_dir`` if given."""
+    feeds = _feeds(spark, tables_dir)
+    if quarantine_dir:
+        quality.write_contract_violations(feeds, quarantine_dir)
+    return quality.silver_contract_violations(feeds)
 
 
 def customer_email_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,22 +283,39 @@ def customer_segment_trends(spark: SparkSession, tables_dir: str,
 
 # -- silver history ---------------------------------------------------------
 
-def silver_customers_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _stored_history(built: DataFrame, set_aside: DataFrame, table: str, feeds: Feeds,
+                    warehouse_dir: str | None) -> DataFrame:
+    if not warehouse_dir:
+        return built
+    return batch.store_rebuilt_history(built.sparkSession, built, set_aside, table, batch.Warehouse(warehouse_dir),
+                                       latest_load_time(feeds))
+
+
+def silver_customers_history(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Type-2 customer history: a version per change of the six tracked texts (trimmed, lower-cased); a
-    replaced version ends the day before the run that replaced it."""
-    return history.silver_customers_history(_feeds(spark, tables_dir))
+    replaced version ends the day before the run that replaced it.  With ``warehouse_dir`` the history
+    and the records set aside are stored there."""
+    feeds = _feeds(spark, tables_dir)
+    built = history.silver_customers_history(feeds)
+    return _stored_history(built, history.customer_set_aside(feeds), "customers", feeds, warehouse_dir)
 
 
-def silver_products_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def silver_products_history(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Type-2 product history: a version per change of name or category (case-insensitive), price, cost or
-    supplier."""
-    return history.silver_products_history(_feeds(spark, tables_dir))
+    supplier.  With ``warehouse_dir`` the history
+    and the records set aside are stored there."""
+    feeds = _feeds(spark, tables_dir)
+    built = history.silver_products_history(feeds)
+    return _stored_history(built, history.product_set_aside(feeds), "products", feeds, warehouse_dir)
 
 
-def silver_orders_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def silver_orders_history(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Type-2 order history: a version per change of date, status, amount or payment method, valid from
-    creation time; a replaced version ends at its successor's creation time."""
-    return history.silver_orders_history(_feeds(spark, tables_dir))
+    creation time; a replaced version ends at its successor's creation time.  With ``warehouse_dir`` the history
+    and the records set aside are stored there."""
+    feeds = _feeds(spark, tables_dir)
+    built = history.silver_orders_history(feeds)
+    return _stored_history(built, history.order_set_aside(feeds), "orders", feeds, warehouse_dir)
 
 
 def silver_order_items_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,10 +342,14 @@ def load_outcome_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.load_outcome_audit(_feeds(spark, tables_dir))
 
 
-def customer_type1_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customer_type1_upsert(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """One current row per customer after upserting every load in order: first-seen load time, and the load
-    time of the last real change of any of the seven source columns."""
-    return history.customer_type1_upsert(_feeds(spark, tables_dir))
+    time of the last real change of any of the seven source columns.  With ``warehouse_dir`` the table is
+    stored there after each load, and a later call only upserts the loads since."""
+    feeds = _feeds(spark, tables_dir)
+    if warehouse_dir:
+        return batch.store_type1_customers(spark, feeds, batch.Warehouse(warehouse_dir))
+    return history.customer_type1_upsert(feeds)
 
 
 # -- landing and bronze -----------------------------------------------------
@@ -330,11 +359,14 @@ def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_landed(spark, tables_dir)
 
 
+def latest_load_time(feeds: Feeds) -> dt.datetime:
+    return max((df.agg(F.max("ingestion_timestamp")).first()[0] or dt.datetime(1900, 1, 1))
+               for df in feeds.by_table().values())
+
+
 def next_load_time(feeds: Feeds) -> dt.datetime:
     """Default load time: the morning after the latest load of any feed."""
-    latest = max((df.agg(F.max("ingestion_timestamp")).first()[0] or dt.datetime(1900, 1, 1))
-                 for df in feeds.by_table().values())
-    return dt.datetime.combine(latest.date() + dt.timedelta(days=1), dt.time(6, 0))
+    return dt.datetime.combine(latest_load_time(feeds).date() + dt.timedelta(days=1), dt.time(6, 0))
 
 
 def landed_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -364,29 +396,43 @@ def raw_record_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze.raw_record_hashes(_landed(spark, tables_dir))
 
 
-def _bronze(spark: SparkSession, tables_dir: str, feed: str, now: dt.datetime | None) -> DataFrame:
+def _bronze(spark: SparkSession, tables_dir: str, feed: str, now: dt.datetime | None,
+            warehouse_dir: str | None) -> DataFrame:
+    """With ``warehouse_dir`` the rows are appended to the bronze table there,
+    every file is reported and the lines of loaded files are archived."""
     feeds = _feeds(spark, tables_dir)
-    return bronze.bronze_load(_landed(spark, tables_dir), feeds, feed, now or next_load_time(feeds))
+    landed, now = _landed(spark, tables_dir), now or next_load_time(feeds)
+    if warehouse_dir:
+        return batch.load_one_feed(spark, landed, feeds, feed, batch.Warehouse(warehouse_dir), now)
+    return bronze.bronze_load(landed, feeds, feed, now)
 
 
-def bronze_orders_load(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
-    """Typed bronze rows of every new, well-named orders extract in the landing area."""
-    return _bronze(spark, tables_dir, "orders", now)
+def bronze_orders_load(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None,
+                       warehouse_dir: str | None = None) -> DataFrame:
+    """Typed bronze rows of every new, well-named orders extract in the landing area.  With
+    ``warehouse_dir`` they are appended there, with a report of the files and the archived lines."""
+    return _bronze(spark, tables_dir, "orders", now, warehouse_dir)
 
 
-def bronze_customers_load(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
-    """Typed bronze rows of every new, well-named customers extract in the landing area."""
-    return _bronze(spark, tables_dir, "customers", now)
+def bronze_customers_load(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None,
+                          warehouse_dir: str | None = None) -> DataFrame:
+    """Typed bronze rows of every new, well-named customers extract in the landing area.  With
+    ``warehouse_dir`` they are appended there, with a report of the files and the archived lines."""
+    return _bronze(spark, tables_dir, "customers", now, warehouse_dir)
 
 
-def bronze_products_load(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
-    """Typed bronze rows of every new, well-named products extract in the landing area."""
-    return _bronze(spark, tables_dir, "products", now)
+def bronze_products_load(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None,
+                         warehouse_dir: str | None = None) -> DataFrame:
+    """Typed bronze rows of every new, well-named products extract in the landing area.  With
+    ``warehouse_dir`` they are appended there, with a report of the files and the archived lines."""
+    return _bronze(spark, tables_dir, "products", now, warehouse_dir)
 
 
-def bronze_order_items_load(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
-    """Typed bronze rows of every new, well-named order items extract in the landing area."""
-    return _bronze(spark, tables_dir, "order_items", now)
+def bronze_order_items_load(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None,
+                            warehouse_dir: str | None = None) -> DataFrame:
+    """Typed bronze rows of every new, well-named order items extract in the landing area.  With
+    ``warehouse_dir`` they are appended there, with a report of the files and the archived lines."""
+    return _bronze(spark, tables_dir, "order_items", now, warehouse_dir)
 
 
 # -- streams ----------------------------------------------------------------

@@ -186,6 +186,60 @@ def store_history(spark: SparkSession, after: DataFrame, warehouse: Warehouse, t
     return _store(spark, after.where(F.col("is_current")), warehouse.folder("silver", f"{table}_current", run))
 
 
+def store_bronze(spark: SparkSession, landed: DataFrame, ledger: DataFrame, feed: str, warehouse: Warehouse,
+                 now: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Append one feed's new extracts to its bronze table and report what
+    became of each file; returns the new rows and the (feed, source_file) of
+    the loaded files."""
+    table = FEED_TABLE[feed]
+    result = load_feed(landed, ledger.where(F.col("feed") == feed), feed, now)
+    rows = _store(spark, result.rows, warehouse.folder("bronze", table, now))
+    files = _store(spark, result.files, warehouse.folder("reports", f"{table}_files", now))
+    return rows, files.where(~F.col("rejected")).select(F.lit(feed).alias("feed"), "source_file")
+
+
+def load_one_feed(spark: SparkSession, landed: DataFrame, feeds: Feeds, feed: str, warehouse: Warehouse,
+                  now: dt.datetime) -> DataFrame:
+    """Load one feed alone: its rows, file report and archived lines go to
+    the warehouse.  Extracts named in the feeds or in an earlier load's
+    archive are skipped; a rerun at the same clock changes nothing."""
+    archive = f"{FEED_TABLE[feed]}_archive"
+    ledger = loaded_names(feeds)
+    earlier = [run for run in _runs(spark, warehouse, "landing", archive) if run < now]
+    if earlier:
+        stored = read_parts(spark, warehouse, "landing", archive, max(earlier))
+        ledger = ledger.unionByName(stored.select(F.lit(feed).alias("feed"), "source_file").distinct())
+    rows, loaded = store_bronze(spark, landed, ledger, feed, warehouse, now)
+    _store(spark, landed.join(loaded, "source_file", "left_semi"), warehouse.folder("landing", archive, now))
+    return rows
+
+
+def store_rebuilt_history(spark: SparkSession, history_rows: DataFrame, set_aside: DataFrame, table: str,
+                          warehouse: Warehouse, run: dt.datetime) -> DataFrame:
+    """Store a history rebuilt from the feeds as it stood after ``run``, and
+    the records it set aside; returns the stored history."""
+    _store(spark, set_aside, warehouse.folder("reports", f"set_aside_{table}", run))
+    return _store(spark, history_rows, warehouse.folder("silver", f"{table}_history", run))
+
+
+def store_type1_customers(spark: SparkSession, feeds: Feeds, warehouse: Warehouse) -> DataFrame:
+    """Keep the one-row-per-customer table up to date, stored after each
+    load.  The first call stores the table as it stands after all loads;
+    later calls upsert every load that came since, one at a time."""
+    table = "customers_type1"
+    loads = feeds.customers.select("ingestion_timestamp").distinct()
+    stored = _runs(spark, warehouse, "silver", table)
+    if not stored:
+        last = loads.agg(F.max("ingestion_timestamp")).first()[0] or incremental.gold_clock(incremental.FLOOR_DATE)
+        return _store(spark, history.customer_type1_upsert(feeds), warehouse.folder("silver", table, last))
+    state = spark.read.parquet(warehouse.folder("silver", table, max(stored)))
+    # One value per load, and only those since the last call.
+    for (load,) in loads.where(F.col("ingestion_timestamp") > F.lit(max(stored))).orderBy("ingestion_timestamp").collect():
+        batch = feeds.customers.where(F.col("ingestion_timestamp") == F.lit(load))
+        state = _store(spark, history.type1_apply(state, batch, load), warehouse.folder("silver", table, load))
+    return state
+
+
 def run_batch(spark: SparkSession, landed: DataFrame, state: State, warehouse: Warehouse,
               now: dt.datetime) -> DataFrame:
     """Run one batch at clock ``now`` on top of ``state``; returns (layer,
@@ -197,10 +251,8 @@ def run_batch(spark: SparkSession, landed: DataFrame, state: State, warehouse: W
     refreshed = now + dt.timedelta(seconds=1)
     new_rows, loaded_now = {}, []
     for feed, table in FEED_TABLE.items():
-        result = load_feed(landed, state.ledger.where(F.col("feed") == feed), feed, now)
-        new_rows[table] = _store(spark, result.rows, warehouse.folder("bronze", table, now))
-        files = _store(spark, result.files, warehouse.folder("reports", f"{table}_files", now))
-        loaded_now.append(files.where(~F.col("rejected")).select(F.lit(feed).alias("feed"), "source_file"))
+        new_rows[table], loaded = store_bronze(spark, landed, state.ledger, feed, warehouse, now)
+        loaded_now.append(loaded)
     # Loaded extracts, also those without a record, join the ledger and leave
     # the landing area for the archive.
     loaded_now = reduce(lambda a, b: a.unionByName(b), loaded_now)

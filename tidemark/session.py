@@ -73,7 +73,7 @@ class Staged(NamedTuple):
 
     def drop(self) -> None:
         """Delete the folder, once nothing will read ``rows`` again."""
-        files, where = _file_system(self.rows.sparkSession, self.path)
+        files, where = file_system(self.rows.sparkSession, self.path)
         files.delete(where, True)
 
 
@@ -86,12 +86,12 @@ def stage(df: DataFrame, purpose: str) -> Staged:
     spark = df.sparkSession
     path = scratch_dir(spark, purpose)
     df.write.parquet(path)
-    files, where = _file_system(spark, path)
+    files, where = file_system(spark, path)
     files.deleteOnExit(where)
     return Staged(spark.read.schema(df.schema).parquet(path), path)
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """The Hadoop file system of ``path``, and the path as it takes it."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
     return where.getFileSystem(spark._jsc.hadoopConfiguration()), where

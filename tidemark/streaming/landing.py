@@ -4,9 +4,9 @@ Extracts arrive as CSV files in a landing folder.  Each micro-batch takes
 new files, decides per file whether it is ignored (name outside the
 pattern), skipped (name already loaded, or already seen by this stream),
 rejected (a bad record) or loaded, appends loaded rows to the feed's bronze
-table, and records the decision in a ledger.  Spark's file source moves
-processed files to the archive folder once their batch is committed, and
-the checkpoint makes a restart neither repeat nor miss a file.
+table, and records the decision in a ledger.  Loaded files move to the
+archive folder once their batch is committed; all others stay where they
+are.  The checkpoint makes a restart neither repeat nor miss a file.
 
 Each file is read whole (``wholetext``) so that line numbers, and with them
 the header and the first bad line, are known; extracts are daily files of
@@ -25,6 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidemark.operators.latest import pick_one
 from tidemark.plans.bronze import load_feed
+from tidemark.session import file_system
 from tidemark.sources.landing import FEED_TABLE, LAYOUT, feed_of, file_lines
 from tidemark.streaming.sinks import read_log, write_batch
 
@@ -72,7 +73,6 @@ def start_landing_ingest(spark: SparkSession, paths: LandingPaths, loaded: DataF
     already in the bronze tables before the stream started."""
     files = (spark.readStream.format("text").option("wholetext", "true")
              .option("maxFilesPerTrigger", paths.files_per_trigger)
-             .option("cleanSource", "archive").option("sourceArchiveDir", paths.archive_dir)
              .load(paths.landing_dir)
              .select(F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("content")))
 
@@ -81,6 +81,8 @@ def start_landing_ingest(spark: SparkSession, paths: LandingPaths, loaded: DataF
     loaded = loaded.select("feed", "source_file").distinct().cache()
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
+        # A batch begins only after all earlier ones are committed.
+        archive_loaded(spark, paths, batch_id)
         ledger = read_log(spark, paths.ledger_dir, LEDGER_SCHEMA).where(F.col("batch") < batch_id)
         known = loaded.unionByName(ledger.where(F.col("feed").isNotNull()).select("feed", "source_file"))
         now = dt.datetime.now().replace(microsecond=0)
@@ -99,9 +101,29 @@ def start_landing_ingest(spark: SparkSession, paths: LandingPaths, loaded: DataF
     q = writer.start()
     if once:
         q.awaitTermination()
+        archive_loaded(spark, paths)
     return q
 
 
+def archive_loaded(spark: SparkSession, paths: LandingPaths, before_batch: int | None = None) -> None:
+    """Move the files loaded by batches before ``before_batch`` (default: by
+    all batches) that are still in the landing folder to the archive.  A
+    batch that may run again still needs its files, so it must be committed.
+    The driver handles only the names of files now in the landing folder."""
+    files, landing = file_system(spark, paths.landing_dir)
+    waiting = [(f.getPath().getName(),) for f in files.listStatus(landing) if f.isFile()]
+    ledger = read_log(spark, paths.ledger_dir, LEDGER_SCHEMA).where(F.col("status") == "loaded")
+    if before_batch is not None:
+        ledger = ledger.where(F.col("batch") < before_batch)
+    loaded = spark.createDataFrame(waiting, "source_file string").join(ledger, "source_file", "left_semi").collect()
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    archive = path(paths.archive_dir)
+    files.mkdirs(archive)
+    for row in loaded:
+        if not files.rename(path(landing, row.source_file), path(archive, row.source_file)):
+            raise RuntimeError(f"could not move {row.source_file} to {paths.archive_dir}")
+
+
 def ledger_table(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """One row per file name: its first decision in the stream."""
     log = read_log(spark, ledger_dir, LEDGER_SCHEMA)
