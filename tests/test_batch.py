@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark import jobs
 from tidemark.plans import batch, incremental
-from tidemark.sources.feeds import Feeds
+from tidemark.sources.feeds import Feeds, read_landed
 from tests.compare import spark_rows
 from tests.conftest import data_dir
 
@@ -74,6 +74,26 @@ def test_batch_rerun_changes_nothing(spark, tmp_path):
     assert archive.count() + waiting.count() == landed.count()
 
 
+def test_days_continue_from_stored_tables(spark, tmp_path):
+    """After one batch per landed day, the silver tables equal those rebuilt
+    from the feeds and all bronze rows the batches loaded."""
+    d, folder = data_dir("sf0.001"), str(tmp_path)
+    feeds = Feeds.load(spark, d)
+    landed = read_landed(spark, d).where(F.col("source_file").rlike("_0[2-4]_07_2025"))
+    got = batch.run_waiting_days(spark, landed, feeds, batch.Warehouse(folder), jobs.next_load_time(feeds)).collect()
+    everything = Feeds(*[df.unionByName(spark.read.parquet(f"{folder}/bronze/{table}").select(*df.columns))
+                         for table, df in feeds.by_table().items()])
+    runs = _runs(everything)
+    days = [day for day in runs if day > _runs(feeds)[-1]]
+    assert len(days) > 1 and len(got) == 4 * len(days)
+    rebuilt = incremental.silver_as_of(everything, runs[-1])
+    warehouse = batch.Warehouse(folder)
+    last = dt.datetime.combine(days[-1], jobs.next_load_time(feeds).time())
+    for stored, want in zip(batch.read_silver(spark, warehouse, last), rebuilt):
+        columns = [c for c in want.columns if c != "processed_timestamp"]
+        assert spark_rows(stored.select(*columns)) == spark_rows(want.select(*columns))
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_earlier_state_derived_from_all_runs_equals_rebuild(spark, tables):
     from tidemark.plans import history

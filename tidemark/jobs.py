@@ -504,6 +504,14 @@ def medallion_batch_run(spark: SparkSession, tables_dir: str, warehouse_dir: str
     return batch.run_batch(spark, read_landed(spark, tables_dir), state, warehouse, now)
 
 
+def daily_runs_from_stored_tables(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Work off the landed extracts one business day at a time, each day's batch continuing from the tables that
+    the one before it stored in ``warehouse_dir``: records loaded, versions opened and closed per batch and table."""
+    feeds = _feeds(spark, tables_dir)
+    warehouse = batch.Warehouse(warehouse_dir or scratch_dir(spark, "warehouse"))
+    return batch.run_waiting_days(spark, read_landed(spark, tables_dir), feeds, warehouse, next_load_time(feeds))
+
+
 def daily_sales_late_refresh(spark: SparkSession, tables_dir: str, since: dt.datetime | None = None) -> DataFrame:
     """Daily sales of every date touched since ``since`` (default: the
     latest order load)."""

@@ -16,8 +16,10 @@ while it is being read.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +34,7 @@ from tidemark.plans.bronze import load_feed, loaded_names
 from tidemark.plans.current import first_lines
 from tidemark.plans.incremental import Silver
 from tidemark.sources.feeds import FEED_TABLES, Feeds
-from tidemark.sources.landing import FEED_TABLE
+from tidemark.sources.landing import FEED_TABLE, extract_date
 from tidemark.streaming.sinks import path_exists
 
 CUSTOMER_TEXTS = history.CUSTOMER_TEXTS
@@ -249,41 +251,46 @@ def run_batch(spark: SparkSession, landed: DataFrame, state: State, warehouse: W
     # KPI tables are refreshed after the silver tables: the next refresh picks
     # lines processed since this time, not those of this batch again.
     refreshed = now + dt.timedelta(seconds=1)
-    new_rows, loaded_now = {}, []
-    for feed, table in FEED_TABLE.items():
-        new_rows[table], loaded = store_bronze(spark, landed, state.ledger, feed, warehouse, now)
-        loaded_now.append(loaded)
+
+    def keep(layer: str, table: str, df: DataFrame) -> DataFrame:
+        return _store(spark, df, warehouse.folder(layer, table, now))
+
+    loads = _together(*[partial(store_bronze, spark, landed, state.ledger, feed, warehouse, now) for feed in FEED_TABLE])
+    new_rows = {table: rows for table, (rows, _) in zip(FEED_TABLE.values(), loads)}
     # Loaded extracts, also those without a record, join the ledger and leave
-    # the landing area for the archive.
-    loaded_now = reduce(lambda a, b: a.unionByName(b), loaded_now)
-    _store(spark, loaded_now, warehouse.folder("bronze", "loaded_files", now))
-    _store(spark, landed.join(loaded_now.select("source_file"), "source_file", "left_semi"),
-           warehouse.folder("landing", "archive", now))
-    _store(spark, landed.join(loaded_now.select("source_file"), "source_file", "left_anti"),
-           warehouse.folder("landing", "waiting", now))
+    # the landing area for the archive.  The ledger comes before any silver
+    # table: it shows that a batch has begun.
+    loaded_now = keep("bronze", "loaded_files", reduce(lambda a, b: a.unionByName(b), [loaded for _, loaded in loads]))
     batch = Feeds(*[new_rows[t].drop("row_hash") for t in FEED_TABLES])
 
-    # Records the silver rules set aside, reported per run.
-    for name, rows in (("customers", history.customer_set_aside(batch)), ("products", history.product_set_aside(batch)),
-                       ("orders", history.order_set_aside(batch))):
-        _store(spark, rows, warehouse.folder("reports", f"set_aside_{name}", now))
-    customers = store_history(spark, customers_run(current(silver.customers), batch.customers, run_date),
-                              warehouse, "silver_customers", now)
-    store_history(spark, products_run(current(silver.products), batch.products, run_date), warehouse,
-                  "silver_products", now)
-    orders = store_history(spark, orders_run(current(silver.orders), batch.orders, customers), warehouse,
-                           "silver_orders", now)
+    def customers_then_orders() -> DataFrame:
+        customers = store_history(spark, customers_run(current(silver.customers), batch.customers, run_date),
+                                  warehouse, "silver_customers", now)
+        return store_history(spark, orders_run(current(silver.orders), batch.orders, customers), warehouse,
+                             "silver_orders", now)
+
+    orders, *_ = _together(
+        customers_then_orders,
+        lambda: store_history(spark, products_run(current(silver.products), batch.products, run_date), warehouse,
+                              "silver_products", now),
+        lambda: keep("landing", "archive", landed.join(loaded_now.select("source_file"), "source_file", "left_semi")),
+        lambda: keep("landing", "waiting", landed.join(loaded_now.select("source_file"), "source_file", "left_anti")),
+        # Records the silver rules set aside, reported per run.
+        lambda: keep("reports", "set_aside_customers", history.customer_set_aside(batch)),
+        lambda: keep("reports", "set_aside_products", history.product_set_aside(batch)),
+        lambda: keep("reports", "set_aside_orders", history.order_set_aside(batch)),
+        lambda: keep("silver", "order_status", order_status_table(spark, state.statuses)))
     new_items, still_waiting = items_run(silver.items, batch.items, state.waiting, orders,
                                          read_history(spark, warehouse, "silver_products", now), run_date, now)
-    _store(spark, new_items, warehouse.folder("silver", "silver_order_items", now))
-    _store(spark, still_waiting, warehouse.folder("silver", "waiting_order_lines", now))
-    _store(spark, order_status_table(spark, state.statuses), warehouse.folder("silver", "order_status", now))
+    _together(lambda: keep("silver", "silver_order_items", new_items),
+              lambda: keep("silver", "waiting_order_lines", still_waiting))
 
     after = read_silver(spark, warehouse, now)
-    stored = {}
-    for name, refresh in incremental.REFRESH.items():
-        stored[name] = _store(spark, refresh(state.gold.get(name), after, run_date, refreshed),
-                              warehouse.folder("gold", name, now))
+    stored = dict(zip(incremental.REFRESH, _together(*[
+        partial(lambda name, refresh: keep("gold", name, refresh(state.gold.get(name), after, run_date, refreshed)),
+                name, refresh) for name, refresh in incremental.REFRESH.items()])))
+    # The outcome comes last: it shows that the batch is complete.
+    keep("reports", OUTCOME, run_outcome(spark, state, new_rows, warehouse, now))
     counts = [("bronze", t, df) for t, df in new_rows.items()] + [
         ("silver", n, df) for n, df in zip(SILVER_TABLES, after)] + [("gold", n, df) for n, df in stored.items()]
     frames = [df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
@@ -291,7 +298,57 @@ def run_batch(spark: SparkSession, landed: DataFrame, state: State, warehouse: W
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _together(*steps: Callable) -> list:
+    """Run steps that do not depend on each other at the same time, so that
+    small tables do not leave the cluster idle; returns their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [step.result() for step in [pool.submit(step) for step in steps]]
+
+
+OUTCOME = "run_outcome"
+OUTCOME_COLUMNS = "run_date date, table_name string, records bigint, opened bigint, closed bigint"
+
+
+def run_outcome(spark: SparkSession, before: State, new_rows: dict[str, DataFrame], warehouse: Warehouse,
+                now: dt.datetime) -> DataFrame:
+    """Per silver table, the records a run loaded and the versions it opened
+    and closed; order lines are only ever added."""
+    def stored(table: str) -> int:
+        return spark.read.parquet(warehouse.folder("silver", table, now)).count()
+
+    rows = []
+    for feed, silver_table, prior in zip(HISTORY_FEEDS, SILVER_TABLES, before.silver):
+        closed = stored(f"{silver_table}_closed")
+        opened = stored(f"{silver_table}_current") + closed - current(prior).count()
+        rows.append((now.date(), feed, new_rows[FEED_TABLE[feed]].count(), opened, closed))
+    rows.append((now.date(), "order_items", new_rows[FEED_TABLE["order_items"]].count(), stored(SILVER_TABLES[3]), 0))
+    return spark.createDataFrame(rows, OUTCOME_COLUMNS)
+
+
+def run_waiting_days(spark: SparkSession, landed: DataFrame, feeds: Feeds, warehouse: Warehouse,
+                     first: dt.datetime) -> DataFrame:
+    """Work off the landing area one business day at a time: one batch per
+    date that an acceptable extract carries in its name, the first at clock
+    ``first`` and each later one a day after, continuing from the tables that
+    the batch before it stored.  Extracts without a valid date wait.  Returns
+    the outcome of every batch."""
+    dated = landed.withColumn("_day", extract_date(F.col("source_file"))).where(F.col("_day").isNotNull())
+    start = open_state(spark, warehouse, first) or starting_state(spark, feeds, warehouse)
+    files = [load_feed(dated.drop("_day"), start.ledger.where(F.col("feed") == feed), feed, first).files
+             for feed in FEED_TABLE]
+    accepted = reduce(lambda a, b: a.unionByName(b), files).where(~F.col("rejected"))
+    # One value per business day.
+    days = sorted(r[0] for r in accepted.select(extract_date(F.col("source_file"))).distinct().collect())
+    for n, day in enumerate(days):
+        now = first + dt.timedelta(days=n)
+        if now not in _runs(spark, warehouse, "reports", OUTCOME):
+            state = open_state(spark, warehouse, now)
+            run_batch(spark, dated.where(F.col("_day") == F.lit(day)).drop("_day"), state, warehouse, now)
+    return read_parts(spark, warehouse, "reports", OUTCOME, first + dt.timedelta(days=len(days)))
+
+
 SILVER_TABLES = ["silver_customers", "silver_products", "silver_orders", "silver_order_items"]
+HISTORY_FEEDS = ["customers", "products", "orders"]
 
 
 def read_parts(spark: SparkSession, warehouse: Warehouse, layer: str, table: str, run: dt.datetime) -> DataFrame:
@@ -332,8 +389,7 @@ def open_state(spark: SparkSession, warehouse: Warehouse, now: dt.datetime) -> S
     """The tables that the last run before ``now`` left, or None if there was
     none.  A batch that stopped half-way has to be finished first, under its
     own clock: parts of it are stored already."""
-    # The ledger is written before any silver table, the last KPI table after all others.
-    finished = _runs(spark, warehouse, "gold", list(incremental.REFRESH)[-1])
+    finished = _runs(spark, warehouse, "reports", OUTCOME)
     stopped = _runs(spark, warehouse, "bronze", "loaded_files") - finished - {now}
     if stopped:
         raise RuntimeError(f"finish the batch of {min(stopped)} first")
@@ -360,4 +416,5 @@ def starting_state(spark: SparkSession, feeds: Feeds, warehouse: Warehouse) -> S
     silver = read_silver(spark, warehouse, run)
     for name, refresh in incremental.REFRESH.items():
         _store(spark, refresh(None, silver, last, run), warehouse.folder("gold", name, run))
+    _store(spark, spark.createDataFrame([], OUTCOME_COLUMNS), warehouse.folder("reports", OUTCOME, run))
     return read_state(spark, warehouse, run)
