@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -255,7 +254,7 @@ def run_batch(spark: SparkSession, landed: DataFrame, state: State, warehouse: W
     def keep(layer: str, table: str, df: DataFrame) -> DataFrame:
         return _store(spark, df, warehouse.folder(layer, table, now))
 
-    loads = _together(*[partial(store_bronze, spark, landed, state.ledger, feed, warehouse, now) for feed in FEED_TABLE])
+    loads = _in_turn(*[partial(store_bronze, spark, landed, state.ledger, feed, warehouse, now) for feed in FEED_TABLE])
     new_rows = {table: rows for table, (rows, _) in zip(FEED_TABLE.values(), loads)}
     # Loaded extracts, also those without a record, join the ledger and leave
     # the landing area for the archive.  The ledger comes before any silver
@@ -269,7 +268,7 @@ def run_batch(spark: SparkSession, landed: DataFrame, state: State, warehouse: W
         return store_history(spark, orders_run(current(silver.orders), batch.orders, customers), warehouse,
                              "silver_orders", now)
 
-    orders, *_ = _together(
+    orders, *_ = _in_turn(
         customers_then_orders,
         lambda: store_history(spark, products_run(current(silver.products), batch.products, run_date), warehouse,
                               "silver_products", now),
@@ -282,11 +281,11 @@ def run_batch(spark: SparkSession, landed: DataFrame, state: State, warehouse: W
         lambda: keep("silver", "order_status", order_status_table(spark, state.statuses)))
     new_items, still_waiting = items_run(silver.items, batch.items, state.waiting, orders,
                                          read_history(spark, warehouse, "silver_products", now), run_date, now)
-    _together(lambda: keep("silver", "silver_order_items", new_items),
+    _in_turn(lambda: keep("silver", "silver_order_items", new_items),
               lambda: keep("silver", "waiting_order_lines", still_waiting))
 
     after = read_silver(spark, warehouse, now)
-    stored = dict(zip(incremental.REFRESH, _together(*[
+    stored = dict(zip(incremental.REFRESH, _in_turn(*[
         partial(lambda name, refresh: keep("gold", name, refresh(state.gold.get(name), after, run_date, refreshed)),
                 name, refresh) for name, refresh in incremental.REFRESH.items()])))
     # The outcome comes last: it shows that the batch is complete.
@@ -298,11 +297,9 @@ def run_batch(spark: SparkSession, landed: DataFrame, state: State, warehouse: W
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _together(*steps: Callable) -> list:
-    """Run steps that do not depend on each other at the same time, so that
-    small tables do not leave the cluster idle; returns their results."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        return [step.result() for step in [pool.submit(step) for step in steps]]
+def _in_turn(*steps: Callable) -> list:
+    """Run steps one after another; returns their results."""
+    return [step() for step in steps]
 
 
 OUTCOME = "run_outcome"
