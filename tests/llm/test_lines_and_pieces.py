@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from tidemark.llm.line_dedup import near_equal, remove_repeated_lines, within_edits
+from tidemark.llm.line_dedup import allowed_edits, near_equal, remove_repeated_lines, within_edits
 from tidemark.llm.pieces import MODEL_FILE, Transducer, encode_texts
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), MODEL_FILE)
@@ -58,6 +58,28 @@ def test_removed_lines_match_brute_force(spark, most):
     assert remove_repeated_lines(docs.limit(0), most).count() == 0
 
 
+def test_longer_lines_may_differ_more(spark):
+    assert [allowed_edits(length) for length in (24, 39, 40, 99, 100, 400, 1000)] == [1, 1, 2, 4, 5, 10, 15]
+    rng = random.Random(6)
+    lines = []
+    for length in (24, 38, 40, 41, 60, 99, 100, 101, 143, 145, 200, 260, 400):
+        line = "".join(rng.choices("abcdefgh ", k=length))
+        lines.append(line)
+        for more in (-1, 0, 0, 1):
+            letters = list(line)
+            # Spread evenly, which leaves the shortest equal runs.
+            spots = allowed_edits(length) + more
+            for k in reversed(range(spots)):
+                letters[(k + 1) * length // (spots + 1)] = rng.choice(["", "x"])
+            lines.append("".join(letters))
+    rng.shuffle(lines)
+    want = {k for k, line in enumerate(lines)
+            if len(line) >= 24 and any(len(other) >= 24 and edits(line, other) <= allowed_edits(min(len(line), len(other))) for other in lines[:k])}
+    assert len(want) > 30
+    got = remove_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string").repartition(4))
+    assert {row.doc_id for row in got.collect() if row.n_removed} == want
+
+
 @pytest.mark.skipif(not os.path.exists(MODEL), reason="TOKENIZER_DIR names no folder with the model")
 def test_encoding_is_the_models_own(spark):
     with open(MODEL, "rb") as file:

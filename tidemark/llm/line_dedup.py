@@ -1,16 +1,17 @@
 """Removes lines that an earlier line repeats, exactly or up to a few edits.
 
-Two lines within ``max_edits`` edits agree exactly in at least one of
-``max_edits + 1`` segments, since each edit spoils only one.  So every line's
-segments are put in an index under the line's length, and every line looks up
-those of its own substrings that could be such a segment of an equally long or
-slightly shorter line.  What is found is verified by a banded, bit-parallel
-edit distance.
+How many edits are allowed grows with the line.  Edits cut a line into at most
+one unspoilt run more than there are edits, so two near-equal lines share a run
+of a known length.  In every run of that length the short stretch with the
+smallest hash is a key of the line; equal runs have equal keys wherever they
+stand, so all near-equal lines meet under a key.  What meets is verified by a
+banded, bit-parallel edit distance.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -19,58 +20,64 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.repeats import mixed, stretch_hashes
+from tidemark.llm.repeats import mixed, rolling_hashes, sliding_min
 from tidemark.session import stage
 
-MAX_EDITS = 1
 # Shorter lines repeat by chance and are never removed.
 LEAST_CHARS = 24
 # Lines are hashed together up to so many characters.
 CHARS_AT_ONCE = 1 << 18
+# Longer stretches tell runs apart no better.
+LONGEST_STRETCH = 24
 
 
-def segments(lengths: np.ndarray, parts: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """(start, size) of each segment, for lines of these lengths; the last
-    segments are longer by one where the length does not divide."""
-    size, longer = np.divmod(lengths, parts)
-    out, start = [], np.zeros_like(lengths)
-    for k in range(parts):
-        own = size + (k >= parts - longer)
-        out.append((start, own))
-        start = start + own
-    return out
+def allowed_edits(length: int) -> int:
+    """Edits between near-equal lines, the shorter of this length: one per 20
+    characters up to 100, then growing with the square root (10 for 400, 15 for
+    1,000), as long texts share ever more short runs by chance."""
+    return min(length // 20, isqrt(length) // 2)
 
 
-def lookups(lengths: np.ndarray, max_edits: int) -> list[tuple[np.ndarray, int, np.ndarray, np.ndarray]]:
-    """(length of the other line, segment, start, size) of the substrings to
-    look up in lines of these lengths.
+def least_length(edits: int) -> int:
+    """The shortest line for which so many edits are allowed."""
+    return max(LEAST_CHARS, 20 * edits, 4 * edits * edits)
 
-    Segment k needs to be looked up only where at most k edits to its left,
-    and no more than are left to its right, could have moved it: if an earlier
-    segment takes more edits, a later one agrees.
+
+def line_keys(lines: list[str], max_edits: int | None) -> tuple[np.ndarray, ...]:
+    """(index of the line, key, first, last), each key once a line: its runs
+    start between these two characters.
+
+    Lengths with the same allowance form a band with keys of its own.  A line
+    also has keys in the band below if a near-equal one can be as short.
     """
-    out = []
-    for shift in range(max_edits + 1):
-        for k, (start, size) in enumerate(segments(lengths - shift, max_edits + 1)):
-            right = max_edits - k
-            out += [(lengths - shift, k, start + moved, size) for moved in range(max(-k, shift - right), min(k, shift + right) + 1)]
-    return out
-
-
-def line_keys(lines: list[str], max_edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each line: which letters it holds an odd number of times (a bit
-    each, some sharing one), the keys it is listed under, and those it asks for."""
-    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
     lengths = np.array([len(line) for line in lines])
-    begin = np.cumsum(lengths) - lengths
-    letters = np.bitwise_xor.reduceat(np.uint64(1) << (codes & 63).astype(np.uint64), begin)
-    own = [(lengths, k, start, size) for k, (start, size) in enumerate(segments(lengths, max_edits + 1))]
-    wanted = own + lookups(lengths, max_edits)
-    starts = np.concatenate([begin + start for _, _, start, _ in wanted])
-    kinds = np.concatenate([length * 64 + k for length, k, _, _ in wanted]).astype(np.uint64)
-    found = stretch_hashes(codes, starts, starts + np.concatenate([size for *_, size in wanted])) ^ mixed(kinds + np.uint64(1))
-    keys = found.view(np.int64).reshape(len(wanted), -1).T
-    return letters.view(np.int64), keys[:, :max_edits + 1], keys[:, max_edits + 1:]
+    order = np.argsort(lengths, kind="stable")
+    lengths = lengths[order]
+    codes = np.frombuffer("".join([lines[k] for k in order]).encode("utf-32-le", "surrogatepass"), np.uint32)
+    begin = np.concatenate([[0], np.cumsum(lengths)])
+    found = []
+    for band in range(1, allowed_edits(int(lengths[-1])) + 1):
+        most, least = band if max_edits is None else max_edits, least_length(band)
+        low, high = np.searchsorted(lengths, [least, least_length(band + 1) + most])
+        if low == high:
+            continue
+        run = -((most - least) // (most + 1))
+        size = min(run // 2 + 1, LONGEST_STRETCH)
+        lowest = sliding_min(rolling_hashes(codes[begin[low]:begin[high]], size), run - size + 1)
+        # Neighbouring runs mostly have the same key.
+        starts = begin[low:high] - begin[low]
+        at = np.union1d(starts, np.flatnonzero(lowest[1:] != lowest[:-1]) + 1)
+        owner = low + np.searchsorted(starts, at, "right") - 1
+        until = np.minimum(np.append(at[1:] - 1, len(lowest) - 1), begin[owner + 1] - begin[low] - run)
+        inside = until >= at
+        at, until, owner = at[inside], until[inside], owner[inside]
+        start = begin[owner] - begin[low]
+        found.append((order[owner], mixed(lowest[at] + np.uint64(band)).view(np.int64), at - start, until - start))
+    owner, key, first, last = (np.concatenate(column) for column in zip(*found))
+    order = np.lexsort((key, owner))
+    owner, key = owner[order], key[order]
+    new = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])]))
+    return owner[new], key[new], np.minimum.reduceat(first[order], new), np.maximum.reduceat(last[order], new)
 
 
 def within_edits(a: str, b: str, most: int) -> bool:
@@ -114,43 +121,50 @@ def near_equal(a: str, b: str, most: int) -> bool:
     return within_edits(a[:len(a) - low], b[:len(b) - low], most)
 
 
-def _lines(docs: DataFrame, max_edits: int | None) -> DataFrame:
+def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, int, str]]]:
+    """(doc_id, number, line) of every line long enough and not yet ``_gone``."""
+    rows, held = [], 0
+    for batch in batches:
+        gone = batch["_gone"] if "_gone" in batch.schema.names else pa.nulls(len(batch))
+        for doc_id, text, numbers in zip(batch["doc_id"], batch["text"], gone):
+            skipped = set(numbers.as_py() or ())
+            for number, line in enumerate((text.as_py() or "").split("\n")):
+                if len(line) >= LEAST_CHARS and number not in skipped:
+                    if rows and held + len(line) > CHARS_AT_ONCE:
+                        yield rows
+                        rows, held = [], 0
+                    rows.append((doc_id.as_py(), number, line))
+                    held += len(line)
+    if rows:
+        yield rows
+
+
+def _lines(docs: DataFrame) -> DataFrame:
     """(doc_id, number, line, proof) of every line long enough: two hashes
-    stand for its text.  With ``max_edits`` also ``letters``, which letters it
-    holds an odd number of times, and the keys it is ``listed`` under and
-    ``asks`` for; only these need its characters."""
-    fields = "doc_id bigint, number int, line bigint, proof bigint"
-    if max_edits is not None:
-        fields += ", letters bigint, listed array<bigint>, asks array<bigint>"
-
-    def lists(keys: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]), pa.array(keys.ravel()))
-
-    def columns(rows: list[tuple[int, int, str]]) -> pa.RecordBatch:
-        ids, numbers, lines = zip(*rows)
-        proofs = b"".join(xxhash.xxh3_128_digest(line.encode("utf-8", "surrogatepass")) for line in lines)
-        both = np.frombuffer(proofs, np.int64).reshape(-1, 2)
-        out = [pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(both[:, 0]), pa.array(both[:, 1])]
-        if max_edits is not None:
-            letters, listed, asks = line_keys(lines, max_edits)
-            out += [pa.array(letters), lists(listed), lists(asks)]
-        return pa.RecordBatch.from_arrays(out, [field.split()[0] for field in fields.split(", ")])
+    stand for its text."""
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _in_portions(batches):
+            ids, numbers, lines = zip(*rows)
+            proofs = b"".join(xxhash.xxh3_128_digest(line.encode("utf-8", "surrogatepass")) for line in lines)
+            both = np.frombuffer(proofs, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(both[:, 0]), pa.array(both[:, 1])],
+                                             ["doc_id", "number", "line", "proof"])
 
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(found, "doc_id bigint, number int, line bigint, proof bigint")
+
+
+def _keys(docs: DataFrame, max_edits: int | None) -> DataFrame:
+    """Every key of every line that is left, with the line's place and length
+    and where in the line runs with this key start (``first`` to ``last``)."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, held = [], 0
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                for number, line in enumerate((text.as_py() or "").split("\n")):
-                    if len(line) >= LEAST_CHARS:
-                        if rows and held + len(line) > CHARS_AT_ONCE:
-                            yield columns(rows)
-                            rows, held = [], 0
-                        rows.append((doc_id.as_py(), number, line))
-                        held += len(line)
-        if rows:
-            yield columns(rows)
-
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(found, fields)
+        for rows in _in_portions(batches):
+            ids, numbers, lines = zip(*rows)
+            owner, key, first, last = line_keys(lines, max_edits)
+            places = [pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array([len(line) for line in lines], pa.int32())]
+            yield pa.RecordBatch.from_arrays([pa.array(key), *[column.take(pa.array(owner)) for column in places], pa.array(first, pa.int32()), pa.array(last, pa.int32())],
+                                             ["key", "doc_id", "number", "length", "first", "last"])
+
+    return docs.select(F.col("doc_id").cast("bigint"), "text", "_gone").mapInArrow(found, "key bigint, doc_id bigint, number int, length int, first int, last int")
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -161,32 +175,43 @@ def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             .select("doc_id", "number", F.get("lines", "number").alias("text")))
 
 
-def near_repeats(docs: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
-    """(line, proof) of different lines with an earlier one within reach.
-    ``distinct`` has each line once, with its first place."""
+def exact_repeats(docs: DataFrame) -> DataFrame:
+    """(doc_id, number) of every line equal to an earlier one."""
     place = F.struct("doc_id", "number")
-    listed = distinct.select(place.alias("a"), F.col("letters").alias("a_letters"), F.explode("listed").alias("key"))
-    asks = distinct.select(place.alias("b"), F.col("letters").alias("b_letters"), F.explode("asks").alias("key"))
-    # An edit changes the count of two letters at most.
-    alike = (F.col("a") != F.col("b")) & (F.bit_count(F.col("a_letters").bitwiseXOR(F.col("b_letters"))) <= 2 * max_edits)
-    pairs = listed.join(asks, (listed["key"] == asks["key"]) & alike)
-    pairs = stage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs").rows
-    texts = stage(_texts(docs, pairs.select("a.*").union(pairs.select("b.*"))), "line-texts").rows
+    known = stage(_lines(docs).groupBy("line", "proof").agg(F.count("*").alias("copies"), F.min(place).alias("first")).filter("copies > 1"),
+                  "repeated-lines").rows
+    return _lines(docs).join(known, ["line", "proof"]).filter(place != F.col("first")).select("doc_id", "number")
+
+
+def near_repeats(docs: DataFrame, max_edits: int | None) -> DataFrame:
+    """(doc_id, number) of lines with an earlier one within reach, among those
+    not yet ``_gone``, which all differ."""
+    place = F.struct("doc_id", "number")
+    # Both sides select the same, so that the keys are computed and dealt once.
+    keys = _keys(docs, max_edits).select("key", place.alias("place"), "length", "first", "last")
+    a, b = keys.alias("a"), keys.alias("b")
+    shorter = F.least("a.length", "b.length")
+    most = F.lit(max_edits) if max_edits is not None else F.least(shorter / 20, F.sqrt(shorter) / 2)
+    # Edits move a run by one character each.
+    within = ((F.col("a.place") < F.col("b.place")) & (F.abs(F.col("a.length") - F.col("b.length")) <= most)
+              & (F.col("a.first") - F.col("b.last") <= most) & (F.col("b.first") - F.col("a.last") <= most))
+    pairs = stage(a.join(b, (F.col("a.key") == F.col("b.key")) & within).select(F.col("a.place").alias("a"), F.col("b.place").alias("b")).distinct(),
+                  "line-pairs").rows
+    texts = stage(_texts(docs, pairs.select("a.*").union(pairs.select("b.*")).distinct()), "line-texts").rows
 
     def verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            near = [near_equal(a, b, max_edits) for a, b in zip(rows["a_text"], rows["b_text"])]
+            near = [near_equal(a, b, allowed_edits(min(len(a), len(b))) if max_edits is None else max_edits) for a, b in zip(rows["a_text"], rows["b_text"])]
             yield rows.loc[near, ["doc_id", "number"]]
 
     a = texts.select(place.alias("a"), F.col("text").alias("a_text"))
     b = texts.select(place.alias("b"), F.col("text").alias("b_text"))
-    later = pairs.join(a, "a").join(b, "b").select("b.*", "a_text", "b_text").mapInPandas(verified, "doc_id bigint, number int").distinct()
-    return distinct.join(later, ["doc_id", "number"], "left_semi").select("line", "proof")
+    return pairs.join(a, "a").join(b, "b").select("b.*", "a_text", "b_text").mapInPandas(verified, "doc_id bigint, number int").distinct()
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, max_edits: int | None = None) -> DataFrame:
     """Remove every line that is equal to an earlier line, or within
-    ``max_edits`` edits of one.
+    ``max_edits`` edits of one (by default ``allowed_edits`` of the shorter).
 
     Earlier means a smaller doc_id, or before in the same document; of equal
     lines the first counts.  Lines are judged on the texts as given, and lines
@@ -194,18 +219,18 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFr
     unique) and ``text``.  Returns all columns of ``docs`` with the new text,
     and adds ``n_lines`` and ``n_removed``; null texts stay null with no lines.
     """
-    lines = _lines(docs, max_edits)
-    first = F.min_by(F.struct("doc_id", "number", "letters", "listed", "asks"), F.struct("doc_id", "number"))
-    distinct = stage(lines.groupBy("line", "proof").agg(F.count("*").alias("copies"), first.alias("first")).select("line", "proof", "copies", "first.*"),
-                     "distinct-lines").rows
-    near = near_repeats(docs, distinct, max_edits).withColumn("near", F.lit(True))
-    known = stage(distinct.select("line", "proof", "copies", F.struct("doc_id", "number").alias("first"))
-                  .join(near, ["line", "proof"], "left").filter("copies > 1 or near"), "repeated-lines").rows
-    gone = (_lines(docs, None).join(known, ["line", "proof"]).filter(F.col("near") | (F.struct("doc_id", "number") != F.col("first")))
-            .groupBy("doc_id").agg(F.collect_set("number").alias("_gone")))
+    if max_edits is not None and not 0 <= max_edits < LEAST_CHARS:
+        raise ValueError(f"max_edits must be from 0 to {LEAST_CHARS - 1}, as more could replace a whole line")
+
+    def beside(gone: DataFrame) -> DataFrame:
+        by_doc = gone.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("number").alias("_gone"))
+        return docs.join(by_doc, F.col("doc_id") == F.col("_doc"), "left")
+
+    exact = stage(exact_repeats(docs), "equal-lines").rows
+    near = near_repeats(beside(exact), max_edits)
     parts = F.split("text", "\n")
     kept = F.array_join(F.filter(parts, lambda line, number: ~F.array_contains("_gone", number)), "\n")
-    return docs.join(gone.withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"), "left").withColumns({
+    return beside(exact.union(near)).withColumns({
         "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(parts)), "n_removed": F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")),
         "text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)}).drop("_gone", "_doc")
 

@@ -90,19 +90,16 @@ def _sums(codes: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _hashes(sums: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
     return mixed((sums[ends] - sums[starts]) * _powers()[1][starts])
 
 
-def stretch_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of some stretches of one sequence of small numbers, such as
-    characters; equal stretches have equal hashes wherever they stand."""
+def rolling_hashes(codes: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of every stretch of ``size`` characters; equal stretches have
+    equal hashes wherever they stand."""
     wide = mixed((codes.astype(np.uint64) + np.uint64(1)) * np.uint64(BASE))
-    if len(codes) <= STRETCH:
-        return _hashes(_sums(wide), starts, ends)
-    first = np.zeros(1, np.int64)
-    return np.array([_hashes(_sums(wide[a:b]), first, first + b - a)[0] if b - a <= STRETCH else xxhash.xxh64_intdigest(wide[a:b].tobytes())
-                     for a, b in zip(starts, ends)], np.uint64)
+    parts = [wide[start:start + STRETCH] for start in range(0, len(wide) - size + 1, STRETCH - size + 1)]
+    return np.concatenate([_hashes(_sums(part), slice(0, len(part) - size + 1), slice(size, None)) for part in parts])
 
 
 def read_bytes(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,7 +133,7 @@ def _long_code(word: bytes) -> int:
 BYTES, WORDS = Unit(read_bytes), Unit(read_words)
 
 
-def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
+def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     out, done = values, 1
     while done * 2 <= width:
         out = np.minimum(out[:-done], out[done:])
@@ -156,7 +153,7 @@ def runs(codes: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, ...]:
         sums = _sums(part)
         at = np.arange(len(part) - anchor + 1)
         hashes = _hashes(sums, at, at + anchor)
-        lowest = _sliding_min((hashes & ~POSITION) | at.astype(np.uint64), window - anchor + 1) & POSITION
+        lowest = sliding_min((hashes & ~POSITION) | at.astype(np.uint64), window - anchor + 1) & POSITION
         first = np.concatenate([[0], np.flatnonzero(lowest[1:] != lowest[:-1]) + 1])
         count = np.diff(np.append(first, len(lowest)))
         place = lowest[first].astype(np.int64)
