@@ -68,6 +68,13 @@ def test_fingerprints_estimate_containment(spark):
     assert len(set(both.m) ^ set(both.s)) <= 4
 
 
+def test_short_texts_are_found_in_longer_ones(spark):
+    words = [f"w{k}" for k in range(400)]
+    rows = [(" ".join(words), " ".join(words[k:k + 5 + k % 10])) for k in range(0, 380, 5)]
+    got = spark.createDataFrame(rows, "a string, b string").select(contained(sketch(F.col("a")), sketch(F.col("b")))).collect()
+    assert {row[0] for row in got} == {1.0}
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # Personal data made up for the test.
     texts = ["card 4111 1111 1111 1111 or 4111111111111111", "4111111111111112 is no card", "call +1 (017) 555-7713", "to jo.Doe55@mail.example",

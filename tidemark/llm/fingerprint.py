@@ -1,9 +1,8 @@
 """Document fingerprints that show how much of one text another contains.
 
-A fingerprint keeps every five-word shingle hash below a fixed fraction of the
-hash range.  Since the threshold does not depend on the text, fingerprints of
-a short and a very long text are comparable, and the fingerprint of several
-texts together is the union of theirs.
+A fingerprint keeps the hash of every five-word shingle.  With a sample of them
+a short text could be left without any hash that a longer text around it also
+keeps.  The fingerprint of several texts together is the union of theirs.
 """
 
 from __future__ import annotations
@@ -14,8 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-# One in so many hashes is kept.
-ONE_IN = 8
 HASH_BITS = 32
 BLANKS = r"[\x20\x09-\x0D]+"
 
@@ -25,25 +22,20 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, one_in: int = ONE_IN) -> Column:
-    """The kept hashes of a text, ascending and without repeats.
+def sketch(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """The shingle hashes of a text, ascending and without repeats.
 
     Words are what ASCII white space separates.  A text with fewer words than
-    a shingle is one shingle.  Where no hash is below the threshold, the
-    smallest is kept, so that every text with a word has a fingerprint; null,
-    empty and blank texts have none (an empty array).
+    a shingle is one shingle; null, empty and blank texts have none (an empty
+    array).
     """
     def hashed(words: Column) -> Column:
         last = F.greatest(F.size(words) - shingle_words, F.lit(0))
         return F.transform(F.sequence(F.lit(0), last), lambda k: F.shiftrightunsigned(
             F.xxhash64(*[F.get(words, k + step) for step in range(shingle_words)]), 64 - HASH_BITS))
 
-    def kept(hashes: Column) -> Column:
-        low = F.filter(hashes, lambda value: value < (1 << HASH_BITS) // one_in)
-        return bind(low, lambda found: F.when(F.size(found) > 0, F.array_sort(F.array_distinct(found))).otherwise(F.array(F.array_min(hashes))))
-
     words = F.filter(F.split(F.coalesce(text, F.lit("")), BLANKS), lambda word: word != "")
-    return bind(words, lambda found: F.when(F.size(found) > 0, bind(hashed(found), kept)).otherwise(F.array().cast("array<bigint>")))
+    return bind(words, lambda found: F.when(F.size(found) > 0, F.array_sort(F.array_distinct(hashed(found)))).otherwise(F.array().cast("array<bigint>")))
 
 
 def written(hashes: Column) -> Column:
@@ -51,16 +43,14 @@ def written(hashes: Column) -> Column:
     return F.array_join(F.transform(hashes, lambda value: F.lower(F.lpad(F.hex(value), HASH_BITS // 4, "0"))), "")
 
 
-def merged(a: Column, b: Column, one_in: int = ONE_IN) -> Column:
+def merged(a: Column, b: Column) -> Column:
     """The sketch of two texts together, from theirs."""
-    both = F.array_sort(F.array_union(a, b))
-    low = F.filter(both, lambda value: value < (1 << HASH_BITS) // one_in)
-    return F.when(F.size(low) > 0, low).otherwise(F.slice(both, 1, 1))
+    return F.array_sort(F.array_union(a, b))
 
 
 def contained(a: Column, b: Column) -> Column:
-    """Estimate, from 0 to 1, of how much of the smaller text the other
-    contains.  Two texts without words are alike (1); one without is unlike
+    """How much of the smaller text the other contains, from 0 to 1, as a
+    share of its shingles.  Two texts without words are alike (1); one without is unlike
     any other (0)."""
     smaller = F.least(F.size(a), F.size(b))
     return F.when(smaller > 0, F.size(F.array_intersect(a, b)) / smaller).otherwise((F.size(a) == F.size(b)).cast("double"))
