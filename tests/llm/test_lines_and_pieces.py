@@ -46,8 +46,8 @@ def test_removed_lines_match_brute_force(spark, most):
     for doc_id, text, _ in rows:
         kept = []
         for line in (text or "").split("\n"):
-            again = len(line) >= 24 and any(edits(line, other) <= most for other in seen)
-            if len(line) >= 24:
+            again = any(line == other or min(len(line), len(other)) >= 24 and edits(line, other) <= most for other in seen)
+            if len(line) >= 24 or len(line.split()) > 1:
                 seen.append(line)
             if not again:
                 kept.append(line)
@@ -58,6 +58,12 @@ def test_removed_lines_match_brute_force(spark, most):
     assert remove_repeated_lines(docs.limit(0), most).count() == 0
 
 
+def test_short_lines_go_only_as_exact_repeats(spark):
+    texts = ["All rights reserved.\nThe.\n\n  ", "The.\nAll rights reserved.\n\nAll rights reserved!\n  "]
+    got = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert {row.doc_id: row.text for row in got.collect()} == {0: texts[0], 1: "The.\n\nAll rights reserved!\n  "}
+
+
 def test_longer_lines_may_differ_more(spark):
     assert [allowed_edits(length) for length in (24, 39, 40, 99, 100, 400, 1000)] == [1, 1, 2, 4, 5, 10, 15]
     rng = random.Random(6)

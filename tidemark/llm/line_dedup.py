@@ -10,7 +10,7 @@ banded, bit-parallel edit distance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import isqrt
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.repeats import mixed, rolling_hashes, sliding_min
 from tidemark.session import stage
 
-# Shorter lines repeat by chance and are never removed.
+# Shorter lines are near others by chance; only their exact repeats are removed.
 LEAST_CHARS = 24
 # Lines are hashed together up to so many characters.
 CHARS_AT_ONCE = 1 << 18
@@ -121,15 +121,25 @@ def near_equal(a: str, b: str, most: int) -> bool:
     return within_edits(a[:len(a) - low], b[:len(b) - low], most)
 
 
-def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, int, str]]]:
-    """(doc_id, number, line) of every line long enough and not yet ``_gone``."""
+def _long(line: str) -> bool:
+    return len(line) >= LEAST_CHARS
+
+
+def _telling(line: str) -> bool:
+    """Whether a repeat of the line is no chance: not so for short lines that
+    are blank or a single word."""
+    return _long(line) or len(line.split(None, 1)) > 1
+
+
+def _in_portions(batches: Iterator[pa.RecordBatch], wanted: Callable[[str], bool]) -> Iterator[list[tuple[int, int, str]]]:
+    """(doc_id, number, line) of every wanted line that is not yet ``_gone``."""
     rows, held = [], 0
     for batch in batches:
         gone = batch["_gone"] if "_gone" in batch.schema.names else pa.nulls(len(batch))
         for doc_id, text, numbers in zip(batch["doc_id"], batch["text"], gone):
             skipped = set(numbers.as_py() or ())
             for number, line in enumerate((text.as_py() or "").split("\n")):
-                if len(line) >= LEAST_CHARS and number not in skipped:
+                if number not in skipped and wanted(line):
                     if rows and held + len(line) > CHARS_AT_ONCE:
                         yield rows
                         rows, held = [], 0
@@ -140,10 +150,10 @@ def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int,
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, number, line, proof) of every line long enough: two hashes
-    stand for its text."""
+    """(doc_id, number, line, proof) of every line but short blank ones and
+    single words: two hashes stand for its text."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _in_portions(batches):
+        for rows in _in_portions(batches, _telling):
             ids, numbers, lines = zip(*rows)
             proofs = b"".join(xxhash.xxh3_128_digest(line.encode("utf-8", "surrogatepass")) for line in lines)
             both = np.frombuffer(proofs, np.int64).reshape(-1, 2)
@@ -157,7 +167,7 @@ def _keys(docs: DataFrame, max_edits: int | None) -> DataFrame:
     """Every key of every line that is left, with the line's place and length
     and where in the line runs with this key start (``first`` to ``last``)."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _in_portions(batches):
+        for rows in _in_portions(batches, _long):
             ids, numbers, lines = zip(*rows)
             owner, key, first, last = line_keys(lines, max_edits)
             places = [pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array([len(line) for line in lines], pa.int32())]
@@ -214,8 +224,9 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int | None = None) -> Data
     ``max_edits`` edits of one (by default ``allowed_edits`` of the shorter).
 
     Earlier means a smaller doc_id, or before in the same document; of equal
-    lines the first counts.  Lines are judged on the texts as given, and lines
-    of fewer than 24 characters stay.  ``docs`` needs ``doc_id`` (bigint,
+    lines the first counts.  Lines are judged on the texts as given.  Of lines
+    of fewer than 24 characters only exact repeats go, and blank ones and single
+    words stay.  ``docs`` needs ``doc_id`` (bigint,
     unique) and ``text``.  Returns all columns of ``docs`` with the new text,
     and adds ``n_lines`` and ``n_removed``; null texts stay null with no lines.
     """
