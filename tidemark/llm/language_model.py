@@ -202,9 +202,16 @@ def count_followers(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
         which = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(which.astype(np.int32)), pa.array(seen[which])], ["which", "n"])
 
-    rows = docs.select("text").mapInArrow(counted, "which int, n bigint").groupBy("which").agg(F.sum("n").alias("n")).toPandas()
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            which, times = batch["which"].to_numpy().tobytes(), batch["n"].to_numpy().astype(np.float32).tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([which], pa.binary()), pa.array([times], pa.binary())], ["which", "n"])
+
+    sums = docs.select("text").mapInArrow(counted, "which int, n bigint").groupBy("which").agg(F.sum("n").alias("n"))
     counts = np.zeros(size**3, np.float32)
-    counts[rows["which"]] = rows["n"]
+    # The driver takes one partition after another, thousands of counts to a row.
+    for row in sums.mapInArrow(packed, "which binary, n binary").toLocalIterator():
+        counts[np.frombuffer(row.which, np.int32)] = np.frombuffer(row.n, np.float32)
     return counts.reshape(-1, size)
 
 
