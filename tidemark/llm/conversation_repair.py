@@ -191,7 +191,9 @@ def repair_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     def results(roles: pd.Series, audits: pd.Series) -> pd.Series:
         return pd.Series([[{"place": place, "role": role} for place, role in repaired_turns(*row)] for row in zip(roles, audits)], dtype=object)
 
-    planned = materialize(_spelled(marked).withColumn("repair", repairs("roles", "faults")).select("conv", "roles", "repair.*"), "repairs")
+    # A few letters take long to align, so tasks must not be merged by their size.
+    tasks = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    planned = materialize(_spelled(marked).repartition(tasks, "conv").withColumn("repair", repairs("roles", "faults")).select("conv", "roles", "repair.*"), "repairs")
     gaps = F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn"), F.lit(0))
     counts = marked.groupBy("conv").agg(gaps.alias("gaps"), *[F.count_if(F.col("fault") == fault).alias(name) for fault, name in (
         (BLANK, "blank"), (DUPLICATE, "duplicate"), (TRUNCATED, "truncated"))])
