@@ -28,9 +28,9 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # Words, and arcs, that a worker remembers before it starts anew; full tables
-# take about 300 and 100 MB.
-WORDS_REMEMBERED = 1_200_000
-ARCS_REMEMBERED = 800_000
+# take about 130 and 60 MB.
+WORDS_REMEMBERED = 800_000
+ARCS_REMEMBERED = 500_000
 NEVER = float("-inf")
 # What an arc can be: of infinite weight, of weight 0, or the end of the road:
 # no piece begins with these characters.
@@ -62,7 +62,8 @@ class Transducer:
             marks -= inner
         mark = "".join(map(re.escape, sorted(marks)))
         self.part = re.compile(f"{SPACE}+[{mark}]*[^{SPACE}{mark}]*|[{mark}]+[^{SPACE}{mark}]*|[^{SPACE}{mark}]+" if mark else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-        self.parts: dict[str, tuple[int, ...]] = {}
+        # Ids of known parts, four bytes each.
+        self.parts: dict[str, bytes] = {}
         self.arcs: dict[str, dict[str, int]] = {}
         self.known = 0
         self.merges: dict[str, list[tuple[str, str, float]] | None] = {}
@@ -155,7 +156,7 @@ class Transducer:
         if None in found:
             for k, ids in enumerate(found):
                 if ids is None:
-                    found[k] = tuple(chain.from_iterable(map(self._written, self.path(parts[k]))))
+                    found[k] = array("i", chain.from_iterable(map(self._written, self.path(parts[k])))).tobytes()
                     if len(parts[k]) <= 64:
                         self.parts[parts[k]] = found[k]
             if len(self.parts) > WORDS_REMEMBERED:
@@ -163,7 +164,7 @@ class Transducer:
             if self.known > ARCS_REMEMBERED:
                 self.arcs.clear()
                 self.known = 0
-        return array("i", chain.from_iterable(found))
+        return array("i", b"".join(found))
 
     def _written(self, piece: str) -> list[int]:
         known = self.ids.get(piece)
