@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.latest import first_per_key, latest_per_key, pick_one
 from tidemark.streaming import orders as streams
-from tidemark.streaming.landing import LandingPaths, ledger_table, start_landing_ingest
+from tidemark.streaming.landing import LandingPaths, ledger_table, repeated_files, start_landing_ingest
 from tests.compare import spark_rows
 from tests.conftest import data_dir
 
@@ -120,3 +120,11 @@ def test_landing_stream_loads_each_file_once(spark):
         name for name, (_, status, _) in got.items() if status == "loaded"}
     assert {f for f in os.listdir(paths.landing_dir) if f.endswith(".csv")} == {
         name for name, (_, status, _) in got.items() if status != "loaded"}
+
+    # A loaded name sent again is set aside, and the stream goes on.
+    _land(paths.landing_dir, "orders_source_01_07_2025230000.csv", [HEADER, "6,2,01-07-2025,NEW,1.00,CARD,01-07-2025 10:00"])
+    _land(paths.landing_dir, "orders_source_04_07_2025230000.csv", [HEADER, "7,2,04-07-2025,NEW,1.00,CARD,04-07-2025 10:00"])
+    start_landing_ingest(spark, paths, loaded)
+    assert sorted(r.order_id for r in spark.read.parquet(os.path.join(paths.bronze_dir, "order_feed")).collect()) == [1, 4, 5, 7]
+    assert [r.source_file for r in repeated_files(spark, paths).collect()] == ["orders_source_01_07_2025230000.csv"]
+    assert "orders_source_01_07_2025230000.csv" not in os.listdir(paths.landing_dir)

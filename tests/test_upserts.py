@@ -83,3 +83,24 @@ def test_landing_folder_reads_well_named_files(spark, tmp_path):
     assert got == [("orders_source_01_07_2025230000.csv", 1, "h1,h2"),
                    ("orders_source_01_07_2025230000.csv", 2, "1,2"),
                    ("orders_source_01_07_2025230000.csv", 3, "3,4")]
+
+
+def test_large_extracts_are_read_in_ranges(spark, tmp_path):
+    from tidemark.sources.landing import read_landing_folder
+
+    # Extracts made up for the test, cut into ranges of 100 bytes.
+    files = {f"orders_source_0{k}_07_2025230000.csv": [f"{k},{n},{'é' * (n % 40)}" for n in range(300 * k)] + [""] * k for k in (1, 2, 3)}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    settings = {"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "0"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        landed = read_landing_folder(spark, str(tmp_path))
+        assert landed.select("source_file").rdd.getNumPartitions() > 1
+        got = sorted(tuple(row) for row in landed.collect())
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert got == sorted((name, n, line) for name, lines in files.items() for n, line in enumerate(lines, 1))

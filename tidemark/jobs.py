@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.plans import analytics, batch, bronze, gold, history, incremental, quality, records, trends
 from tidemark.session import configure, materialize, scratch_dir
 from tidemark.sources.feeds import ITEMS, LANDED, ORDERS, PARTNERS, Feeds, read_landed, read_table
+from tidemark.sources.landing import FEED_TABLE
 from tidemark.streaming import orders as order_streams
 from tidemark.streaming.orders import StreamPaths
 
@@ -435,6 +436,20 @@ def bronze_order_items_load(spark: SparkSession, tables_dir: str, now: dt.dateti
     return _bronze(spark, tables_dir, "order_items", now, warehouse_dir)
 
 
+def partner_uploads_load(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None,
+                         warehouse_dir: str | None = None) -> DataFrame:
+    """Decoded records of every extract in the partners' landing area that may load, records that span lines
+    included; a bad file is left out alone.  With ``warehouse_dir`` they are appended to the bronze tables
+    there, half an hour after the own extracts unless ``now`` says otherwise."""
+    feeds = _feeds(spark, tables_dir)
+    uploads = read_landed(spark, tables_dir, PARTNERS)
+    if warehouse_dir:
+        now = now or next_load_time(feeds) + dt.timedelta(minutes=30)
+        for feed in FEED_TABLE:
+            batch.load_one_feed(spark, uploads, feeds, feed, batch.Warehouse(warehouse_dir), now)
+    return bronze.loadable_records(uploads, feeds)
+
+
 # -- streams ----------------------------------------------------------------
 
 def _stream_paths(spark: SparkSession, tables_dir: str, table: str, purpose: str) -> StreamPaths:

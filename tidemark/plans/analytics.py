@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.expressions import (UNKNOWN, default_payment_method, empty_mark, is_cancelled, line_total, month_start,
                                             norm_text, safe_ratio, standard_status,
                                             upper_trim)
+from tidemark.operators.as_of import as_of_join, hot_keys
 from tidemark.operators.keys import sequence_keys
 from tidemark.operators.latest import greater_row, pick_one
 from tidemark.plans.current import current_orders, first_lines, latest_products
@@ -173,35 +174,21 @@ def approx_product_buyers(feeds: Feeds) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", SKETCH_SIZE)).cast("double").alias("approx_buyers"))
 
 
-def product_validity(products: DataFrame) -> DataFrame:
-    """Product records as validity intervals by source time: each
-    ``last_updated`` (one record per product and time) is in force from that
-    time until the next one."""
-    rows = products.where(F.col("product_id").isNotNull() & F.col("last_updated").isNotNull())
-    kept = _one_per_source_time(rows, "product_id")
-    w = Window.partitionBy("product_id").orderBy("last_updated")
-    return kept.withColumn("valid_until", F.lead("last_updated").over(w))
-
-
 def item_product_as_of(feeds: Feeds) -> DataFrame:
     """Each line priced and costed with the product record valid on its
     order date (the last record changed on or before that day)."""
     cur = current_orders(feeds.orders).select("order_id", "order_date")
     lines = first_lines(feeds.items).join(cur, "order_id").select(
         "order_item_id", "order_id", "product_id", "order_date", "quantity", line_total().alias("line_total"))
-    versions = product_validity(feeds.products).select(
-        F.col("product_id").alias("_pid"), F.col("last_updated").alias("_from"),
-        F.col("valid_until").alias("_until"), F.col("price").alias("price_at_order"),
-        F.col("cost").alias("cost_at_order"))
-    # Each line meets at most one interval: an equi-join on the product with
-    # a range condition, whose skewed partitions adaptive execution splits.
-    day_end = F.date_add(F.col("order_date"), 1).cast("timestamp_ntz")
-    cond = ((lines.product_id == versions._pid) & (versions._from < day_end)
-            & (versions._until.isNull() | (versions._until >= day_end)))
-    joined = lines.join(versions, cond, "left")
-    profit = (F.col("line_total") - F.col("cost_at_order") * F.col("quantity")).cast("decimal(18,2)")
-    return joined.select("order_item_id", "order_id", "product_id", "order_date", "price_at_order",
-                         "cost_at_order", "line_total", profit.alias("line_profit"))
+    versions = _one_per_source_time(feeds.products.where(F.col("last_updated").isNotNull()), "product_id").select(
+        "product_id", F.to_date("last_updated").alias("changed_on"), "last_updated", "price", "cost")
+    # The best seller is on a tenth of all lines.
+    joined = as_of_join(lines, versions, "product_id", F.col("order_date"), [F.col("changed_on"), F.col("last_updated")],
+                        hot_keys(feeds.items, "product_id"))
+    price, cost = F.col("version.price"), F.col("version.cost")
+    profit = (F.col("line_total") - cost * F.col("quantity")).cast("decimal(18,2)")
+    return joined.select("order_item_id", "order_id", "product_id", "order_date", price.alias("price_at_order"),
+                         cost.alias("cost_at_order"), "line_total", profit.alias("line_profit"))
 
 
 def products_impacted_since_mark(feeds: Feeds, mark: dt.datetime | None) -> DataFrame:

@@ -29,11 +29,12 @@ from tidemark.operators.merge import insert_missing
 from tidemark.operators.latest import greater_row, pick_one
 from tidemark.operators.scd2 import apply_run
 from tidemark.plans import history, incremental
-from tidemark.plans.bronze import load_feed, loaded_names
+from tidemark.plans.bronze import load_records, loaded_names
 from tidemark.plans.current import first_lines
 from tidemark.plans.incremental import Silver
 from tidemark.sources.feeds import FEED_TABLES, Feeds
-from tidemark.sources.landing import FEED_TABLE, extract_date
+from tidemark.session import materialize
+from tidemark.sources.landing import FEED_TABLE, extract_date, landed_records
 from tidemark.streaming.sinks import path_exists
 
 CUSTOMER_TEXTS = history.CUSTOMER_TEXTS
@@ -187,13 +188,13 @@ def store_history(spark: SparkSession, after: DataFrame, warehouse: Warehouse, t
     return _store(spark, after.where(F.col("is_current")), warehouse.folder("silver", f"{table}_current", run))
 
 
-def store_bronze(spark: SparkSession, landed: DataFrame, ledger: DataFrame, feed: str, warehouse: Warehouse,
+def store_bronze(spark: SparkSession, records: DataFrame, ledger: DataFrame, feed: str, warehouse: Warehouse,
                  now: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """Append one feed's new extracts to its bronze table and report what
-    became of each file; returns the new rows and the (feed, source_file) of
-    the loaded files."""
+    """Append one feed's new extracts, given as decoded records, to its bronze
+    table and report what became of each file; returns the new rows and the
+    (feed, source_file) of the loaded files."""
     table = FEED_TABLE[feed]
-    result = load_feed(landed, ledger.where(F.col("feed") == feed), feed, now)
+    result = load_records(records, ledger.where(F.col("feed") == feed), feed, now)
     rows = _store(spark, result.rows, warehouse.folder("bronze", table, now))
     files = _store(spark, result.files, warehouse.folder("reports", f"{table}_files", now))
     return rows, files.where(~F.col("rejected")).select(F.lit(feed).alias("feed"), "source_file")
@@ -210,7 +211,7 @@ def load_one_feed(spark: SparkSession, landed: DataFrame, feeds: Feeds, feed: st
     if earlier:
         stored = read_parts(spark, warehouse, "landing", archive, max(earlier))
         ledger = ledger.unionByName(stored.select(F.lit(feed).alias("feed"), "source_file").distinct())
-    rows, loaded = store_bronze(spark, landed, ledger, feed, warehouse, now)
+    rows, loaded = store_bronze(spark, materialize(landed_records(landed), "landed-records"), ledger, feed, warehouse, now)
     _store(spark, landed.join(loaded, "source_file", "left_semi"), warehouse.folder("landing", archive, now))
     return rows
 
@@ -241,11 +242,14 @@ def store_type1_customers(spark: SparkSession, feeds: Feeds, warehouse: Warehous
     return state
 
 
-def run_batch(spark: SparkSession, landed: DataFrame, state: State, warehouse: Warehouse,
-              now: dt.datetime) -> DataFrame:
+def run_batch(spark: SparkSession, landed: DataFrame, state: State, warehouse: Warehouse, now: dt.datetime,
+              records: DataFrame | None = None) -> DataFrame:
     """Run one batch at clock ``now`` on top of ``state``; returns (layer,
     table, rows) of the tables after the batch.  The ledger holds one row per
-    file, so skipping loaded files never scans the bronze tables."""
+    file, so skipping loaded files never scans the bronze tables.  ``records``
+    are the decoded records of ``landed``, if a caller has them stored."""
+    if records is None:
+        records = materialize(landed_records(landed), "landed-records")
     run_date, silver = now.date(), state.silver
     # KPI tables are refreshed after the silver tables: the next refresh picks
     # lines processed since this time, not those of this batch again.
@@ -254,7 +258,7 @@ def run_batch(spark: SparkSession, landed: DataFrame, state: State, warehouse: W
     def keep(layer: str, table: str, df: DataFrame) -> DataFrame:
         return _store(spark, df, warehouse.folder(layer, table, now))
 
-    loads = _in_turn(*[partial(store_bronze, spark, landed, state.ledger, feed, warehouse, now) for feed in FEED_TABLE])
+    loads = _in_turn(*[partial(store_bronze, spark, records, state.ledger, feed, warehouse, now) for feed in FEED_TABLE])
     new_rows = {table: rows for table, (rows, _) in zip(FEED_TABLE.values(), loads)}
     # Loaded extracts, also those without a record, join the ledger and leave
     # the landing area for the archive.  The ledger comes before any silver
@@ -330,8 +334,10 @@ def run_waiting_days(spark: SparkSession, landed: DataFrame, feeds: Feeds, wareh
     the batch before it stored.  Extracts without a valid date wait.  Returns
     the outcome of every batch."""
     dated = landed.withColumn("_day", extract_date(F.col("source_file"))).where(F.col("_day").isNotNull())
+    # The landing area is decoded once for all days.
+    records = materialize(landed_records(dated).withColumn("_day", extract_date(F.col("source_file"))), "landed-records")
     start = open_state(spark, warehouse, first) or starting_state(spark, feeds, warehouse)
-    files = [load_feed(dated.drop("_day"), start.ledger.where(F.col("feed") == feed), feed, first).files
+    files = [load_records(records.drop("_day"), start.ledger.where(F.col("feed") == feed), feed, first).files
              for feed in FEED_TABLE]
     accepted = reduce(lambda a, b: a.unionByName(b), files).where(~F.col("rejected"))
     # One value per business day.
@@ -340,7 +346,8 @@ def run_waiting_days(spark: SparkSession, landed: DataFrame, feeds: Feeds, wareh
         now = first + dt.timedelta(days=n)
         if now not in _runs(spark, warehouse, "reports", OUTCOME):
             state = open_state(spark, warehouse, now)
-            run_batch(spark, dated.where(F.col("_day") == F.lit(day)).drop("_day"), state, warehouse, now)
+            of_day = F.col("_day") == F.lit(day)
+            run_batch(spark, dated.where(of_day).drop("_day"), state, warehouse, now, records.where(of_day).drop("_day"))
     return read_parts(spark, warehouse, "reports", OUTCOME, first + dt.timedelta(days=len(days)))
 
 

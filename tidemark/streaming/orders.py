@@ -113,6 +113,12 @@ def intake_stream(orders: DataFrame) -> DataFrame:
 INTAKE_SCHEMA = StructType([
     StructField("order_date", DateType()), StructField("order_id", LongType()), StructField("records", LongType()),
     StructField("first_ingested", TimestampNTZType()), StructField("last_ingested", TimestampNTZType())])
+# The state is stored in a folder per month of the order date.
+STORED_INTAKE = StructType([*INTAKE_SCHEMA.fields, StructField("month", StringType())])
+
+
+def month_of(date: str) -> Column:
+    return F.date_format(date, "yyyy-MM")
 
 
 def daily_intake(pairs: DataFrame) -> DataFrame:
@@ -130,19 +136,20 @@ def start_daily_intake(spark: SparkSession, paths: StreamPaths, schema: StructTy
     agg = intake_stream(read_stream(spark, paths, schema))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*INTAKE_SCHEMA.names), paths.sink_dir, batch_id, partition_by=["order_date"])
+        write_batch(batch.select(*INTAKE_SCHEMA.names, month_of("order_date").alias("month")), paths.sink_dir, batch_id, partition_by=["month"])
         if updates_dir:
-            # The days a batch touches are bounded by the calendar; reading
-            # only their partitions keeps each update proportional to them.
+            # The days a batch touches are bounded by the calendar; only the
+            # folders of their months are read.
             days = [r[0] for r in batch.select("order_date").distinct().collect()]
-            log = read_log(spark, paths.sink_dir, INTAKE_SCHEMA).where(F.col("order_date").isin(days))
+            months = sorted({f"{day:%Y-%m}" for day in days})
+            log = read_log(spark, paths.sink_dir, STORED_INTAKE).where(F.col("month").isin(months) & F.col("order_date").isin(days))
             write_batch(daily_intake(latest_state(log, ["order_date", "order_id"])), updates_dir, batch_id)
 
     return _run(agg.writeStream.outputMode("update").foreachBatch(sink), paths, once)
 
 
 def intake_table(spark: SparkSession, sink_dir: str) -> DataFrame:
-    state = latest_state(read_log(spark, sink_dir, INTAKE_SCHEMA), ["order_date", "order_id"])
+    state = latest_state(read_log(spark, sink_dir, STORED_INTAKE), ["order_date", "order_id"])
     return daily_intake(state)
 
 
