@@ -161,6 +161,13 @@ def silver_contract_violations(spark: SparkSession, tables_dir: str, quarantine_
     return quality.silver_contract_violations(feeds)
 
 
+def order_cleansing_gate(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every received order record once, cleaned, with the rules it breaks.  With ``output_dir`` valid records are
+    written there as ``clean_orders`` and all others as ``quarantined_orders``."""
+    folders = (f"{output_dir}/clean_orders", f"{output_dir}/quarantined_orders") if output_dir else ()
+    return quality.order_cleansing_gate(_feeds(spark, tables_dir), *folders)
+
+
 def customer_email_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """E-mail addresses (trimmed, lower-cased) held by several customers."""
     return quality.customer_email_conflicts(_feeds(spark, tables_dir))
@@ -210,6 +217,11 @@ def price_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.price_change_history(_feeds(spark, tables_dir))
 
 
+def price_period_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales of every period in which a product's list price stayed the same."""
+    return analytics.price_period_sales(_feeds(spark, tables_dir))
+
+
 def segment_transitions_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers moving between segments per month of the change."""
     return analytics.segment_transitions_monthly(_feeds(spark, tables_dir))
@@ -324,6 +336,11 @@ def silver_order_items_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.silver_order_items_load(_feeds(spark, tables_dir))
 
 
+def silver_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version that a run opened or closed in the silver tables, and every order line it stored."""
+    return history.silver_change_feed(_feeds(spark, tables_dir))
+
+
 def customer_changes_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Why each customer version was opened: new, or which tracked texts changed against the version it
     replaced."""

@@ -106,6 +106,31 @@ def price_change_history(feeds: Feeds) -> DataFrame:
                           F.col("price").alias("new_price"), pct.cast("decimal(10,2)").alias("change_pct"))
 
 
+def price_period_sales(feeds: Feeds) -> DataFrame:
+    """Lines, units and revenue of every period in which a product's list price
+    stayed the same, and units per day.
+
+    An order counts for the period in which it was created.  A product's last
+    period ends with the latest order that is counted anywhere."""
+    p = feeds.products.where(F.col("last_updated").isNotNull() & F.col("price").isNotNull() & F.col("product_id").isNotNull())
+    in_turn = Window.partitionBy("product_id").orderBy("last_updated")
+    starts = _one_per_source_time(p, "product_id").withColumn("_old", F.lag("price").over(in_turn)).where(
+        F.col("_old").isNull() | (F.col("_old") != F.col("price")))
+    periods = starts.select("product_id", F.col("last_updated").alias("period_from"), F.lead("last_updated").over(in_turn).alias("period_to"), "price")
+    cur = current_orders(feeds.orders).where(F.col("order_date").isNotNull() & ~is_cancelled()).select("order_id", "created_at")
+    lines = first_lines(feeds.items).join(cur, "order_id").select("product_id", "created_at", "quantity", line_total().alias("line_total"))
+    placed = as_of_join(lines, periods, "product_id", F.col("created_at"), [F.col("period_from")], hot_keys(feeds.items, "product_id"))
+    sales = placed.groupBy("product_id", F.col("version.period_from").alias("period_from")).agg(
+        F.count("*").alias("lines"), F.sum(F.coalesce("quantity", F.lit(0))).alias("units"), F.sum("line_total").alias("revenue"))
+    micros = [F.unix_micros(F.col(column).cast("timestamp")) for column in ("period_from", "_until")]
+    days = (micros[1] - micros[0]) / F.lit(86_400_000_000)
+    units = F.coalesce("units", F.lit(0)).cast("bigint")
+    found = periods.join(sales, ["product_id", "period_from"], "left")
+    return found.withColumn("_until", F.coalesce("period_to", lines.agg(F.max("created_at")).scalar())).select(
+        "product_id", "period_from", "period_to", "price", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"), units.alias("units"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(18,2)").alias("revenue"), F.when(days > 0, units / days).alias("units_per_day"))
+
+
 def segment_transitions_monthly(feeds: Feeds) -> DataFrame:
     """Customers moving between segments per month of the change."""
     c = feeds.customers

@@ -20,11 +20,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import (STATUS_KEYS, UNKNOWN, UNKNOWN_KEY, line_total, open_end_timestamp,
                                             status_key)
+from tidemark.operators.contract import enforced
 from tidemark.operators.merge import insert_missing
 from tidemark.operators.latest import greater_row, pick_one
 from tidemark.operators.scd2 import apply_run
@@ -54,11 +55,13 @@ def customers_run(prior: DataFrame, batch: DataFrame, run_date: dt.date) -> Data
     return apply_run(
         prior, picks, key="customer_id", surrogate="customer_key",
         tracked=history.customer_tracked(), tracked_of_history=history.customer_tracked(),
-        close={"effective_to_date": F.date_sub(F.lit(run_date), 1), "is_current": F.lit(False)},
+        close={"effective_to_date": F.date_sub(F.lit(run_date), 1), "is_current": F.lit(False),
+               "updated_timestamp": F.col("_pick.ingestion_timestamp")},
         new_version={"customer_key": F.lit(None).cast("bigint"), "customer_id": F.col("customer_id"),
                      **{c: F.col(c) for c in CUSTOMER_TEXTS},
                      "effective_from_date": F.to_date("last_updated"),
-                     "effective_to_date": F.lit(None).cast("date"), "is_current": F.lit(True)})
+                     "effective_to_date": F.lit(None).cast("date"), "is_current": F.lit(True),
+                     "created_timestamp": F.col("ingestion_timestamp"), "updated_timestamp": F.lit(None).cast("timestamp_ntz")})
 
 
 def products_run(prior: DataFrame, batch: DataFrame, run_date: dt.date) -> DataFrame:
@@ -68,11 +71,13 @@ def products_run(prior: DataFrame, batch: DataFrame, run_date: dt.date) -> DataF
     return apply_run(
         prior, picks, key="product_id", surrogate="product_key",
         tracked=history.product_tracked(), tracked_of_history=history.product_tracked(),
-        close={"effective_to_date": F.date_sub(F.lit(run_date), 1), "is_current": F.lit(False)},
+        close={"effective_to_date": F.date_sub(F.lit(run_date), 1), "is_current": F.lit(False),
+               "updated_timestamp": F.col("_pick.ingestion_timestamp")},
         new_version={"product_key": F.lit(None).cast("bigint"), "product_id": F.col("product_id"),
                      **{c: F.col(c) for c in PRODUCT_VALUES},
                      "effective_from_date": F.to_date("last_updated"),
-                     "effective_to_date": F.lit(None).cast("date"), "is_current": F.lit(True)})
+                     "effective_to_date": F.lit(None).cast("date"), "is_current": F.lit(True),
+                     "created_timestamp": F.col("ingestion_timestamp"), "updated_timestamp": F.lit(None).cast("timestamp_ntz")})
 
 
 def orders_run(prior: DataFrame, batch: DataFrame, customers: DataFrame) -> DataFrame:
@@ -87,13 +92,15 @@ def orders_run(prior: DataFrame, batch: DataFrame, customers: DataFrame) -> Data
     return apply_run(
         prior, picks, key="order_id", surrogate="order_sk",
         tracked=history.order_tracked(), tracked_of_history=history.order_tracked(),
-        close={"effective_to_timestamp": F.col("_pick.created_at"), "is_current": F.lit(False)},
+        close={"effective_to_timestamp": F.col("_pick.created_at"), "is_current": F.lit(False),
+               "processed_timestamp": F.col("_pick.ingestion_timestamp")},
         new_version={"order_sk": F.lit(None).cast("bigint"), "order_id": F.col("order_id"),
                      "customer_key": F.col("customer_key"), "order_date": F.col("order_date"),
                      "status_key": status_key(), "order_status": F.col("order_status"),
                      "total_amount": F.col("total_amount"), "payment_method": F.col("payment_method"),
                      "created_at": F.col("created_at"), "effective_from_timestamp": F.col("created_at"),
-                     "effective_to_timestamp": open_end_timestamp(), "is_current": F.lit(True)})
+                     "effective_to_timestamp": open_end_timestamp(), "is_current": F.lit(True),
+                     "processed_timestamp": F.col("ingestion_timestamp")})
 
 
 def waiting_lines(bronze_items: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -179,11 +186,24 @@ def _store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def silver_rules(columns: list[str]) -> dict[str, Column]:
+    """What no row of a stored silver table may be, by the table's columns:
+    keys, validity and audit times are never missing, and a status fits."""
+    required = {"customer_key", "customer_id", "product_id", "order_sk", "order_id", "order_item_id", "status_key", "effective_from_date",
+                "effective_from_timestamp", "effective_to_timestamp", "is_current", "created_timestamp", "processed_timestamp", "line_total"}
+    rules = {f"null {column}": F.col(column).isNull() for column in columns if column in required}
+    if "order_status" in columns:
+        rules["long order_status"] = F.char_length("order_status") > history.MAX_STATUS_LENGTH
+    return rules
+
+
 def store_history(spark: SparkSession, after: DataFrame, warehouse: Warehouse, table: str,
                   run: dt.datetime) -> DataFrame:
     """Store the outcome of one run over the current versions: the versions
     it closed are appended to the closed part, the rest become the current
-    part.  Returns the current part."""
+    part.  Returns the current part.  Nothing is stored if a row breaks the
+    table's rules."""
+    after = enforced(after, silver_rules(after.columns))
     _store(spark, after.where(~F.col("is_current")), warehouse.folder("silver", f"{table}_closed", run))
     return _store(spark, after.where(F.col("is_current")), warehouse.folder("silver", f"{table}_current", run))
 
@@ -285,7 +305,7 @@ def run_batch(spark: SparkSession, landed: DataFrame, state: State, warehouse: W
         lambda: keep("silver", "order_status", order_status_table(spark, state.statuses)))
     new_items, still_waiting = items_run(silver.items, batch.items, state.waiting, orders,
                                          read_history(spark, warehouse, "silver_products", now), run_date, now)
-    _in_turn(lambda: keep("silver", "silver_order_items", new_items),
+    _in_turn(lambda: keep("silver", "silver_order_items", enforced(new_items, silver_rules(new_items.columns))),
               lambda: keep("silver", "waiting_order_lines", still_waiting))
 
     after = read_silver(spark, warehouse, now)

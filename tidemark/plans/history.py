@@ -67,6 +67,12 @@ def customer_set_aside(feeds: Feeds) -> DataFrame:
     return feeds.customers.where(~_is_dated("customer_id"))
 
 
+def _followed(versions: DataFrame, key: str) -> DataFrame:
+    """Add ``_next_loaded``, when the record was loaded that replaced a
+    version."""
+    return versions.withColumn("_next_loaded", F.lead("ingestion_timestamp").over(Window.partitionBy(key).orderBy("run_date")))
+
+
 def _opened_customers(feeds: Feeds) -> DataFrame:
     picks = _run_picks(feeds.customers.where(_is_dated("customer_id")), "customer_id", "last_updated")
     return replay_versions(picks, "customer_id", "run_date", customer_tracked())
@@ -74,7 +80,7 @@ def _opened_customers(feeds: Feeds) -> DataFrame:
 
 def customer_versions(feeds: Feeds) -> DataFrame:
     """All customer versions with their opening run and the next one's."""
-    return assign_keys(_opened_customers(feeds), "run_date", "customer_id", "customer_key")
+    return assign_keys(_followed(_opened_customers(feeds), "customer_id"), "run_date", "customer_id", "customer_key")
 
 
 def _date_history() -> list[Column]:
@@ -83,6 +89,17 @@ def _date_history() -> list[Column]:
             F.col("_next_run").isNull().alias("is_current")]
 
 
+def dimension_times() -> list[Column]:
+    """When the load ran that opened a stored customer or product version, and
+    when the one ran that replaced it."""
+    return [F.col("ingestion_timestamp").alias("created_timestamp"), F.col("_next_loaded").alias("updated_timestamp")]
+
+
+def order_times() -> list[Column]:
+    """When the load ran that last opened or closed a stored order version."""
+    return [F.coalesce("_next_loaded", "ingestion_timestamp").alias("processed_timestamp")]
+
+
 def silver_customers_history(feeds: Feeds) -> DataFrame:
     """Type-2 customer history: a version per change of the six tracked
     texts (trimmed, lower-cased); a replaced version ends the day before
@@ -90,8 +107,8 @@ def silver_customers_history(feeds: Feeds) -> DataFrame:
     return customers_table(customer_versions(feeds))
 
 
-def customers_table(v: DataFrame) -> DataFrame:
-    return v.select("customer_key", "customer_id", *CUSTOMER_TEXTS, *_date_history())
+def customers_table(v: DataFrame, *times: Column) -> DataFrame:
+    return v.select("customer_key", "customer_id", *CUSTOMER_TEXTS, *_date_history(), *times)
 
 
 def product_set_aside(feeds: Feeds) -> DataFrame:
@@ -105,7 +122,7 @@ def _opened_products(feeds: Feeds) -> DataFrame:
 
 
 def product_versions(feeds: Feeds) -> DataFrame:
-    return assign_keys(_opened_products(feeds), "run_date", "product_id", "product_key")
+    return assign_keys(_followed(_opened_products(feeds), "product_id"), "run_date", "product_id", "product_key")
 
 
 def silver_products_history(feeds: Feeds) -> DataFrame:
@@ -114,8 +131,8 @@ def silver_products_history(feeds: Feeds) -> DataFrame:
     return products_table(product_versions(feeds))
 
 
-def products_table(v: DataFrame) -> DataFrame:
-    return v.select("product_key", "product_id", *PRODUCT_VALUES, *_date_history())
+def products_table(v: DataFrame, *times: Column) -> DataFrame:
+    return v.select("product_key", "product_id", *PRODUCT_VALUES, *_date_history(), *times)
 
 
 def order_set_aside(feeds: Feeds) -> DataFrame:
@@ -136,7 +153,7 @@ def order_versions(feeds: Feeds, customers: DataFrame | None = None) -> DataFram
     """Order versions with run dates, resolved customer and status keys.
     ``customers`` are the customer versions (built from the feeds if not
     given)."""
-    versions = _opened_orders(feeds).withColumn("_next_created", F.lead("created_at").over(
+    versions = _followed(_opened_orders(feeds), "order_id").withColumn("_next_created", F.lead("created_at").over(
         Window.partitionBy("order_id").orderBy("run_date")))
     # Customer key current after the same day's customer run: an equi-join
     # on the customer with a run-range condition; each order version meets
@@ -184,13 +201,13 @@ def silver_orders_history(feeds: Feeds) -> DataFrame:
     return orders_table(order_versions(feeds))
 
 
-def orders_table(v: DataFrame) -> DataFrame:
+def orders_table(v: DataFrame, *times: Column) -> DataFrame:
     return v.select(
         "order_sk", "order_id", "customer_key", "order_date", status_key().alias("status_key"),
         "order_status", "total_amount", "payment_method", "created_at",
         F.col("created_at").alias("effective_from_timestamp"),
         F.coalesce(F.col("_next_created"), open_end_timestamp()).alias("effective_to_timestamp"),
-        F.col("_next_run").isNull().alias("is_current"))
+        F.col("_next_run").isNull().alias("is_current"), *times)
 
 
 def silver_order_items_load(feeds: Feeds) -> DataFrame:
@@ -232,6 +249,25 @@ def order_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
                          line_total().alias("line_total"), "load_date")
 
 
+def silver_change_feed(feeds: Feeds) -> DataFrame:
+    """What every run changed in the silver tables: a row for each version it
+    opened, for each version it closed, and for each order line it stored."""
+    v = all_versions(feeds, materialize=True)
+    opened_and_closed = F.explode(F.array(*[F.struct(F.lit(change).alias("change"), F.col(run).alias("changed_on")) for change, run in (
+        ("opened", "run_date"), ("closed", "_next_run"))]))
+    changes = [versions.select(F.lit(table).alias("table_name"), F.col(surrogate).alias("version_key"), opened_and_closed.alias("_change"), F.col(key).alias("business_id")).select(
+        "table_name", "version_key", "_change.*", "business_id").where(F.col("changed_on").isNotNull()) for table, versions, surrogate, key in (
+            ("customers", v.customers, "customer_key", "customer_id"), ("products", v.products, "product_key", "product_id"), ("orders", v.orders, "order_sk", "order_id"))]
+    # A line is stored as soon as one of its rows names an order with a version.
+    known = v.orders.groupBy("order_id").agg(F.min("run_date").alias("known_from"))
+    received = feeds.items.where(F.col("order_item_id").isNotNull()).groupBy("order_item_id", "order_id").agg(
+        F.min(F.to_date("ingestion_timestamp")).alias("received"))
+    lines = received.join(known, "order_id").groupBy("order_item_id").agg(F.min(F.greatest("received", "known_from")).alias("changed_on"))
+    changes.append(lines.select(F.lit("order_items").alias("table_name"), F.col("order_item_id").alias("version_key"), F.lit("opened").alias("change"),
+                                "changed_on", F.col("order_item_id").alias("business_id")))
+    return reduce(lambda a, b: a.unionByName(b), changes)
+
+
 def customer_changes_by_run(feeds: Feeds) -> DataFrame:
     """Why each customer version was opened: new, or which tracked texts
     changed against the version it replaced."""

@@ -78,21 +78,23 @@ def silver_at(v: history.Versions, items: DataFrame, through: dt.date | None) ->
     all runs.  History only grows, so the earlier state is the versions
     opened by then, with a version closed only if its successor had opened
     by then."""
+    def tables(customers: DataFrame, products: DataFrame, orders: DataFrame, lines: DataFrame) -> Silver:
+        return Silver(history.customers_table(customers, *history.dimension_times()), history.products_table(products, *history.dimension_times()),
+                      history.orders_table(orders, *history.order_times()), lines)
+
     if through is None:
-        return Silver(history.customers_table(v.customers), history.products_table(v.products),
-                      history.orders_table(v.orders), items)
+        return tables(v.customers, v.products, v.orders, items)
     day = F.lit(through)
 
     def cut(df: DataFrame) -> DataFrame:
         later = F.col("_next_run") > day
         return df.where(F.col("run_date") <= day).withColumn(
-            "_next_run", F.when(later, F.lit(None).cast("date")).otherwise(F.col("_next_run")))
+            "_next_loaded", F.when(~later, F.col("_next_loaded"))).withColumn("_next_run", F.when(~later, F.col("_next_run")))
 
     orders = cut(v.orders)
     orders = orders.withColumn("_next_created", F.when(F.col("_next_run").isNull(), F.lit(None)).otherwise(
         F.col("_next_created")))
-    return Silver(history.customers_table(cut(v.customers)), history.products_table(cut(v.products)),
-                  history.orders_table(orders), items.where(F.col("load_date") <= day))
+    return tables(cut(v.customers), cut(v.products), orders, items.where(F.col("load_date") <= day))
 
 
 def _max_or(df: DataFrame | None, column: str, floor):
