@@ -6,9 +6,11 @@ import tempfile
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.operators.latest import first_per_key, latest_per_key, pick_one
 from tidemark.streaming import orders as streams
+from tidemark.streaming import sinks
 from tidemark.streaming.landing import LandingPaths, ledger_table, repeated_files, start_landing_ingest
 from tests.compare import spark_rows
 from tests.conftest import data_dir
@@ -82,6 +84,24 @@ def test_item_dedupe_keeps_first_arrival(spark):
     assert spark_rows(got) == spark_rows(want)
 
 
+def test_snapshots_replace_the_batches_they_cover(spark, tmp_path, monkeypatch):
+    schema = StructType([StructField("k", LongType()), StructField("v", LongType())])
+    table, log = str(tmp_path / "table"), str(tmp_path / "log")
+    monkeypatch.setattr(sinks, "BATCHES_PER_SNAPSHOT", 3)
+    for batch in range(8):
+        rows = spark.createDataFrame([(k, batch) for k in range(batch % 3, 5)], schema)
+        sinks.compact_if_due(spark, table, schema, batch, ["k"])
+        sinks.compact_if_due(spark, log, schema, batch)
+        sinks.write_batch(rows, table, batch)
+        sinks.write_batch(rows, log, batch)
+    found = sinks.read_log(spark, table, schema)
+    assert {row.k: row.v for row in sinks.latest_state(found, ["k"]).collect()} == {0: 6, 1: 7, 2: 7, 3: 7, 4: 7}
+    # Batches 0 to 5 come from the snapshot; of their rows only the newest are left.
+    assert not any("/batch=2/" in name or "upto=2" in name for name in found.inputFiles())
+    assert found.where("batch <= 5").count() == 5
+    assert sinks.read_log(spark, log, schema).count() == sum(5 - batch % 3 for batch in range(8))
+
+
 HEADER = "order_id,customer_id,order_date,order_status,total_amount,payment_method,created_at"
 
 

@@ -120,7 +120,11 @@ def items_run(loaded: DataFrame, batch_items: DataFrame, waiting: DataFrame, ord
     others keep waiting.  The cost follows the batch and the waiting lines,
     not the size of the line table."""
     received = first_lines(waiting.unionByName(batch_items.select(*waiting.columns)))
-    # The ids of all loaded lines meet the small batch first, so they need no shuffle.
+    # Line ids mostly grow from day to day: the bounds of this run's ids let the
+    # scan skip the stored parts that hold only lower or higher ones.  The ids
+    # that are left meet the small batch first, so they need no shuffle.
+    low, high = received.agg(F.min("order_item_id"), F.max("order_item_id")).first()
+    loaded = loaded.where(F.col("order_item_id").between(F.lit(low).cast("bigint"), F.lit(high).cast("bigint")))
     seen = loaded.select("order_item_id").join(received.select("order_item_id"), "order_item_id", "left_semi")
     candidates = received.join(seen, "order_item_id", "left_anti")
     # The current version of each order; should a key ever hold two, the

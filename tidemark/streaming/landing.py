@@ -27,7 +27,7 @@ from tidemark.operators.latest import pick_one
 from tidemark.plans.bronze import load_records
 from tidemark.session import file_system
 from tidemark.sources.landing import FEED_TABLE, LAYOUT, feed_of, landed_records, numbered_lines, text_lines
-from tidemark.streaming.sinks import read_log, write_batch
+from tidemark.streaming.sinks import compact_if_due, read_log, write_batch
 
 LEDGER_SCHEMA = StructType([
     StructField("source_file", StringType()), StructField("feed", StringType()), StructField("status", StringType()),
@@ -83,6 +83,7 @@ def start_landing_ingest(spark: SparkSession, paths: LandingPaths, loaded: DataF
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         # A batch begins only after all earlier ones are committed.
+        compact_if_due(spark, paths.ledger_dir, LEDGER_SCHEMA, batch_id)
         archive_loaded(spark, paths, batch_id)
         ledger = read_log(spark, paths.ledger_dir, LEDGER_SCHEMA).where(F.col("batch") < batch_id)
         known = loaded.unionByName(ledger.where(F.col("feed").isNotNull()).select("feed", "source_file"))

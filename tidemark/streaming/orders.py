@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DecimalType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
-from tidemark.streaming.sinks import latest_state, read_log, write_batch
+from tidemark.streaming.sinks import compact_if_due, latest_state, read_log, write_batch
 
 # Keyed state can outgrow memory at scale; RocksDB keeps it on local disk
 # and checkpoints it with each micro-batch.
@@ -63,7 +63,10 @@ def _latest_struct(schema: StructType, first: list[str]) -> Column:
 
 # -- order_status_stream_upsert ---------------------------------------------
 
-ORDER_STATE_COLUMNS = ["order_id", "order_status", "total_amount", "last_ingested", "records"]
+ORDER_STATE_SCHEMA = StructType([
+    StructField("order_id", LongType()), StructField("order_status", StringType()),
+    StructField("total_amount", DecimalType(10, 2)), StructField("last_ingested", TimestampNTZType()),
+    StructField("records", LongType())])
 
 
 def order_state_stream(orders: DataFrame) -> DataFrame:
@@ -87,17 +90,14 @@ def start_order_upsert(spark: SparkSession, paths: StreamPaths, schema: StructTy
     agg = order_state_stream(read_stream(spark, paths, schema))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        compact_if_due(spark, paths.sink_dir, ORDER_STATE_SCHEMA, batch_id, ["order_id"])
         write_batch(_order_state_rows(batch), paths.sink_dir, batch_id)
 
     return _run(agg.writeStream.outputMode("update").foreachBatch(upsert), paths, once)
 
 
 def order_state_table(spark: SparkSession, sink_dir: str) -> DataFrame:
-    schema = StructType([
-        StructField("order_id", LongType()), StructField("order_status", StringType()),
-        StructField("total_amount", DecimalType(10, 2)), StructField("last_ingested", TimestampNTZType()),
-        StructField("records", LongType())])
-    return latest_state(read_log(spark, sink_dir, schema), ["order_id"])
+    return latest_state(read_log(spark, sink_dir, ORDER_STATE_SCHEMA), ["order_id"])
 
 
 # -- streaming_daily_order_intake -------------------------------------------
@@ -136,6 +136,7 @@ def start_daily_intake(spark: SparkSession, paths: StreamPaths, schema: StructTy
     agg = intake_stream(read_stream(spark, paths, schema))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        compact_if_due(spark, paths.sink_dir, STORED_INTAKE, batch_id, ["order_date", "order_id"], ["month"])
         write_batch(batch.select(*INTAKE_SCHEMA.names, month_of("order_date").alias("month")), paths.sink_dir, batch_id, partition_by=["month"])
         if updates_dir:
             # The days a batch touches are bounded by the calendar; only the
@@ -155,8 +156,12 @@ def intake_table(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 # -- streaming_item_dedupe --------------------------------------------------
 
-ITEM_COLUMNS = ["order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount_percent",
-                "ingestion_timestamp"]
+ITEM_SCHEMA = StructType([
+    StructField("order_item_id", LongType()), StructField("order_id", LongType()),
+    StructField("product_id", LongType()), StructField("quantity", LongType()),
+    StructField("unit_price", DecimalType(10, 2)), StructField("discount_percent", DecimalType(5, 2)),
+    StructField("ingestion_timestamp", TimestampNTZType())])
+ITEM_COLUMNS = ITEM_SCHEMA.names
 
 
 def first_arrival_stream(items: DataFrame) -> DataFrame:
@@ -175,15 +180,11 @@ def start_item_dedupe(spark: SparkSession, paths: StreamPaths, schema: StructTyp
     agg = first_arrival_stream(read_stream(spark, paths, schema))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        compact_if_due(spark, paths.sink_dir, ITEM_SCHEMA, batch_id, ["order_item_id"])
         write_batch(batch.select(*[F.col(f"first.{c}").alias(c) for c in ITEM_COLUMNS]), paths.sink_dir, batch_id)
 
     return _run(agg.writeStream.outputMode("update").foreachBatch(sink), paths, once)
 
 
 def item_table(spark: SparkSession, sink_dir: str) -> DataFrame:
-    schema = StructType([
-        StructField("order_item_id", LongType()), StructField("order_id", LongType()),
-        StructField("product_id", LongType()), StructField("quantity", LongType()),
-        StructField("unit_price", DecimalType(10, 2)), StructField("discount_percent", DecimalType(5, 2)),
-        StructField("ingestion_timestamp", TimestampNTZType())])
-    return latest_state(read_log(spark, sink_dir, schema), ["order_item_id"])
+    return latest_state(read_log(spark, sink_dir, ITEM_SCHEMA), ["order_item_id"])
