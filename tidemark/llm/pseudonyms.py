@@ -9,6 +9,8 @@ their ranges.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,9 @@ ADDRESS = r"(?<![\p{L}\p{N}.])(?:\d{1,3}\.){3}\d{1,3}(?![\p{L}\p{N}]|\.\d)"
 ISO_DATE = rf"{EDGE[0]}\d{{4}}-\d\d-\d\d{EDGE[1]}"
 DATE = rf"{EDGE[0]}\d\d([./])\d\d\1\d{{4}}{EDGE[1]}"
 CARD = rf"{EDGE[0]}\d(?:[ -]?\d){{12,18}}{EDGE[1]}"
-# Days that a date moves within: 270 * 270, about two centuries.
-DATE_DAYS = 270
+# Days after the 28th that every year has, as month and day.
+LATE_DAYS = [f"{month:02}{day}" for month in range(1, 13) for day in (29, 30, 31)
+             if month != 2 and (day < 31 or month in (1, 3, 5, 7, 8, 10, 12))]
 ANY = "|".join([EMAIL, PHONE, SECRET, ADDRESS, ISO_DATE, DATE.replace(r"\1", "[./]").replace("([./])", "[./]"), CARD])
 # Letters and hexadecimal digits as digits of their number system.
 LETTERS, AS_DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789abcdefghijklmnop"
@@ -117,16 +120,60 @@ def _new_address(value: Column, key: str) -> Column:
     return bind(octets, moved)
 
 
-def _new_date(value: Column, pattern: str, key: str) -> Column:
-    """The date within its span of about two centuries; null if invalid."""
-    side = F.lit(DATE_DAYS).cast("bigint")
+def _new_date(value: Column, key: str) -> Column:
+    """Another date of the same century, written alike; invalid dates stay, and
+    so does 29 February of a year that ends in 00.
+
+    Whether the day or the month comes first is only plain when the day is above
+    12.  So dates are permuted among those that can be read the same way: both
+    numbers up to 12, days up to the 28th, later days, and 29 February.  In each
+    of these groups every year (or every leap year) has equally many dates, so
+    the numbers of a group have no gap."""
+    def two(number: Column) -> Column:
+        return F.lpad(number.cast("string"), 2, "0")
+
+    def moved(parts: Column) -> Column:
+        """``parts``: the year, then the other two numbers as written."""
+        year, a, b = (parts[k] for k in range(3))
+        day, month = F.greatest(a, b), F.least(a, b)
+        in_century, century = F.pmod(year, F.lit(100)), F.call_function("div", year, F.lit(100)).cast("bigint")
+        late = F.array_position(F.array(*map(F.lit, LATE_DAYS)), F.concat(two(month), two(day))) - 1
+
+        def dealt(place: Column, per_year: int, high: int, low: int, group: str, turn: Column = in_century) -> Column:
+            number = permuted(turn * per_year + place, F.lit(high).cast("bigint"), F.lit(low).cast("bigint"), f"{key}:date:{group}")
+            return bind(number, lambda n: F.struct(F.call_function("div", n, F.lit(per_year)).alias("turn"), F.pmod(n, F.lit(per_year)).alias("place")))
+
+        def written(new_year: Column, first: Column, second: Column) -> Column:
+            full = F.lpad((century * 100 + new_year).cast("string"), 4, "0")
+            mark = F.substring(value, 3, 1)
+            return F.when(value.contains("-"), F.concat_ws("-", full, two(first), two(second))).otherwise(
+                F.concat(two(first), mark, two(second), mark, full))
+
+        def in_order(new_year: Column, new_month: Column, new_day: Column) -> Column:
+            return F.when(a <= 12, written(new_year, new_month, new_day)).otherwise(written(new_year, new_day, new_month))
+
+        def twelfth(new: Column) -> Column:
+            return written(new["turn"], F.call_function("div", new["place"], F.lit(12)) + 1, F.pmod(new["place"], F.lit(12)) + 1)
+
+        def usual(new: Column) -> Column:
+            return in_order(new["turn"], F.call_function("div", new["place"], F.lit(16)) + 1, F.pmod(new["place"], F.lit(16)) + 13)
+
+        def last(new: Column) -> Column:
+            found = F.element_at(F.array(*map(F.lit, LATE_DAYS)), (new["place"] + 1).cast("int"))
+            return in_order(new["turn"], F.substring(found, 1, 2), F.substring(found, 3, 2))
 
-    def moved(day: Column) -> Column:
-        number = F.datediff(day, F.lit("1900-01-01").cast("date")).cast("bigint")
-        within = F.pmod(number, side * side)
-        return F.date_format(F.date_add(day, (permuted(within, side, side, f"{key}:date") - within).cast("int")), pattern)
+        valid = (year >= 100) & (month >= 1) & (month <= 12) & ~(value.contains("-") & (a > 12))
+        leap = (month == 2) & (day == 29) & (F.pmod(year, F.lit(4)) == 0) & (in_century > 0)
+        return (F.when(~valid, value)
+                .when(day <= 12, bind(dealt((a - 1) * 12 + b - 1, 144, 120, 120, "12"), twelfth))
+                .when(day <= 28, bind(dealt((month - 1) * 16 + day - 13, 192, 120, 160, "28"), usual))
+                .when(late >= 0, bind(dealt(late, len(LATE_DAYS), 50, 58, "31"), last))
+                .when(leap, bind(dealt(F.lit(0), 1, 4, 6, "leap", F.call_function("div", in_century, F.lit(4)) - 1),
+                                 lambda new: in_order((new["turn"] + 1) * 4, F.lit(2), F.lit(29))))
+                .otherwise(value))
 
-    return bind(F.try_to_date(value, pattern), moved)
+    numbers = F.transform(F.split(value, "[-./]"), lambda part: part.cast("bigint"))
+    return bind(numbers, lambda part: bind(F.when(value.contains("-"), part).otherwise(F.array(part[2], part[0], part[1])), moved))
 
 
 def _new_email(value: Column, key: str) -> Column:
@@ -142,14 +189,12 @@ def pseudonym(value: Column, key: str) -> Column:
     def whole(pattern: str) -> Column:
         return value.rlike(f"^(?:{pattern})$")
 
-    dates = [_new_date(value, pattern, key) for pattern in ("dd.MM.yyyy", "MM.dd.yyyy", "dd/MM/yyyy", "MM/dd/yyyy")]
     return (F.when(value.contains("@"), _new_email(value, key))
             .when(value.startswith("+"), F.concat(F.regexp_extract(value, r"^\+\d{1,3}?(?=[ .(-]|\d{2,4}[ .-])", 0),
                                                   _new_digits(F.regexp_replace(value, r"^\+\d{1,3}?(?=[ .(-]|\d{2,4}[ .-])", ""), key)))
             .when(whole(SECRET), permuted_digits(value, 16, key))
             .when(whole(ADDRESS), _new_address(value, key))
-            .when(whole(ISO_DATE), F.coalesce(_new_date(value, "yyyy-MM-dd", key), value))
-            .when(whole(DATE), F.coalesce(*dates, value))
+            .when(whole(ISO_DATE) | whole(DATE), _new_date(value, key))
             .otherwise(_new_card(value, key)))
 
 
@@ -172,6 +217,7 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
                               "n_replaced": F.when(F.col("_new").isNull(), 0).otherwise(changed)}).drop("_new")
 
 
-def documents_pseudonymized(spark: SparkSession, tables_dir: str, key: str = "tidemark") -> DataFrame:
-    """Every document's text with its personal data replaced."""
-    return pseudonymize(spark.read.parquet(f"{tables_dir}/documents.parquet"), key).select("doc_id", "text", "n_replaced")
+def documents_pseudonymized(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """Every document's text with its personal data replaced.  Without a key a
+    new random one is taken, so values are linked within this result alone."""
+    return pseudonymize(spark.read.parquet(f"{tables_dir}/documents.parquet"), key or secrets.token_hex(16)).select("doc_id", "text", "n_replaced")
