@@ -37,7 +37,7 @@ ENDINGS = 120
 # Words whose counts every worker holds; all others meet their counts in a join.
 WORDS_HELD = 100_000
 # Distinct words that a task counts before it sends them on.
-WORDS_COUNTED = 400_000
+WORDS_COUNTED = 200_000
 SMOOTHING = 0.1
 FOLDS = 10
 
@@ -194,13 +194,13 @@ def count_followers(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     size = len(vocabulary.sizes)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(size**3, np.int64)
-        for part in _texts(batches, 4_096):
+        seen = np.zeros(size**3, np.int32)
+        for part in _texts(batches):
             words, starts = _tokenized(part)
             which, times = np.unique(_pairs_and_followers(vocabulary.classify(words)[1], starts, size), return_counts=True)
             seen[which] += times
         which = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(which.astype(np.int32)), pa.array(seen[which])], ["which", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(which.astype(np.int32)), pa.array(seen[which].astype(np.int64))], ["which", "n"])
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
