@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import mixing, quality
 from tidemark.llm.embedding_dedup import link_embeddings
-from tidemark.llm.fingerprint import contained, merged, sketch
+from tidemark.llm.fingerprint import beside_next, compared, contained, likeness, merged, shingles, sketch
 from tidemark.llm.pseudonyms import permuted, pseudonymize
 
 
@@ -71,10 +71,31 @@ def test_fingerprints_estimate_containment(spark):
 def test_short_texts_are_found_in_longer_ones(spark):
     words = [f"w{k}" for k in range(400)]
     rows = [(" ".join(words), " ".join(words[k:k + 5 + k % 10])) for k in range(0, 380, 5)]
-    got = spark.createDataFrame(rows, "a string, b string").select(contained(sketch(F.col("a")), sketch(F.col("b")))).collect()
+    got = spark.createDataFrame(rows, "a string, b string").select(likeness(shingles(F.col("a")), shingles(F.col("b")))).collect()
     assert {row[0] for row in got} == {1.0}
 
 
+def test_likeness_to_edited_and_next_text(spark):
+    def near(a, b):
+        a, b = ({tuple(words[k:k + 5]) for k in range(max(len(words) - 4, min(len(words), 1)))} for words in (a.split(), b.split()))
+        return len(a & b) / min(len(a), len(b)) if a and b else float(not a and not b)
+
+    rng = random.Random(5)
+    words = [f"w{k}" for k in range(500)]
+    texts = ["", " ", "one"] + [" ".join(words[at:at + size]) for at, size in ((rng.randrange(300), rng.choice([3, 9, 30, 200])) for _ in range(60))]
+    docs = spark.createDataFrame([(7 * k, text, "clash") for k, text in enumerate(texts)], "doc_id bigint, text string, own_words string").repartition(3)
+    got = {row.doc_id: row for row in compared(beside_next(docs).withColumn("edited", F.expr("left(text, 90)"))).collect()}
+    assert len(got) == len(texts)
+    for k, text in enumerate(texts):
+        row = got[7 * k]
+        for found, other in ((row.near_edited, text[:90]), (row.near_next, texts[(k + 1) % len(texts)])):
+            # Fingerprints of long texts are a sample of their shingles.
+            slack = 0.2 if min(len(text.split()), len(other.split())) > 64 else 1e-9
+            assert abs(found - near(text, other)) <= slack
+        assert (row.fingerprint == row.edited_fingerprint) or text != text[:90]
+    assert compared(beside_next(docs.limit(0)).withColumn("edited", F.col("text"))).count() == 0
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # Personal data made up for the test.
     texts = ["card 4111 1111 1111 1111 or 4111111111111111", "4111111111111112 is no card", "call +1 (017) 555-7713", "to jo.Doe55@mail.example",
