@@ -1,11 +1,11 @@
 """Removes lines that an earlier line repeats, exactly or up to a few edits.
 
-How many edits are allowed grows with the line.  Edits cut a line into at most
-one unspoilt run more than there are edits, so two near-equal lines share a run
-of a known length.  In every run of that length the short stretch with the
-smallest hash is a key of the line; equal runs have equal keys wherever they
-stand, so all near-equal lines meet under a key.  What meets is verified by a
-banded, bit-parallel edit distance.
+How many edits are allowed grows with the line.  A line is split into one
+segment more than edits are allowed, so a near-equal line still holds one of
+the segments, unspoilt and not far from its old place.  Lines are indexed by
+their segments; as long a line or a longer one probes this index with its own
+substrings around each place.  What meets is verified by a banded, bit-parallel
+edit distance.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.repeats import mixed, rolling_hashes, sliding_min
@@ -43,41 +43,47 @@ def least_length(edits: int) -> int:
     return max(LEAST_CHARS, 20 * edits, 4 * edits * edits)
 
 
-def line_keys(lines: list[str], max_edits: int | None) -> tuple[np.ndarray, ...]:
-    """(index of the line, key, first, last), each key once a line: its runs
-    start between these two characters.
+def segment_keys(lines: list[str], max_edits: int | None, probing: bool) -> tuple[np.ndarray, np.ndarray]:
+    """(index of the line, key) of the segments of each line or, for
+    ``probing``, of all its substrings that could be a segment of a near-equal
+    line that is no longer.
 
-    Lengths with the same allowance form a band with keys of its own.  A line
-    also has keys in the band below if a near-equal one can be as short.
+    Lengths with the same allowance form a band whose segments are equally long.
+    Some segment is unspoilt with exactly as many edits before it as there are
+    segments before it, so segment i has moved by i characters at most.  The
+    smallest hash of the stretches in a segment stands for it, as neighbouring
+    substrings then mostly have the same key.
     """
     lengths = np.array([len(line) for line in lines])
     order = np.argsort(lengths, kind="stable")
     lengths = lengths[order]
-    codes = np.frombuffer("".join([lines[k] for k in order]).encode("utf-32-le", "surrogatepass"), np.uint32)
-    begin = np.concatenate([[0], np.cumsum(lengths)])
-    found = []
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
     for band in range(1, allowed_edits(int(lengths[-1])) + 1):
         most, least = band if max_edits is None else max_edits, least_length(band)
-        low, high = np.searchsorted(lengths, [least, least_length(band + 1) + most])
+        low, high = np.searchsorted(lengths, [least, least_length(band + 1) + (most if probing else 0)])
         if low == high:
             continue
-        run = -((most - least) // (most + 1))
-        size = min(run // 2 + 1, LONGEST_STRETCH)
-        lowest = sliding_min(rolling_hashes(codes[begin[low]:begin[high]], size), run - size + 1)
-        # Neighbouring runs mostly have the same key.
-        starts = begin[low:high] - begin[low]
-        at = np.union1d(starts, np.flatnonzero(lowest[1:] != lowest[:-1]) + 1)
-        owner = low + np.searchsorted(starts, at, "right") - 1
-        until = np.minimum(np.append(at[1:] - 1, len(lowest) - 1), begin[owner + 1] - begin[low] - run)
-        inside = until >= at
-        at, until, owner = at[inside], until[inside], owner[inside]
-        start = begin[owner] - begin[low]
-        found.append((order[owner], mixed(lowest[at] + np.uint64(band)).view(np.int64), at - start, until - start))
-    owner, key, first, last = (np.concatenate(column) for column in zip(*found))
-    order = np.lexsort((key, owner))
-    owner, key = owner[order], key[order]
-    new = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])]))
-    return owner[new], key[new], np.minimum.reduceat(first[order], new), np.maximum.reduceat(last[order], new)
+        size = least // (most + 1)
+        stretch = min(size // 2 + 1, LONGEST_STRETCH)
+        # Segments and what could be one stand in this part of the line.
+        parts = [lines[k][:least + most] for k in order[low:high]]
+        codes = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), np.uint32)
+        ends = np.cumsum([len(part) for part in parts])
+        starts = np.concatenate([[0], ends[:-1]])
+        lowest = sliding_min(rolling_hashes(codes, stretch), size - stretch + 1)
+        segment = np.arange(most + 1)
+        if probing:
+            segment = np.repeat(segment, 2 * segment + 1)
+        first = np.searchsorted(segment, segment)
+        moves = np.arange(len(segment)) - first - segment if probing else 0
+        values = lowest[np.minimum(starts[:, None] + np.maximum(segment * size + moves, 0), ends[:, None] - size)]
+        new = np.concatenate([np.ones((len(values), 1), bool), values[:, 1:] != values[:, :-1]], 1)
+        new[:, first] = True
+        owner, column = np.nonzero(new)
+        kind = (np.uint64(band << 32) + segment.astype(np.uint64))[column]
+        found.append((order[low + owner], mixed(values[owner, column] + kind).view(np.int64)))
+    owner, key = (np.concatenate(column) for column in zip(*found))
+    return owner, key
 
 
 def within_edits(a: str, b: str, most: int) -> bool:
@@ -163,18 +169,18 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(found, "doc_id bigint, number int, line bigint, proof bigint")
 
 
-def _keys(docs: DataFrame, max_edits: int | None) -> DataFrame:
-    """Every key of every line that is left, with the line's place and length
-    and where in the line runs with this key start (``first`` to ``last``)."""
+def _keys(docs: DataFrame, max_edits: int | None, probing: bool) -> DataFrame:
+    """The ``segment_keys`` of every line that is left, with the line's place
+    and length."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _in_portions(batches, _long):
             ids, numbers, lines = zip(*rows)
-            owner, key, first, last = line_keys(lines, max_edits)
+            owner, key = segment_keys(lines, max_edits, probing)
             places = [pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array([len(line) for line in lines], pa.int32())]
-            yield pa.RecordBatch.from_arrays([pa.array(key), *[column.take(pa.array(owner)) for column in places], pa.array(first, pa.int32()), pa.array(last, pa.int32())],
-                                             ["key", "doc_id", "number", "length", "first", "last"])
+            yield pa.RecordBatch.from_arrays([pa.array(key), *[column.take(pa.array(owner)) for column in places]], ["key", "doc_id", "number", "length"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text", "_gone").mapInArrow(found, "key bigint, doc_id bigint, number int, length int, first int, last int")
+    return (docs.select(F.col("doc_id").cast("bigint"), "text", "_gone").mapInArrow(found, "key bigint, doc_id bigint, number int, length int")
+            .select("key", F.struct("doc_id", "number").alias("place"), "length"))
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -193,30 +199,53 @@ def exact_repeats(docs: DataFrame) -> DataFrame:
     return _lines(docs).join(known, ["line", "proof"]).filter(place != F.col("first")).select("doc_id", "number")
 
 
-def near_repeats(docs: DataFrame, max_edits: int | None) -> DataFrame:
-    """(doc_id, number) of lines with an earlier one within reach, among those
-    not yet ``_gone``, which all differ."""
-    place = F.struct("doc_id", "number")
-    # Both sides select the same, so that the keys are computed and dealt once.
-    keys = _keys(docs, max_edits).select("key", place.alias("place"), "length", "first", "last")
-    a, b = keys.alias("a"), keys.alias("b")
-    shorter = F.least("a.length", "b.length")
-    most = F.lit(max_edits) if max_edits is not None else F.least(shorter / 20, F.sqrt(shorter) / 2)
-    # Edits move a run by one character each.
-    within = ((F.col("a.place") < F.col("b.place")) & (F.abs(F.col("a.length") - F.col("b.length")) <= most)
-              & (F.col("a.first") - F.col("b.last") <= most) & (F.col("b.first") - F.col("a.last") <= most))
-    pairs = stage(a.join(b, (F.col("a.key") == F.col("b.key")) & within).select(F.col("a.place").alias("a"), F.col("b.place").alias("b")).distinct(),
-                  "line-pairs").rows
-    texts = stage(_texts(docs, pairs.select("a.*").union(pairs.select("b.*")).distinct()), "line-texts").rows
+def _near(docs: DataFrame, pairs: DataFrame, max_edits: int | None) -> DataFrame:
+    """(doc_id, number) of the ``later`` lines that are within reach of the
+    ``earlier`` one of a pair."""
+    pairs = stage(pairs.distinct(), "line-pairs").rows
+    texts = stage(_texts(docs, pairs.select("earlier.*").union(pairs.select("later.*")).distinct()), "line-texts").rows
 
     def verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             near = [near_equal(a, b, allowed_edits(min(len(a), len(b))) if max_edits is None else max_edits) for a, b in zip(rows["a_text"], rows["b_text"])]
             yield rows.loc[near, ["doc_id", "number"]]
 
-    a = texts.select(place.alias("a"), F.col("text").alias("a_text"))
-    b = texts.select(place.alias("b"), F.col("text").alias("b_text"))
-    return pairs.join(a, "a").join(b, "b").select("b.*", "a_text", "b_text").mapInPandas(verified, "doc_id bigint, number int").distinct()
+    place = F.struct("doc_id", "number")
+    a = texts.select(place.alias("earlier"), F.col("text").alias("a_text"))
+    b = texts.select(place.alias("later"), F.col("text").alias("b_text"))
+    near = pairs.join(a, "earlier").join(b, "later").select("later.*", "a_text", "b_text").mapInPandas(verified, "doc_id bigint, number int")
+    return stage(near.distinct(), "near-lines").rows
+
+
+def near_repeats(docs: DataFrame, max_edits: int | None) -> DataFrame:
+    """(doc_id, number) of lines with an earlier one within reach, among those
+    not yet ``_gone``, which all differ.
+
+    Each line is first compared with the first line that has a segment in
+    common, which settles most variants of a common line.  Settled lines only
+    meet lines that are not, so pairs do not grow with the square of the variants.
+    """
+    def reach(length: str) -> Column:
+        return F.lit(max_edits) if max_edits is not None else F.least(F.col(length) / 20, F.sqrt(length) / 2)
+
+    segments = _keys(docs, max_edits, probing=False)
+    firsts = stage(segments.groupBy("key").agg(F.count("*").alias("lines"), F.min(F.struct("place", "length")).alias("first")).filter("lines > 1"),
+                   "first-lines").rows.select("key", F.col("first.place").alias("earlier"), F.col("first.length").alias("first_length"))
+    meeting = (segments.join(firsts, "key").filter(F.col("place") != F.col("earlier"))
+               .filter(F.abs(F.col("length") - F.col("first_length")) <= F.least(reach("length"), reach("first_length"))))
+    settled = _near(docs, meeting.select("earlier", F.col("place").alias("later")), max_edits)
+
+    known = settled.select(F.struct("doc_id", "number").alias("place"), F.lit(True).alias("settled"))
+    a = segments.join(known, "place", "left").withColumn("settled", F.col("settled").isNotNull())
+    a = a.withColumn("meets_settled", F.explode(F.when(F.col("settled"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))).alias("a")
+    b = _keys(docs, max_edits, probing=True).join(known, "place", "left").withColumn("settled", F.col("settled").isNotNull()).alias("b")
+    more = F.col("b.length") - F.col("a.length")
+    a_first = F.col("a.place") < F.col("b.place")
+    open_later = F.when(a_first, ~F.col("b.settled")).otherwise(~F.col("a.settled"))
+    within = (more <= reach("a.length")) & ((more > 0) | (more == 0) & a_first) & open_later
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.meets_settled") == F.col("b.settled")) & within).select(
+        F.least("a.place", "b.place").alias("earlier"), F.greatest("a.place", "b.place").alias("later"))
+    return settled.union(_near(docs, pairs, max_edits))
 
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int | None = None) -> DataFrame:
