@@ -86,6 +86,25 @@ def segment_keys(lines: list[str], max_edits: int | None, probing: bool) -> tupl
     return owner, key
 
 
+def letter_counts(lines: list[str]) -> np.ndarray:
+    """How often letters of each of eight classes occur in a line, modulo 16,
+    packed in 32 bits."""
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
+    owner = np.repeat(np.arange(len(lines)) * 8, [len(line) for line in lines])
+    counts = np.bincount(owner + (codes & 7), minlength=8 * len(lines)).reshape(-1, 8) & 15
+    return (counts << np.arange(0, 32, 4)).sum(1)
+
+
+def letters_apart(a: Column, b: Column) -> Column:
+    """The least sum of differences that two ``letter_counts`` leave open.
+    An edit adds two at most."""
+    apart = F.lit(0)
+    for shift in range(0, 32, 4):
+        more = (F.shiftright(a, shift) - F.shiftright(b, shift)).bitwiseAND(15)
+        apart += F.least(more, 16 - more)
+    return apart
+
+
 def within_edits(a: str, b: str, most: int) -> bool:
     """Whether ``most`` edits turn ``a`` into ``b``.
 
@@ -170,17 +189,19 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _keys(docs: DataFrame, max_edits: int | None, probing: bool) -> DataFrame:
-    """The ``segment_keys`` of every line that is left, with the line's place
-    and length."""
+    """The ``segment_keys`` of every line that is left, with the line's place,
+    length and ``letter_counts``."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _in_portions(batches, _long):
             ids, numbers, lines = zip(*rows)
             owner, key = segment_keys(lines, max_edits, probing)
-            places = [pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array([len(line) for line in lines], pa.int32())]
-            yield pa.RecordBatch.from_arrays([pa.array(key), *[column.take(pa.array(owner)) for column in places]], ["key", "doc_id", "number", "length"])
+            places = [pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array([len(line) for line in lines], pa.int32()),
+                      pa.array(letter_counts(lines))]
+            yield pa.RecordBatch.from_arrays([pa.array(key), *[column.take(pa.array(owner)) for column in places]],
+                                             ["key", "doc_id", "number", "length", "letters"])
 
-    return (docs.select(F.col("doc_id").cast("bigint"), "text", "_gone").mapInArrow(found, "key bigint, doc_id bigint, number int, length int")
-            .select("key", F.struct("doc_id", "number").alias("place"), "length"))
+    return (docs.select(F.col("doc_id").cast("bigint"), "text", "_gone").mapInArrow(found, "key bigint, doc_id bigint, number int, length int, letters bigint")
+            .select("key", F.struct("doc_id", "number").alias("place"), "length", "letters"))
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -229,10 +250,12 @@ def near_repeats(docs: DataFrame, max_edits: int | None) -> DataFrame:
         return F.lit(max_edits) if max_edits is not None else F.least(F.col(length) / 20, F.sqrt(length) / 2)
 
     segments = _keys(docs, max_edits, probing=False)
-    firsts = stage(segments.groupBy("key").agg(F.count("*").alias("lines"), F.min(F.struct("place", "length")).alias("first")).filter("lines > 1"),
-                   "first-lines").rows.select("key", F.col("first.place").alias("earlier"), F.col("first.length").alias("first_length"))
+    firsts = stage(segments.groupBy("key").agg(F.count("*").alias("lines"), F.min(F.struct("place", "length", "letters")).alias("first")).filter("lines > 1"),
+                   "first-lines").rows.select("key", F.col("first.place").alias("earlier"), F.col("first.length").alias("first_length"),
+                                      F.col("first.letters").alias("first_letters"))
+    most = F.least(reach("length"), reach("first_length"))
     meeting = (segments.join(firsts, "key").filter(F.col("place") != F.col("earlier"))
-               .filter(F.abs(F.col("length") - F.col("first_length")) <= F.least(reach("length"), reach("first_length"))))
+               .filter((F.abs(F.col("length") - F.col("first_length")) <= most) & (letters_apart(F.col("letters"), F.col("first_letters")) <= 2 * most)))
     settled = _near(docs, meeting.select("earlier", F.col("place").alias("later")), max_edits)
 
     known = settled.select(F.struct("doc_id", "number").alias("place"), F.lit(True).alias("settled"))
@@ -243,6 +266,7 @@ def near_repeats(docs: DataFrame, max_edits: int | None) -> DataFrame:
     a_first = F.col("a.place") < F.col("b.place")
     open_later = F.when(a_first, ~F.col("b.settled")).otherwise(~F.col("a.settled"))
     within = (more <= reach("a.length")) & ((more > 0) | (more == 0) & a_first) & open_later
+    within &= letters_apart(F.col("a.letters"), F.col("b.letters")) <= 2 * reach("a.length")
     pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.meets_settled") == F.col("b.settled")) & within).select(
         F.least("a.place", "b.place").alias("earlier"), F.greatest("a.place", "b.place").alias("later"))
     return settled.union(_near(docs, pairs, max_edits))
