@@ -223,8 +223,10 @@ def exact_repeats(docs: DataFrame) -> DataFrame:
 def _near(docs: DataFrame, pairs: DataFrame, max_edits: int | None) -> DataFrame:
     """(doc_id, number) of the ``later`` lines that are within reach of the
     ``earlier`` one of a pair."""
-    pairs = stage(pairs.distinct(), "line-pairs").rows
-    texts = stage(_texts(docs, pairs.select("earlier.*").union(pairs.select("later.*")).distinct()), "line-texts").rows
+    met = stage(pairs.distinct(), "line-pairs")
+    pairs = met.rows
+    lines = stage(_texts(docs, pairs.select("earlier.*").union(pairs.select("later.*")).distinct()), "line-texts")
+    texts = lines.rows
 
     def verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -235,7 +237,10 @@ def _near(docs: DataFrame, pairs: DataFrame, max_edits: int | None) -> DataFrame
     a = texts.select(place.alias("earlier"), F.col("text").alias("a_text"))
     b = texts.select(place.alias("later"), F.col("text").alias("b_text"))
     near = pairs.join(a, "earlier").join(b, "later").select("later.*", "a_text", "b_text").mapInPandas(verified, "doc_id bigint, number int")
-    return stage(near.distinct(), "near-lines").rows
+    found = stage(near.distinct(), "near-lines").rows
+    met.drop()
+    lines.drop()
+    return found
 
 
 def near_repeats(docs: DataFrame, max_edits: int | None) -> DataFrame:
@@ -291,7 +296,10 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int | None = None) -> Data
         return docs.join(by_doc, F.col("doc_id") == F.col("_doc"), "left")
 
     exact = stage(exact_repeats(docs), "equal-lines").rows
-    near = near_repeats(beside(exact), max_edits)
+    # Read several times, so the texts are joined with their repeats once.
+    left = stage(beside(exact).select("doc_id", "text", "_gone"), "lines-left")
+    near = near_repeats(left.rows, max_edits)
+    left.drop()
     parts = F.split("text", "\n")
     kept = F.array_join(F.filter(parts, lambda line, number: ~F.array_contains("_gone", number)), "\n")
     return beside(exact.union(near)).withColumns({
