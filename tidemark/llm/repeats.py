@@ -22,10 +22,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import stage
+from tidemark.session import Staged, stage
 
 RUN_SCHEMA = "anchor bigint, context bigint, doc_id bigint, start bigint, windows int, ahead int"
 PIECE_SCHEMA = f"{RUN_SCHEMA}, copies bigint, piece binary"
@@ -40,6 +40,8 @@ MIX = np.uint64(0xD6E8FEB86659FD93)
 BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64)
 BLANK = np.zeros(256, bool)
 BLANK[[0x20, *range(0x09, 0x0E)]] = True
+# Bits that mark keys: 16 MB, whatever the number of keys.
+MARKS = 1 << 27
 
 
 class Unit(NamedTuple):
@@ -183,6 +185,24 @@ def find_runs(docs: DataFrame, scheme: Scheme) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(found, RUN_SCHEMA)
 
 
+def may_be_among(rows: DataFrame, name: str, keys: DataFrame, flag: str) -> DataFrame:
+    """``rows`` with a boolean ``flag``: false only where the bigint column
+    ``name`` is surely not in the column of that name of ``keys``.
+
+    Every key sets one bit of a map of fixed size, which is small enough to send
+    to all tasks; what has no bit set then need not be shuffled to meet ``keys``.
+    With far more keys than bits all rows are flagged, which costs time only.
+    """
+    def place(of: DataFrame) -> Column:
+        return F.pmod(F.xxhash64(of[name]), F.lit(MARKS)) + 1
+
+    maps = keys.groupBy(F.bitmap_bucket_number(place(keys)).alias("_part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place(keys))).alias("_bits"))
+    bit = F.bitmap_bit_position(place(rows))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("bigint")
+    marked = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    return rows.join(F.broadcast(maps), F.bitmap_bucket_number(place(rows)) == F.col("_part"), "left").select(*rows.columns, marked.alias(flag))
+
+
 class Repeats(NamedTuple):
     """``live``: runs whose anchor occurs more than once.  ``different``: each
     different run among them once, at its first place, with how many
@@ -192,6 +212,12 @@ class Repeats(NamedTuple):
     live: DataFrame
     different: DataFrame
     rivals: DataFrame
+    stored: list[Staged]
+
+    def drop(self) -> None:
+        """Delete the stored tables, once nothing will read them again."""
+        for table in self.stored:
+            table.drop()
 
     def to_compare(self) -> DataFrame:
         """Different runs with equal anchors, with their number ``rivals``."""
@@ -206,13 +232,15 @@ def repeated_runs(docs: DataFrame, scheme: Scheme) -> Repeats:
     is in a third of all documents.
     """
     found = find_runs(docs, scheme)
-    often = stage(found.groupBy("anchor").count().filter("count > 1").select("anchor"), "repeated-anchors").rows
-    live = stage(found.join(often, "anchor").select(*found.columns), "repeated-runs").rows
-    contexts = live.groupBy("anchor", "context").agg(
+    often = stage(found.groupBy("anchor").count().filter("count > 1").select("anchor"), "repeated-anchors")
+    likely = may_be_among(found, "anchor", often.rows, "likely").filter("likely")
+    live = stage(likely.join(often.rows, "anchor").select(*found.columns), "repeated-runs")
+    often.drop()
+    contexts = live.rows.groupBy("anchor", "context").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows", "ahead")).alias("first"))
-    different = stage(contexts.select("anchor", "context", "first.*", "copies"), "different-runs").rows
-    rivals = stage(different.groupBy("anchor").agg(F.count("*").alias("rivals")).filter("rivals > 1"), "rival-runs").rows
-    return Repeats(live, different, rivals)
+    different = stage(contexts.select("anchor", "context", "first.*", "copies"), "different-runs")
+    rivals = stage(different.rows.groupBy("anchor").agg(F.count("*").alias("rivals")).filter("rivals > 1"), "rival-runs")
+    return Repeats(live.rows, different.rows, rivals.rows, [live, different, rivals])
 
 
 def cut_pieces(docs: DataFrame, wanted: DataFrame, scheme: Scheme) -> DataFrame:
@@ -236,8 +264,8 @@ def cut_pieces(docs: DataFrame, wanted: DataFrame, scheme: Scheme) -> DataFrame:
                         rows.append(place | {"doc_id": doc_id.as_py(), "piece": data[starts[place["start"]]:end]})
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    return texts.join(by_doc, "doc_id").mapInArrow(cut, PIECE_SCHEMA)
+    texts = may_be_among(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id", wanted, "likely").filter("likely")
+    return texts.join(by_doc, "doc_id").select("doc_id", "text", "wanted").mapInArrow(cut, PIECE_SCHEMA)
 
 
 def crowded_spans(pieces: DataFrame, scheme: Scheme, first_stays: bool) -> DataFrame:
@@ -287,6 +315,9 @@ def covered(spans: list[dict] | None, units: int, window: int) -> np.ndarray:
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each document (doc_id, text) with the array of its spans, or null."""
+    """Each document (doc_id, text) with the array of its spans, or null.
+    Only texts that may have spans are shuffled."""
     by_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    return docs.select(F.col("doc_id").cast("bigint"), "text").join(by_doc, "doc_id", "left")
+    texts = may_be_among(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id", spans, "likely")
+    whole = texts.filter("not likely").select("doc_id", "text", F.lit(None).cast(by_doc.schema["spans"].dataType).alias("spans"))
+    return texts.filter("likely").join(by_doc, "doc_id", "left").select("doc_id", "text", "spans").union(whole)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.repeats import (SPAN_SCHEMA, WORDS, Scheme, covered, crowded_spans, cut_pieces, encoded, joined_windows, read_words,
                                   repeated_runs, with_spans)
+from tidemark.session import stage
 
 ANCHOR_WORDS = 5
 # Suffixes that share a prefix and are held in one task at once.
@@ -114,6 +115,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, group_suffixes:
     spans = copies.union(alike)
     if not crowded.isEmpty():
         spans = spans.union(crowded_spans(cut_pieces(docs, crowded.withColumn("copies", F.lit(1).cast("bigint")), scheme), scheme, first_stays=True))
+    spans = stage(spans, "repeated-passages").rows
+    repeats.drop()
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

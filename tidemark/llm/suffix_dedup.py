@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.repeats import (BYTES, SPAN_SCHEMA, Scheme, covered, crowded_spans, cut_pieces, encoded, joined_windows, mixed,
                                   repeated_runs, with_spans)
+from tidemark.session import stage
 
 ANCHOR_BYTES = 64
 # Suffixes that share an anchor and are held in one task at once.
@@ -185,6 +186,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 400, group_suffixes: in
     crowded = rivals.filter(F.col("rivals") > group_suffixes)
     if not crowded.isEmpty():
         spans = spans.union(crowded_spans(cut_pieces(docs, crowded, scheme), scheme, first_stays=False))
+    spans = stage(spans, "repeated-strings").rows
+    repeats.drop()
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
