@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.repeats import mixed, rolling_hashes, sliding_min
+from tidemark.llm.repeats import may_be_among, mixed, rolling_hashes, sliding_min
 from tidemark.session import stage
 
 # Shorter lines are near others by chance; only their exact repeats are removed.
@@ -45,8 +45,8 @@ def least_length(edits: int) -> int:
 
 def segment_keys(lines: list[str], max_edits: int | None, probing: bool) -> tuple[np.ndarray, np.ndarray]:
     """(index of the line, key) of the segments of each line or, for
-    ``probing``, of all its substrings that could be a segment of a near-equal
-    line that is no longer.
+    ``probing``, of all its other substrings that could be a segment of a
+    near-equal line that is no longer.
 
     Lengths with the same allowance form a band whose segments are equally long.
     Some segment is unspoilt with exactly as many edits before it as there are
@@ -79,6 +79,10 @@ def segment_keys(lines: list[str], max_edits: int | None, probing: bool) -> tupl
         values = lowest[np.minimum(starts[:, None] + np.maximum(segment * size + moves, 0), ends[:, None] - size)]
         new = np.concatenate([np.ones((len(values), 1), bool), values[:, 1:] != values[:, :-1]], 1)
         new[:, first] = True
+        if probing:
+            # Its own segments are in the index already.
+            indexed = lengths[low:high] < least_length(band + 1)
+            new &= ~(indexed[:, None] & (values == values[:, first + segment]))
         owner, column = np.nonzero(new)
         kind = (np.uint64(band << 32) + segment.astype(np.uint64))[column]
         found.append((order[low + owner], mixed(values[owner, column] + kind).view(np.int64)))
@@ -108,28 +112,37 @@ def letters_apart(a: Column, b: Column) -> Column:
 def within_edits(a: str, b: str, most: int) -> bool:
     """Whether ``most`` edits turn ``a`` into ``b``.
 
-    Bit d of ``reach[e]`` says that e edits turn the first i characters of
-    ``a`` into the first i + d - most of ``b``; only this band of positions is
-    kept, and all of it moves on by one character at a time.
+    Of the table of distances between beginnings of both texts, only the cells up
+    to ``most`` off the diagonal are kept, one column at a time: bits say where
+    the distance grows or falls from a cell to the next.  Along the diagonal that
+    ends with both texts the distance never falls, so it decides early.
     """
-    if abs(len(a) - len(b)) > most:
+    if len(a) > len(b):
+        a, b = b, a
+    edits = len(b) - len(a)
+    if edits > most:
         return False
-    places: dict[str, int] = {}
-    for k, letter in enumerate(b):
-        places[letter] = places.get(letter, 0) | 1 << (k + most)
-    band = (1 << (2 * most + 1)) - 1
-    reach = [((2 << e) - 1) << most for e in range(most + 1)]
+    top, every, end = 1 << 2 * most, (2 << 2 * most) - 1, edits + most
+    # Where each letter stands in the part of b beside the diagonal, as of a column.
+    places: dict[str, tuple[int, int]] = {}
+    for k, letter in enumerate(b[:most]):
+        places[letter] = (places.get(letter, (0, 0))[0] | 1 << (k + most), 0)
+    falls = (2 << most) - 1
+    grows = every ^ falls
     for i, letter in enumerate(a):
-        same = places.get(letter, 0) >> i & band
-        before, reach = reach, []
-        for e, row in enumerate(before):
-            row &= same
-            if e:
-                row |= before[e - 1] | before[e - 1] >> 1 | reach[e - 1] << 1
-            reach.append(row & band)
-        if not reach[most]:
+        if i + most < len(b):
+            bits, column = places.get(b[i + most], (0, 0))
+            places[b[i + most]] = (bits >> (i - column) | top, i)
+        bits, column = places.get(letter, (0, 0))
+        same = bits >> (i - column)
+        grows, falls = grows >> 1 | top, falls >> 1
+        level = ((((same & grows) + grows) ^ grows) | same | falls) & every
+        edits += not level >> end & 1
+        if edits > most:
             return False
-    return bool(reach[most] >> (len(b) - len(a) + most) & 1)
+        beside = (falls | every ^ (level | grows)) << 1 | 1
+        grows, falls = ((level & grows) << 1 | ~(level | beside)) & every, level & beside
+    return True
 
 
 def near_equal(a: str, b: str, most: int) -> bool:
@@ -254,7 +267,8 @@ def near_repeats(docs: DataFrame, max_edits: int | None) -> DataFrame:
     def reach(length: str) -> Column:
         return F.lit(max_edits) if max_edits is not None else F.least(F.col(length) / 20, F.sqrt(length) / 2)
 
-    segments = _keys(docs, max_edits, probing=False)
+    index = stage(_keys(docs, max_edits, probing=False), "line-segments")
+    segments = index.rows
     firsts = stage(segments.groupBy("key").agg(F.count("*").alias("lines"), F.min(F.struct("place", "length", "letters")).alias("first")).filter("lines > 1"),
                    "first-lines").rows.select("key", F.col("first.place").alias("earlier"), F.col("first.length").alias("first_length"),
                                       F.col("first.letters").alias("first_letters"))
@@ -264,9 +278,12 @@ def near_repeats(docs: DataFrame, max_edits: int | None) -> DataFrame:
     settled = _near(docs, meeting.select("earlier", F.col("place").alias("later")), max_edits)
 
     known = settled.select(F.struct("doc_id", "number").alias("place"), F.lit(True).alias("settled"))
-    a = segments.join(known, "place", "left").withColumn("settled", F.col("settled").isNotNull())
+    # Most substrings are no line's segment, and most segments only one line's.
+    probes = may_be_among(_keys(docs, max_edits, probing=True), "key", segments, "likely").union(may_be_among(segments, "key", firsts, "likely"))
+    probing = stage(probes.filter("likely").drop("likely"), "line-probes")
+    a = may_be_among(segments, "key", probing.rows, "likely").filter("likely").join(known, "place", "left").withColumn("settled", F.col("settled").isNotNull())
     a = a.withColumn("meets_settled", F.explode(F.when(F.col("settled"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))).alias("a")
-    b = _keys(docs, max_edits, probing=True).join(known, "place", "left").withColumn("settled", F.col("settled").isNotNull()).alias("b")
+    b = probing.rows.join(known, "place", "left").withColumn("settled", F.col("settled").isNotNull()).alias("b")
     more = F.col("b.length") - F.col("a.length")
     a_first = F.col("a.place") < F.col("b.place")
     open_later = F.when(a_first, ~F.col("b.settled")).otherwise(~F.col("a.settled"))
@@ -274,7 +291,10 @@ def near_repeats(docs: DataFrame, max_edits: int | None) -> DataFrame:
     within &= letters_apart(F.col("a.letters"), F.col("b.letters")) <= 2 * reach("a.length")
     pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.meets_settled") == F.col("b.settled")) & within).select(
         F.least("a.place", "b.place").alias("earlier"), F.greatest("a.place", "b.place").alias("later"))
-    return settled.union(_near(docs, pairs, max_edits))
+    near = settled.union(_near(docs, pairs, max_edits))
+    index.drop()
+    probing.drop()
+    return near
 
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int | None = None) -> DataFrame:
