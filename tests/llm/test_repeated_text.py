@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tidemark.llm.repeats import read_words
+from tidemark.llm.repeats import may_be_among, read_words
 from tidemark.llm.substring_dedup import remove_repeated_passages
 from tidemark.llm.suffix_dedup import front_coded, merge_runs, remove_repeated_bytes
 
@@ -72,6 +72,16 @@ def test_bytes_match_brute_force(spark, window, group):
     assert got == bytes_removed(rows, window)
 
 
+def test_marks_lose_no_key_and_rule_out_others(spark):
+    rows = spark.createDataFrame([(k, "clash") for k in [None, *range(-1000, 1000)]], "key bigint, _other string")
+    keys = rows.filter("key % 7 = 0").select("key")
+    flags = {row.key: row.likely for row in may_be_among(rows, "key", keys, "likely").collect()}
+    assert len(flags) == 2001
+    assert all(flags[k] for k in range(-1000, 1000) if k % 7 == 0)
+    assert sum(flags.values()) < 300
+    assert not any(row.likely for row in may_be_among(rows, "key", keys.limit(0), "likely").collect())
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert remove_repeated_passages(docs).count() == 0
