@@ -6,6 +6,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from tidemark.operators.scd2 import apply_run
 from tidemark.plans import batch, incremental
 from tidemark.plans.incremental import Silver
 from tidemark.sources.feeds import FEED_TABLES, Feeds
@@ -65,3 +66,19 @@ def test_customer_values_match_a_plain_sum(spark):
         assert (row.total_orders, row.total_revenue, row.first_order_date, row.last_order_date) == (len(mine), revenue, min(dates), max(dates))
         assert row.total_profit == revenue - sum(costs.get(line.product_key, 0) * (line.quantity or 0) for line in sold)
         assert row.is_active == (max(dates) >= day - dt.timedelta(days=90))
+
+
+def test_a_run_reads_its_records_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    picks = spark.createDataFrame(spark.sparkContext.parallelize([(1, "new"), (2, "same"), (3, "first")]).map(counted), "id bigint, value string")
+    stored = spark.createDataFrame([(1, 1, "old", True), (2, 2, "same", True)], "key bigint, id bigint, value string, is_current boolean")
+    after = apply_run(stored, picks, key="id", surrogate="key", tracked=[F.col("value")], tracked_of_history=[F.col("value")], close={"is_current": F.lit(False)},
+                      new_version={"key": F.lit(None).cast("bigint"), "id": F.col("id"), "value": F.col("value"), "is_current": F.lit(True)})
+    for is_current, want in ((False, [(1, 1, "old")]), (True, [(2, 2, "same"), (3, 1, "new"), (4, 3, "first")])):
+        assert sorted(tuple(row)[:3] for row in after.where(F.col("is_current") == is_current).collect()) == want
+    assert read.value == 3

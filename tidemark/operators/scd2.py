@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.keys import sequence_keys
+from tidemark.session import materialize
 
 
 def replay_versions(picks: DataFrame, key: str, run_col: str, tracked: Sequence[Column]) -> DataFrame:
@@ -54,8 +55,9 @@ def apply_run(history: DataFrame, picks: DataFrame, *, key: str, surrogate: str,
     current = history.where(F.col("is_current")).select(
         F.col(key).alias("_k"), F.struct(*[c.alias(f"t{i}") for i, c in enumerate(tracked_of_history)]).alias("_cur"))
     cand = picks.withColumn("_new", F.struct(*[c.alias(f"t{i}") for i, c in enumerate(tracked)]))
-    changed = cand.join(current, cand[key] == current["_k"], "left").where(
-        ~F.col("_new").eqNullSafe(F.col("_cur"))).drop("_k")
+    # The run's changes are few and read several times, so they are found once.
+    changed = materialize(cand.join(current, cand[key] == current["_k"], "left").where(
+        ~F.col("_new").eqNullSafe(F.col("_cur"))).drop("_k"), "changed-versions")
     top = history.agg(F.max(surrogate)).first()[0] or 0
     opened = changed.select(*[expr.alias(name) for name, expr in new_version.items()])
     opened = sequence_keys(opened.withColumn("_run", F.lit(0)), "_run", key, surrogate, start=top).drop("_run")

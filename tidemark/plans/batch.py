@@ -16,9 +16,8 @@ while it is being read.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,7 +130,9 @@ def items_run(loaded: DataFrame, batch_items: DataFrame, waiting: DataFrame, ord
     # highest surrogate key (the latest opened) wins.
     current = pick_one(orders.where("is_current"), ["order_id"], [F.col("order_sk").desc()]).select(
         F.col("order_id").alias("_oid"), "order_sk", "order_date")
-    tied = candidates.join(current, candidates.order_id == current._oid).drop("_oid")
+    # Both results read these few lines, so they are tied to their orders once.
+    candidates = materialize(candidates.join(current, candidates.order_id == current._oid, "left"), "received-lines")
+    tied = candidates.where(F.col("_oid").isNotNull())
     prod = products.select(F.col("product_id").alias("_pid"), "product_key",
                            F.col("effective_from_date").alias("_from"),
                            F.coalesce("effective_to_date", F.lit("9999-12-31").cast("date")).alias("_to"))
@@ -142,8 +143,7 @@ def items_run(loaded: DataFrame, batch_items: DataFrame, waiting: DataFrame, ord
     rows = picked.select("order_item_id", "order_sk", "product_key", "quantity", "unit_price", "discount_percent",
                          line_total().alias("line_total"), F.lit(run_date).alias("load_date"),
                          F.lit(now).cast("timestamp_ntz").alias("processed_timestamp"))
-    still_waiting = candidates.join(tied.select("order_item_id"), "order_item_id", "left_anti")
-    return rows, still_waiting
+    return rows, candidates.where(F.col("_oid").isNull()).select(*received.columns)
 
 
 RUN_NAME = "%Y%m%d%H%M%S"
@@ -187,7 +187,7 @@ def _store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` unless a complete copy is there; read it back."""
     if not path_exists(spark, f"{path}/_SUCCESS"):
         df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def silver_rules(columns: list[str]) -> dict[str, Column]:
@@ -212,15 +212,14 @@ def store_history(spark: SparkSession, after: DataFrame, warehouse: Warehouse, t
     return _store(spark, after.where(F.col("is_current")), warehouse.folder("silver", f"{table}_current", run))
 
 
-def store_bronze(spark: SparkSession, records: DataFrame, ledger: DataFrame, feed: str, warehouse: Warehouse,
+def store_bronze(spark: SparkSession, rows: DataFrame, files: DataFrame, feed: str, warehouse: Warehouse,
                  now: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """Append one feed's new extracts, given as decoded records, to its bronze
-    table and report what became of each file; returns the new rows and the
-    (feed, source_file) of the loaded files."""
+    """Append the typed rows of one feed's new extracts to its bronze table and
+    report what became of each of the files; returns the new rows and the (feed, source_file) of
+    the loaded files."""
     table = FEED_TABLE[feed]
-    result = load_records(records, ledger.where(F.col("feed") == feed), feed, now)
-    rows = _store(spark, result.rows, warehouse.folder("bronze", table, now))
-    files = _store(spark, result.files, warehouse.folder("reports", f"{table}_files", now))
+    rows = _store(spark, rows, warehouse.folder("bronze", table, now))
+    files = _store(spark, files, warehouse.folder("reports", f"{table}_files", now))
     return rows, files.where(~F.col("rejected")).select(F.lit(feed).alias("feed"), "source_file")
 
 
@@ -235,7 +234,9 @@ def load_one_feed(spark: SparkSession, landed: DataFrame, feeds: Feeds, feed: st
     if earlier:
         stored = read_parts(spark, warehouse, "landing", archive, max(earlier))
         ledger = ledger.unionByName(stored.select(F.lit(feed).alias("feed"), "source_file").distinct())
-    rows, loaded = store_bronze(spark, materialize(landed_records(landed), "landed-records"), ledger, feed, warehouse, now)
+    records = materialize(landed_records(landed), "landed-records")
+    result = load_records(records, ledger.where(F.col("feed") == feed), feed, now)
+    rows, loaded = store_bronze(spark, result.rows, result.files, feed, warehouse, now)
     _store(spark, landed.join(loaded, "source_file", "left_semi"), warehouse.folder("landing", archive, now))
     return rows
 
@@ -266,14 +267,26 @@ def store_type1_customers(spark: SparkSession, feeds: Feeds, warehouse: Warehous
     return state
 
 
-def run_batch(spark: SparkSession, landed: DataFrame, state: State, warehouse: Warehouse, now: dt.datetime,
-              records: DataFrame | None = None) -> DataFrame:
+def run_batch(spark: SparkSession, landed: DataFrame, state: State, warehouse: Warehouse, now: dt.datetime) -> DataFrame:
     """Run one batch at clock ``now`` on top of ``state``; returns (layer,
     table, rows) of the tables after the batch.  The ledger holds one row per
-    file, so skipping loaded files never scans the bronze tables.  ``records``
-    are the decoded records of ``landed``, if a caller has them stored."""
-    if records is None:
-        records = materialize(landed_records(landed), "landed-records")
+    file, so skipping loaded files never scans the bronze tables."""
+    records = materialize(landed_records(landed), "landed-records")
+    results = {feed: load_records(records, state.ledger.where(F.col("feed") == feed), feed, now) for feed in FEED_TABLE}
+    loads = {feed: (result.rows, result.files) for feed, result in results.items()}
+    new_rows, after = store_batch(spark, landed, loads, state, warehouse, now)
+    counts = [("bronze", t, df) for t, df in new_rows.items()] + [
+        ("silver", n, df) for n, df in zip(SILVER_TABLES, after.silver)] + [("gold", n, df) for n, df in after.gold.items()]
+    frames = [df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
+        F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "rows") for layer, name, df in counts]
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def store_batch(spark: SparkSession, landed: DataFrame, new: dict[str, tuple[DataFrame, DataFrame]], state: State, warehouse: Warehouse,
+                now: dt.datetime) -> tuple[dict[str, DataFrame], State]:
+    """Store every table of the batch at clock ``now``, which loads the
+    ``new`` extracts of each feed, given as (typed rows, files); returns the new bronze rows
+    and the stored tables, from which the next batch can start."""
     run_date, silver = now.date(), state.silver
     # KPI tables are refreshed after the silver tables: the next refresh picks
     # lines processed since this time, not those of this batch again.
@@ -282,52 +295,34 @@ def run_batch(spark: SparkSession, landed: DataFrame, state: State, warehouse: W
     def keep(layer: str, table: str, df: DataFrame) -> DataFrame:
         return _store(spark, df, warehouse.folder(layer, table, now))
 
-    loads = _in_turn(*[partial(store_bronze, spark, records, state.ledger, feed, warehouse, now) for feed in FEED_TABLE])
-    new_rows = {table: rows for table, (rows, _) in zip(FEED_TABLE.values(), loads)}
+    loads = [store_bronze(spark, rows, files, feed, warehouse, now) for feed, (rows, files) in new.items()]
+    new_rows = {FEED_TABLE[feed]: rows for feed, (rows, _) in zip(new, loads)}
     # Loaded extracts, also those without a record, join the ledger and leave
     # the landing area for the archive.  The ledger comes before any silver
     # table: it shows that a batch has begun.
     loaded_now = keep("bronze", "loaded_files", reduce(lambda a, b: a.unionByName(b), [loaded for _, loaded in loads]))
     batch = Feeds(*[new_rows[t].drop("row_hash") for t in FEED_TABLES])
 
-    def customers_then_orders() -> DataFrame:
-        customers = store_history(spark, customers_run(current(silver.customers), batch.customers, run_date),
-                                  warehouse, "silver_customers", now)
-        return store_history(spark, orders_run(current(silver.orders), batch.orders, customers), warehouse,
-                             "silver_orders", now)
-
-    orders, *_ = _in_turn(
-        customers_then_orders,
-        lambda: store_history(spark, products_run(current(silver.products), batch.products, run_date), warehouse,
-                              "silver_products", now),
-        lambda: keep("landing", "archive", landed.join(loaded_now.select("source_file"), "source_file", "left_semi")),
-        lambda: keep("landing", "waiting", landed.join(loaded_now.select("source_file"), "source_file", "left_anti")),
-        # Records the silver rules set aside, reported per run.
-        lambda: keep("reports", "set_aside_customers", history.customer_set_aside(batch)),
-        lambda: keep("reports", "set_aside_products", history.product_set_aside(batch)),
-        lambda: keep("reports", "set_aside_orders", history.order_set_aside(batch)),
-        lambda: keep("silver", "order_status", order_status_table(spark, state.statuses)))
-    new_items, still_waiting = items_run(silver.items, batch.items, state.waiting, orders,
-                                         read_history(spark, warehouse, "silver_products", now), run_date, now)
-    _in_turn(lambda: keep("silver", "silver_order_items", enforced(new_items, silver_rules(new_items.columns))),
-              lambda: keep("silver", "waiting_order_lines", still_waiting))
+    customers = store_history(spark, customers_run(current(silver.customers), batch.customers, run_date), warehouse, "silver_customers", now)
+    orders = store_history(spark, orders_run(current(silver.orders), batch.orders, customers), warehouse, "silver_orders", now)
+    store_history(spark, products_run(current(silver.products), batch.products, run_date), warehouse, "silver_products", now)
+    keep("landing", "archive", landed.join(loaded_now.select("source_file"), "source_file", "left_semi"))
+    keep("landing", "waiting", landed.join(loaded_now.select("source_file"), "source_file", "left_anti"))
+    # Records the silver rules set aside, reported per run.
+    keep("reports", "set_aside_customers", history.customer_set_aside(batch))
+    keep("reports", "set_aside_products", history.product_set_aside(batch))
+    keep("reports", "set_aside_orders", history.order_set_aside(batch))
+    statuses = keep("silver", "order_status", order_status_table(spark, state.statuses))
+    products = read_history(spark, warehouse, "silver_products", now)
+    new_items, still_waiting = items_run(silver.items, batch.items, state.waiting, orders, products, run_date, now)
+    keep("silver", "silver_order_items", enforced(new_items, silver_rules(new_items.columns)))
+    waiting = keep("silver", "waiting_order_lines", still_waiting)
 
     after = read_silver(spark, warehouse, now)
-    stored = dict(zip(incremental.REFRESH, _in_turn(*[
-        partial(lambda name, refresh: keep("gold", name, refresh(state.gold.get(name), after, run_date, refreshed)),
-                name, refresh) for name, refresh in incremental.REFRESH.items()])))
+    gold = {name: keep("gold", name, refresh(state.gold.get(name), after, run_date, refreshed)) for name, refresh in incremental.REFRESH.items()}
     # The outcome comes last: it shows that the batch is complete.
     keep("reports", OUTCOME, run_outcome(spark, state, new_rows, warehouse, now))
-    counts = [("bronze", t, df) for t, df in new_rows.items()] + [
-        ("silver", n, df) for n, df in zip(SILVER_TABLES, after)] + [("gold", n, df) for n, df in stored.items()]
-    frames = [df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
-        F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "rows") for layer, name, df in counts]
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
-def _in_turn(*steps: Callable) -> list:
-    """Run steps one after another; returns their results."""
-    return [step() for step in steps]
+    return new_rows, State(read_parts(spark, warehouse, "bronze", "loaded_files", now), after, waiting, statuses, gold)
 
 
 OUTCOME = "run_outcome"
@@ -338,15 +333,20 @@ def run_outcome(spark: SparkSession, before: State, new_rows: dict[str, DataFram
                 now: dt.datetime) -> DataFrame:
     """Per silver table, the records a run loaded and the versions it opened
     and closed; order lines are only ever added."""
-    def stored(table: str) -> int:
-        return spark.read.parquet(warehouse.folder("silver", table, now)).count()
+    def stored(table: str) -> DataFrame:
+        return spark.read.parquet(warehouse.folder("silver", table, now))
 
-    rows = []
+    tables = {("records", feed): new_rows[table] for feed, table in FEED_TABLE.items()}
     for feed, silver_table, prior in zip(HISTORY_FEEDS, SILVER_TABLES, before.silver):
-        closed = stored(f"{silver_table}_closed")
-        opened = stored(f"{silver_table}_current") + closed - current(prior).count()
-        rows.append((now.date(), feed, new_rows[FEED_TABLE[feed]].count(), opened, closed))
-    rows.append((now.date(), "order_items", new_rows[FEED_TABLE["order_items"]].count(), stored(SILVER_TABLES[3]), 0))
+        tables |= {("closed", feed): stored(f"{silver_table}_closed"), ("current", feed): stored(f"{silver_table}_current"), ("prior", feed): current(prior)}
+    tables["lines", "order_items"] = stored(SILVER_TABLES[3])
+    # All tables are counted in one job.
+    names = list(tables)
+    parts = reduce(lambda a, b: a.union(b), [df.select(F.lit(k).alias("part")) for k, df in enumerate(tables.values())])
+    counts = dict.fromkeys(names, 0) | {names[part]: rows for part, rows in parts.groupBy("part").count().collect()}
+    rows = [(now.date(), feed, counts["records", feed], counts["current", feed] + counts["closed", feed] - counts["prior", feed], counts["closed", feed])
+            for feed in HISTORY_FEEDS]
+    rows.append((now.date(), "order_items", counts["records", "order_items"], counts["lines", "order_items"], 0))
     return spark.createDataFrame(rows, OUTCOME_COLUMNS)
 
 
@@ -357,21 +357,29 @@ def run_waiting_days(spark: SparkSession, landed: DataFrame, feeds: Feeds, wareh
     ``first`` and each later one a day after, continuing from the tables that
     the batch before it stored.  Extracts without a valid date wait.  Returns
     the outcome of every batch."""
-    dated = landed.withColumn("_day", extract_date(F.col("source_file"))).where(F.col("_day").isNotNull())
-    # The landing area is decoded once for all days.
-    records = materialize(landed_records(dated).withColumn("_day", extract_date(F.col("source_file"))), "landed-records")
-    start = open_state(spark, warehouse, first) or starting_state(spark, feeds, warehouse)
-    files = [load_records(records.drop("_day"), start.ledger.where(F.col("feed") == feed), feed, first).files
-             for feed in FEED_TABLE]
-    accepted = reduce(lambda a, b: a.unionByName(b), files).where(~F.col("rejected"))
+    day_of_file = extract_date(F.col("source_file")).alias("_day")
+    dated = landed.select("*", day_of_file).where(F.col("_day").isNotNull())
+    # The landing area is decoded, checked and typed once for all days.  A name
+    # carries its date, so no day loads a file of another.
+    records = materialize(landed_records(dated), "landed-records")
+    state = open_state(spark, warehouse, first) or starting_state(spark, feeds, warehouse)
+    loads = {}
+    for feed in FEED_TABLE:
+        result = load_records(records, state.ledger.where(F.col("feed") == feed), feed, first)
+        loads[feed] = (materialize(result.rows.select("*", day_of_file), "typed-records"), materialize(result.files.select("*", day_of_file), "checked-files"))
+    accepted = reduce(lambda a, b: a.unionByName(b), [files for _, files in loads.values()]).where(~F.col("rejected"))
     # One value per business day.
-    days = sorted(r[0] for r in accepted.select(extract_date(F.col("source_file"))).distinct().collect())
+    days = sorted(r[0] for r in accepted.select("_day").distinct().collect())
+    finished = _runs(spark, warehouse, "reports", OUTCOME)
     for n, day in enumerate(days):
         now = first + dt.timedelta(days=n)
-        if now not in _runs(spark, warehouse, "reports", OUTCOME):
-            state = open_state(spark, warehouse, now)
-            of_day = F.col("_day") == F.lit(day)
-            run_batch(spark, dated.where(of_day).drop("_day"), state, warehouse, now, records.where(of_day).drop("_day"))
+        if now in finished:
+            state = None
+            continue
+        of_day = F.col("_day") == F.lit(day)
+        new = {feed: (rows.where(of_day).drop("_day").withColumn("ingestion_timestamp", F.lit(now).cast("timestamp_ntz")),
+                      files.where(of_day).drop("_day")) for feed, (rows, files) in loads.items()}
+        _, state = store_batch(spark, dated.where(of_day).drop("_day"), new, state or open_state(spark, warehouse, now), warehouse, now)
     return read_parts(spark, warehouse, "reports", OUTCOME, first + dt.timedelta(days=len(days)))
 
 
