@@ -99,3 +99,12 @@ def test_encoding_is_the_models_own(spark):
     for doc_id, text in enumerate(texts):
         assert rows[doc_id].ids == transducer.model.encode(text or "")
         assert rows[doc_id].decoded == (text or "").replace("▁", " ")
+
+
+@pytest.mark.skipif(not os.path.exists(MODEL), reason="TOKENIZER_DIR names no folder with the model")
+def test_a_whole_piece_needs_one_step():
+    with open(MODEL, "rb") as file:
+        transducer = Transducer(file.read())
+    longest = max((name for name in transducer.ids if name.strip("▁").isalpha()), key=len)
+    assert transducer.path(longest) == [longest]
+    assert set(transducer.arcs) == {""}

@@ -121,16 +121,19 @@ class Transducer:
 
     def path(self, text: str) -> list[str]:
         """The shortest path through one part.  Each position is reached with
-        weight 0 by a single arc, which is all that has to be kept."""
+        weight 0 by a single arc, which is all that has to be kept.  The
+        furthest position is followed first, as a path of weight 0 that gets
+        to the end is the only one."""
         if SPACE * 2 in text:
             # Pieces of several spaces share one rank, so they do depend on
             # what is further away.
             return self.merged(text)
         length, known = len(text), self.arcs
         reached: list[str | None] = [""] + [None] * length
-        for start, last in enumerate(reached):
-            if last is None or start == length:
-                continue
+        ahead = [0]
+        while reached[length] is None:
+            start = ahead.pop()
+            last = reached[start]
             arcs = known.get(last)
             if arcs is None:
                 arcs = known[last] = {}
@@ -143,6 +146,7 @@ class Transducer:
                     if arc == NO_FURTHER:
                         break
                     reached[end] = piece
+                    ahead.append(end)
         out = []
         while length:
             out.append(reached[length])
