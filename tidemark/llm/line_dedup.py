@@ -269,13 +269,18 @@ def near_repeats(docs: DataFrame, max_edits: int | None) -> DataFrame:
 
     index = stage(_keys(docs, max_edits, probing=False), "line-segments")
     segments = index.rows
-    firsts = stage(segments.groupBy("key").agg(F.count("*").alias("lines"), F.min(F.struct("place", "length", "letters")).alias("first")).filter("lines > 1"),
+    # Most segments are one line's only: keys are counted alone, so that just the
+    # lines of repeated ones are shuffled.
+    often = stage(segments.groupBy("key").count().filter("count > 1").select("key"), "shared-segments")
+    shared = may_be_among(segments, "key", often.rows, "likely").filter("likely")
+    firsts = stage(shared.groupBy("key").agg(F.count("*").alias("lines"), F.min(F.struct("place", "length", "letters")).alias("first")).filter("lines > 1"),
                    "first-lines").rows.select("key", F.col("first.place").alias("earlier"), F.col("first.length").alias("first_length"),
                                       F.col("first.letters").alias("first_letters"))
     most = F.least(reach("length"), reach("first_length"))
-    meeting = (segments.join(firsts, "key").filter(F.col("place") != F.col("earlier"))
+    meeting = (shared.join(firsts, "key").filter(F.col("place") != F.col("earlier"))
                .filter((F.abs(F.col("length") - F.col("first_length")) <= most) & (letters_apart(F.col("letters"), F.col("first_letters")) <= 2 * most)))
     settled = _near(docs, meeting.select("earlier", F.col("place").alias("later")), max_edits)
+    often.drop()
 
     known = settled.select(F.struct("doc_id", "number").alias("place"), F.lit(True).alias("settled"))
     # Most substrings are no line's segment, and most segments only one line's.
