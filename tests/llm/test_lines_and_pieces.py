@@ -2,9 +2,11 @@
 
 import os
 import random
+import time
 
 import pytest
 
+from tidemark.llm import pieces
 from tidemark.llm.line_dedup import allowed_edits, near_equal, remove_repeated_lines, within_edits
 from tidemark.llm.pieces import MODEL_FILE, Transducer, encode_texts
 
@@ -101,6 +103,20 @@ def test_encoding_is_the_models_own(spark):
         assert rows[doc_id].decoded == (text or "").replace("▁", " ")
 
 
+@pytest.mark.skipif(not os.path.exists(MODEL), reason="TOKENIZER_DIR names no folder with the model")
+def test_an_idle_process_forgets_the_model(monkeypatch):
+    monkeypatch.setattr(pieces, "KEPT_IDLE", 0.3)
+    with open(MODEL, "rb") as file:
+        model = file.read()
+    with pieces.borrowed(model) as first:
+        pass
+    with pieces.borrowed(model) as second:
+        time.sleep(0.5)
+        assert second is first and pieces.compiled.cache_info().currsize == 1
+    time.sleep(0.8)
+    assert pieces.compiled.cache_info().currsize == 0
+
+
 @pytest.mark.skipif(not os.path.exists(MODEL), reason="TOKENIZER_DIR names no folder with the model")
 def test_a_whole_piece_needs_one_step():
     with open(MODEL, "rb") as file:

@@ -1,6 +1,7 @@
 """Quality scores, embedding groups, fingerprints, pseudonyms and mixing."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -34,6 +35,16 @@ def test_quality_is_learned_without_bad_examples(spark):
     assert quality.with_scores(docs.limit(0), empty).count() == 0
 
 
+def test_training_holds_scaled_features_once():
+    rng = np.random.default_rng(5)
+    good, mixed = (rng.random((count, quality.FEATURES), np.float32) for count in (400, 800))
+    tracemalloc.start()
+    quality.fit(good, mixed)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 1.75 * 1200 * quality.FEATURES * 8
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 16))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.repeats import may_be_among, mixed, rolling_hashes, sliding_min
-from tidemark.session import stage
+from tidemark.session import map_texts, stage
 
 # Shorter lines are near others by chance; only their exact repeats are removed.
 LEAST_CHARS = 24
@@ -198,7 +198,7 @@ def _lines(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(both[:, 0]), pa.array(both[:, 1])],
                                              ["doc_id", "number", "line", "proof"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(found, "doc_id bigint, number int, line bigint, proof bigint")
+    return map_texts(docs.select(F.col("doc_id").cast("bigint"), "text"), found, "doc_id bigint, number int, line bigint, proof bigint")
 
 
 def _keys(docs: DataFrame, max_edits: int | None, probing: bool) -> DataFrame:
@@ -213,7 +213,7 @@ def _keys(docs: DataFrame, max_edits: int | None, probing: bool) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(key), *[column.take(pa.array(owner)) for column in places]],
                                              ["key", "doc_id", "number", "length", "letters"])
 
-    return (docs.select(F.col("doc_id").cast("bigint"), "text", "_gone").mapInArrow(found, "key bigint, doc_id bigint, number int, length int, letters bigint")
+    return (map_texts(docs.select(F.col("doc_id").cast("bigint"), "text", "_gone"), found, "key bigint, doc_id bigint, number int, length int, letters bigint")
             .select("key", F.struct("doc_id", "number").alias("place"), "length", "letters"))
 
 

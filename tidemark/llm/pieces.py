@@ -16,8 +16,10 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import chain
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +27,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tidemark.session import map_texts
+
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # Words, and arcs, that a worker remembers before it starts anew; full tables
 # take about 130 and 60 MB.
 WORDS_REMEMBERED = 800_000
 ARCS_REMEMBERED = 500_000
+# Seconds without a text after which it forgets them all.
+KEPT_IDLE = 2.0
 NEVER = float("-inf")
 # What an arc can be: of infinite weight, of weight 0, or the end of the road:
 # no piece begins with these characters.
@@ -180,11 +186,30 @@ class Transducer:
         return text[1:] if text.startswith(" ") else text
 
 
+# The running timer that ends the time a compiled model is kept.
+idle: list[Timer] = []
+
+
 @lru_cache(1)
 def compiled(model: bytes) -> Transducer:
     return Transducer(model)
 
 
+@contextmanager
+def borrowed(model: bytes) -> Iterator[Transducer]:
+    """The compiled model, kept from one task to the next, but not for long:
+    Spark gives the same Python processes to later jobs, which need the memory."""
+    for timer in idle:
+        timer.cancel()
+    idle.clear()
+    try:
+        yield compiled(model)
+    finally:
+        idle.append(Timer(KEPT_IDLE, compiled.cache_clear))
+        idle[-1].daemon = True
+        idle[-1].start()
+
+
 def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     """Add ``ids``, the encoded text, and ``decoded``, the text read back.
 
@@ -197,18 +222,18 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
         model = file.read()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = compiled(model)
-        for batch in batches:
-            for low in range(0, len(batch), 512):
-                part = batch.slice(low, 512)
-                found = [transducer.encode(text.as_py() or "") for text in part["text"]]
-                offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
-                ids = np.frombuffer(b"".join(found), np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)), pa.array(map(transducer.decode, found), pa.string())],
-                    ["doc_id", "ids", "decoded"])
-
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encoded, "doc_id bigint, ids array<int>, decoded string")
+        with borrowed(model) as transducer:
+            for batch in batches:
+                for low in range(0, len(batch), 512):
+                    part = batch.slice(low, 512)
+                    found = [transducer.encode(text.as_py() or "") for text in part["text"]]
+                    offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                    ids = np.frombuffer(b"".join(found), np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [part["doc_id"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)), pa.array(map(transducer.decode, found), pa.string())],
+                        ["doc_id", "ids", "decoded"])
+
+    return map_texts(docs.select(F.col("doc_id").cast("bigint"), "text"), encoded, "doc_id bigint, ids array<int>, decoded string")
 
 
 def documents_encoded(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import map_texts
+
 # Training uses at most so many documents of either kind.
 POSITIVES = 4_000
 UNLABELLED = 8_000
@@ -69,17 +71,17 @@ def text_features(text: str | None) -> np.ndarray:
     return np.sqrt(found / len(triples)).astype(np.float32)
 
 
-def _train(good: np.ndarray, mixed: np.ndarray, prior: float, seed: int) -> tuple[np.ndarray, float]:
-    """Minimise the non-negative risk with the sigmoid loss, by Adam."""
+def _train(rows: np.ndarray, good: int, prior: float, seed: int) -> tuple[np.ndarray, float]:
+    """Minimise the non-negative risk with the sigmoid loss, by Adam.  The
+    first ``good`` rows are the good texts, the others the unlabelled ones."""
     rng = np.random.default_rng(seed)
-    rows = np.vstack([good, mixed])
     weights = np.append(rng.normal(0, 0.01, rows.shape[1]), 0.0)
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, STEPS + 1):
         score = _sigmoid(rows @ weights[:-1] + weights[-1])
         slope = score * (1 - score)
-        of_good, of_mixed = slope[:len(good)] / len(good), slope[len(good):] / len(mixed)
-        bad_risk = score[len(good):].mean() - prior * score[:len(good)].mean()
+        of_good, of_mixed = slope[:good] / good, slope[good:] / (len(rows) - good)
+        bad_risk = score[good:].mean() - prior * score[:good].mean()
         # Below zero the bad part is overfitted: step back from it alone.
         if bad_risk >= 0:
             pull = np.concatenate([-2 * prior * of_good, of_mixed])
@@ -100,7 +102,7 @@ def estimate_prior(good: np.ndarray, mixed: np.ndarray, seed: int = 1) -> float:
     scores as high; so the smallest ratio over ranges that hold a fair part of
     the good text estimates the share.
     """
-    weights, _ = _train(good[::2], mixed[::2], 0.5, seed)
+    weights, _ = _train(np.vstack([good[::2], mixed[::2]]), len(good[::2]), 0.5, seed)
     high_good, high_mixed = np.sort(good[1::2] @ weights), np.sort(mixed[1::2] @ weights)
     if not len(high_good) or not len(high_mixed):
         return 0.5
@@ -111,13 +113,19 @@ def estimate_prior(good: np.ndarray, mixed: np.ndarray, seed: int = 1) -> float:
 
 
 def fit(good: np.ndarray, mixed: np.ndarray, seed: int = 1) -> Model:
-    """Features are scaled by their spread in the unlabelled text."""
+    """Features are scaled by their spread in the unlabelled text.  The scaled
+    ones are held once, as they take most of the memory."""
     if not len(good) or not len(mixed):
         return Model(np.zeros(FEATURES), 0.0, 0.5)
-    center, spread = mixed.mean(0), mixed.std(0) + 1e-3
-    good, mixed = (good - center) / spread, (mixed - center) / spread
-    prior = estimate_prior(good, mixed, seed)
-    weights, bias = _train(good, mixed, prior, seed)
+    center, spread = mixed.mean(0, np.float64), mixed.std(0, np.float64) + 1e-3
+    first = len(good)
+    rows = np.empty((first + len(mixed), good.shape[1]))
+    np.subtract(good, center, out=rows[:first])
+    np.subtract(mixed, center, out=rows[first:])
+    del good, mixed
+    rows /= spread
+    prior = estimate_prior(rows[:first], rows[first:], seed)
+    weights, bias = _train(rows, first, prior, seed)
     return Model(weights / spread, bias - float(center @ (weights / spread)), prior)
 
 
@@ -148,8 +156,8 @@ def _sampled_features(docs: DataFrame, ids: DataFrame, most: int) -> np.ndarray:
 
     chosen = docs.join(F.broadcast(_first_by_hash(ids, most)), "doc_id", "left_semi").select("doc_id", "text")
     # A repeated id brings all its rows, so the limit holds for rows as well.
-    rows = chosen.mapInArrow(features, "doc_id bigint, features binary").orderBy("doc_id", "features").limit(most).toArrow()
-    return np.frombuffer(b"".join(rows["features"].to_pylist()), np.float32).reshape(-1, FEATURES).astype(np.float64)
+    rows = map_texts(chosen, features, "doc_id bigint, features binary").orderBy("doc_id", "features").limit(most).toArrow()
+    return np.frombuffer(b"".join(rows["features"].to_pylist()), np.float32).reshape(-1, FEATURES)
 
 
 def fit_on(docs: DataFrame, labels: DataFrame, positives: int = POSITIVES, unlabelled: int = UNLABELLED) -> Model:
@@ -169,7 +177,7 @@ def with_scores(docs: DataFrame, model: Model) -> DataFrame:
             scores = [float(model.scores(text_features(text.as_py()))) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores, pa.float64())], ["doc_id", "score"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(scored, "doc_id bigint, score double")
+    return map_texts(docs.select(F.col("doc_id").cast("bigint"), "text"), scored, "doc_id bigint, score double")
 
 
 def good_documents(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
@@ -179,7 +187,7 @@ def good_documents(docs: DataFrame, model: Model, threshold: float = THRESHOLD)
         for batch in batches:
             yield batch.filter(pa.array([bool(model.scores(text_features(text.as_py())) >= threshold) for text in batch["text"]], pa.bool_()))
 
-    return docs.mapInArrow(passed, docs.schema)
+    return map_texts(docs, passed, docs.schema)
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

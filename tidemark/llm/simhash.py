@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import component_roots
-from tidemark.session import stage
+from tidemark.session import map_texts, stage
 
 BITS = 64
 SEED = 42
@@ -62,7 +62,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
             found = np.array([simhash(text.as_py(), shingle_words) for text in batch["text"]], np.uint64)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(hashed, "doc_id bigint, fingerprint bigint")
+    return map_texts(docs.select(F.col("doc_id").cast("bigint"), "text"), hashed, "doc_id bigint, fingerprint bigint")
 
 
 def segment_balls(max_bits: int, segments: int) -> list[tuple[int, int, list[int]]]:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.repeats import (SPAN_SCHEMA, WORDS, Scheme, covered, crowded_spans, cut_pieces, encoded, joined_windows, read_words,
                                   repeated_runs, with_spans)
-from tidemark.session import stage
+from tidemark.session import map_texts, stage
 
 ANCHOR_WORDS = 5
 # Suffixes that share a prefix and are held in one task at once.
@@ -131,7 +131,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, group_suffixes:
                     [part["doc_id"], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.binary())],
                     ["doc_id", "n_words", "n_removed", "kept"])
 
-    return (with_spans(docs, spans).mapInArrow(kept, "doc_id bigint, n_words bigint, n_removed bigint, kept binary")
+    return (map_texts(with_spans(docs, spans), kept, "doc_id bigint, n_words bigint, n_removed bigint, kept binary")
             .withColumn("kept", F.col("kept").cast("string")))
 
 
