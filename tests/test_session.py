@@ -1,9 +1,27 @@
-"""What texts on their way to Python take up."""
+"""What stored tables and texts on their way to Python take up."""
+
+import time
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tidemark.session import MOST_BATCH_BYTES, map_texts
+from tidemark.session import MOST_BATCH_BYTES, map_texts, stage
+
+
+def shuffle_files(spark) -> set[str]:
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    names = (files.apply(k).getName() for k in range(files.length()))
+    return {name for name in names if name.startswith("shuffle_")}
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    before = shuffle_files(spark)
+    counts = stage(spark.range(1000).groupBy(F.col("id") % 7).count(), "counts")
+    end = time.time() + 10
+    while shuffle_files(spark) - before and time.time() < end:
+        time.sleep(0.1)
+    assert not shuffle_files(spark) - before
+    assert counts.rows.count() == 7
 
 
 def test_long_texts_go_to_python_in_small_batches(spark):
