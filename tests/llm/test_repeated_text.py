@@ -4,9 +4,9 @@ import random
 
 import pytest
 
-from tidemark.llm.repeats import may_be_among, read_words
+from tidemark.llm.repeats import BYTES, Scheme, may_be_among, read_words
 from tidemark.llm.substring_dedup import remove_repeated_passages
-from tidemark.llm.suffix_dedup import front_coded, merge_runs, remove_repeated_bytes
+from tidemark.llm.suffix_dedup import _send_runs, front_coded, merge_runs, remove_repeated_bytes
 
 
 def made_up_texts(seed: int) -> list[tuple[int, str | None]]:
@@ -82,6 +82,14 @@ def test_marks_lose_no_key_and_rule_out_others(spark):
     assert not any(row.likely for row in may_be_among(rows, "key", keys.limit(0), "likely").collect())
 
 
+def test_suffixes_are_cut_and_sorted_in_one_process(spark):
+    docs = spark.createDataFrame([(1, "ab" * 20)], "doc_id bigint, text string")
+    wanted = spark.createDataFrame([(7, 8, 1, 0, 2, 1, 1)], "anchor bigint, context bigint, doc_id bigint, start bigint, windows int, ahead int, copies bigint")
+    sent = _send_runs(docs, wanted, Scheme(BYTES, 10, 4), 1)
+    assert sent._jdf.queryExecution().optimizedPlan().toString().count("MapIn") == 1
+    assert [(row.part, row.doc_id, row.start, row.before) for row in sent.collect()] == [(0, [1], [0], [b"a"])]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert remove_repeated_passages(docs).count() == 0
