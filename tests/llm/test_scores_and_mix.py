@@ -2,6 +2,7 @@
 
 import random
 import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from tidemark.llm import mixing, quality
 from tidemark.llm.embedding_dedup import link_embeddings
 from tidemark.llm.fingerprint import beside_next, compared, contained, likeness, merged, shingles, sketch
 from tidemark.llm.pseudonyms import permuted, pseudonymize
+from tidemark.session import materialize
 
 
 def test_quality_is_learned_without_bad_examples(spark):
@@ -152,3 +154,37 @@ def test_mix_meets_targets(spark):
     mixed = mixing.mixed_documents(docs, shards=4)
     assert mixed.columns == docs.columns and sum(len(row.text.split()) for row in mixed.collect()) == sum(taken.values())
     assert mixing.mix_sources(docs.limit(0))[1].count() == 0
+
+
+def shuffled_bytes(plan) -> int:
+    """What the exchanges of a plan moved when it ran."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return shuffled_bytes(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return shuffled_bytes(plan.plan())
+    moved = plan.metrics().apply("dataSize").value() if name == "Exchange" else 0
+    return moved + sum(shuffled_bytes(plan.children().apply(k)) for k in range(plan.children().size()))
+
+
+def test_mix_shuffles_each_drawn_text_once(spark):
+    rows = [(k, f"s{k % 3}", f"{k} " + "word " * 4000) for k in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string").repartition(4)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As with tables too large to be sent to every task.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        mixed = mixing.mixed_documents(materialize(docs, "documents"))
+        drawn = sum(len(row.text) for row in mixed.collect())
+        assert drawn <= shuffled_bytes(mixed._jdf.queryExecution().executedPlan()) < 1.2 * drawn
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_rows_with_one_id_are_drawn_as_often_as_all_of_them(spark):
+    rows = [(k // 2 if k < 20 else k, "a", f"{k} and more words") for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    _, draws = mixing.mix_sources(docs, shards=4)
+    times = Counter(row.doc_id for row in draws.collect())
+    got = Counter(row.doc_id for row in mixing.mixed_documents(docs, shards=4).collect())
+    assert got == {doc_id: count * (2 if doc_id < 10 else 1) for doc_id, count in times.items()}

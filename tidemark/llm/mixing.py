@@ -11,11 +11,13 @@ are disjoint.  Within a shard, a second keyed order mixes the sources.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.repeats import may_be_among
 from tidemark.session import stage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -86,12 +88,18 @@ def split_quotas(quotas: Sequence[int], shards: int, seed: int = SEED) -> list[l
     return split(list(quotas), shards)
 
 
+def _turn(steps: int, seed: int) -> tuple[Column, Column]:
+    """A document's step in its source's random order, and its turn there."""
+    turn = F.xxhash64("doc_id", F.lit(seed))
+    return F.pmod(F.shiftrightunsigned(turn, 20), F.lit(steps)), turn
+
+
 def _in_order(sized: DataFrame, steps: int, seed: int) -> DataFrame:
     """Each non-empty document's place in its source's random order: words
     (``before``) and documents (``rank``) ahead of it.  The order is cut into
     steps by hash; only the sums per step are added up source by source."""
-    hashed = sized.filter("size > 0").withColumn("turn", F.xxhash64("doc_id", F.lit(seed)))
-    hashed = hashed.withColumn("step", F.pmod(F.shiftrightunsigned("turn", 20), F.lit(steps)))
+    step, turn = _turn(steps, seed)
+    hashed = sized.filter("size > 0").withColumns({"step": step, "turn": turn})
     ahead = Window.partitionBy("place").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     totals = (hashed.groupBy("place", "step").agg(F.sum("size").alias("words"), F.count("*").alias("documents"))
               .select("place", "step", F.coalesce(F.sum("words").over(ahead), F.lit(0)).alias("words_ahead"),
@@ -121,11 +129,27 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: float
     The counts per source and shard are planned on the driver; they are as
     many numbers as there are sources times ``shards``.
     """
+    plan = _planned(docs, weights, share, most_copies, shards, seed)
+    return plan.sized, plan.draws.drop("place")
+
+
+class _Plan(NamedTuple):
+    """The tables of ``mix_sources``, draws with the ``place`` of their source,
+    all sources, and the steps of their orders."""
+
+    sized: DataFrame
+    draws: DataFrame
+    sources: DataFrame
+    steps: int
+
+
+def _planned(docs: DataFrame, weights: Sequence[int], share: float, most_copies: int, shards: int, seed: int) -> _Plan:
     counted = stage(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")),
                     "document-sizes").rows
     sources = stage(source_targets(counted.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most_copies), "targets").rows
     sized = counted.join(sources, counted["source"].eqNullSafe(sources["source"])).select("doc_id", "size", "place", "source_size", "target")
-    order = _in_order(sized, counted.count() // STEP_DOCUMENTS + 1, seed)
+    steps = counted.count() // STEP_DOCUMENTS + 1
+    order = _in_order(sized, steps, seed)
     # Going round the same order again gives the next copies.
     wanted = F.greatest(F.lit(0), F.least("size", F.round("target").cast("bigint") - F.col("copy") * F.col("source_size") - F.col("before")))
     drawn = (order.join(sources.drop("source"), "place")
@@ -142,25 +166,49 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: float
     dealt = docs.sparkSession.createDataFrame([(*key, ends_of[key[0]]) for key in first],
                                               "place int, copy int, first bigint, ends array<bigint>")
     number = F.col("first") + F.col("rank")
-    return sized, drawn.join(dealt, ["place", "copy"]).select(
+    draws = drawn.join(F.broadcast(dealt), ["place", "copy"]).select(
         "doc_id", "copy", "words", F.size(F.filter("ends", lambda end: end <= number)).alias("shard"),
-        F.xxhash64("doc_id", "copy", F.lit(seed + 1)).alias("turn"))
+        F.xxhash64("doc_id", "copy", F.lit(seed + 1)).alias("turn"), "place")
+    return _Plan(sized, draws, sources, steps)
 
 
-def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: float = SHARE, most_copies: int = MOST_COPIES,
+                    shards: int = SHARDS, seed: int = SEED) -> DataFrame:
     """The mix itself: the drawn documents with the columns of ``docs``, in
     shard order and shuffled within each shard.  A document drawn twice has
     two rows; one that is cut keeps its first words, joined by one space, and
-    ``n_chars``, if there, is counted anew."""
-    _, draws = mix_sources(docs, **settings)
-    drawn = docs.join(draws.withColumnRenamed("words", "_words").withColumnRenamed("shard", "_shard").withColumnRenamed("turn", "_turn")
-                      .drop("copy"), "doc_id")
+    ``n_chars``, if there, is counted anew.
+
+    A shard takes a stretch of each source's order.  The ends of all stretches
+    are few enough to send to every task, so a document finds its shards where
+    it is read, and texts are shuffled once only, into the order of the mix.
+    """
+    plan = _planned(docs, weights, share, most_copies, shards, seed)
+    step, turn = _turn(plan.steps, seed)
+    spot = F.struct(step.alias("step"), turn.alias("turn"), "doc_id")
+    stretches = plan.draws.groupBy("place", "copy", "shard").agg(F.min(spot).alias("first"), F.max(spot).alias("last"), F.max_by("words", spot).alias("words"))
+    of_source = (stretches.groupBy("place").agg(F.collect_list(F.struct("copy", "shard", "first", "last", "words")).alias("_stretches"))
+                 .join(plan.sources.select("place", F.col("source").alias("_source")), "place").drop("place"))
+    # Should an id come again, each of its rows is drawn as often as all of them.
+    again = plan.draws.groupBy("doc_id", "copy").count().filter("count > 1").select("doc_id")
+    parted = may_be_among(docs.filter("doc_id is not null"), "doc_id", again, "_again")
+    joined = (parted.filter("_again").join(plan.draws.select("doc_id", F.col("words").alias("_words"), F.col("shard").alias("_shard"),
+                                                             F.col("turn").alias("_turn")), "doc_id")
+              .select(*docs.columns, "_words", "_shard", "_turn"))
+    single = (parted.filter(~F.col("_again") & F.col("text").rlike(WORD)).withColumn("_spot", spot)
+              .join(F.broadcast(of_source), F.col("source").eqNullSafe(F.col("_source")))
+              .withColumn("_drawn", F.explode(F.filter("_stretches", lambda part: F.col("_spot").between(part["first"], part["last"]))))
+              # Only the last document of a stretch can be cut.
+              .select(*docs.columns, F.when(F.col("_spot") == F.col("_drawn.last"), F.col("_drawn.words")).alias("_words"), F.col("_drawn.shard").alias("_shard"),
+                      F.xxhash64("doc_id", "_drawn.copy", F.lit(seed + 1)).alias("_turn")))
+    drawn = single.union(joined).repartitionByRange("_shard", "_turn").sortWithinPartitions("_shard", "_turn")
     words = F.regexp_extract_all("text", F.lit(f"({WORD})"))
-    cut = F.when(F.regexp_count("text", F.lit(WORD)) > F.col("_words"), F.array_join(F.slice(words, F.lit(1), F.col("_words").cast("int")), " "))
+    cut = F.when(F.col("_words").isNotNull() & (F.regexp_count("text", F.lit(WORD)) > F.col("_words")),
+                 F.array_join(F.slice(words, F.lit(1), F.col("_words").cast("int")), " "))
     drawn = drawn.withColumn("text", F.coalesce(cut, "text"))
     if "n_chars" in docs.columns:
         drawn = drawn.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return drawn.repartitionByRange("_shard", "_turn").sortWithinPartitions("_shard", "_turn").select(*docs.columns)
+    return drawn.select(*docs.columns)
 
 
 def mixture_by_document(spark: SparkSession, tables_dir: str) -> DataFrame:
