op7_pseudonyms: compute each pseudonym once, skip most places early

Symptom: replacing personal data took 383 CPU seconds per GB of documents, nearly all in the one stage that scans the texts.
Evidence: profiling showed two repeated evaluations: the keyed permutation ran again for every character it filled in, and each pattern looked at the character before every place in a text before looking at what follows.
Fix: bind permuted values and found matches so that they are computed once; let the patterns test what follows first, and try the e-mail pattern only on texts with an @.
Effect: at 0.6 GB of input CPU 428 -> 199 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 32 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3619 -> 970 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 84 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 251 -> 160 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -28,7 +28,11 @@ CARD = rf"{EDGE[0]}\d(?:[ -]?\d){{12,18}}{EDGE[1]}"
 # Days after the 28th that every year has, as month and day.
 LATE_DAYS = [f"{month:02}{day}" for month in range(1, 13) for day in (29, 30, 31)
              if month != 2 and (day < 31 or month in (1, 3, 5, 7, 8, 10, 12))]
-ANY = "|".join([EMAIL, PHONE, SECRET, ADDRESS, ISO_DATE, DATE.replace(r"\1", "[./]").replace("([./])", "[./]"), CARD])
+# All but e-mail.  Looking at the character before a place is slow, so most places
+# are ruled out by what follows them.
+NUMBERS = "|".join([ADDRESS, ISO_DATE, DATE.replace(r"\1", "[./]").replace("([./])", "[./]"), CARD])
+CODES = rf"(?=[+0-9a-f])(?:(?=\+){PHONE}|(?=[0-9a-f]{{32}}){SECRET}|(?=\d)(?:{NUMBERS}))"
+ANY = f"{EMAIL}|{CODES}"
 # Letters and hexadecimal digits as digits of their number system.
 LETTERS, AS_DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789abcdefghijklmnop"
 # Longest strings per radix whose numbers fit a bigint.
@@ -53,33 +57,42 @@ def permuted(number: Column, high: Column, low: Column, key: str) -> Column:
 def permuted_digits(digits: Column, radix: int, key: str) -> Column:
     """``digits`` (a string in this radix) as another string of equal length;
     long strings are permuted piece by piece."""
+    return bind(digits, lambda whole: _permuted_pieces(whole, radix, key))
+
+
+def _permuted_pieces(digits: Column, radix: int, key: str) -> Column:
     size = LONGEST[radix]
 
     def power(length: Column) -> Column:
         return F.element_at(F.array(*[F.lit(radix ** k) for k in range(size // 2 + 2)]).cast("array<bigint>"), (length + 1).cast("int"))
 
-    def piece(at: Column) -> Column:
-        text = F.substring(digits, at * size + 1, F.lit(size))
+    def moved(text: Column) -> Column:
         length = F.length(text)
-        high, low = power(F.ceil(length / 2)), power(F.floor(length / 2))
-        number = permuted(F.conv(text, radix, 10).cast("bigint"), high, low, f"{key}:{radix}")
+        ranges = F.struct(power(F.ceil(length / 2)).alias("high"), power(F.floor(length / 2)).alias("low"))
+        number = bind(ranges, lambda of: permuted(F.conv(text, radix, 10).cast("bigint"), of["high"], of["low"], f"{key}:{radix}"))
         return F.lpad(F.lower(F.conv(number.cast("string"), 10, radix)), length, "0")
 
-    pieces = F.transform(F.sequence(F.lit(0), F.floor((F.length(digits) - 1) / size).cast("int")), piece)
+    places = F.sequence(F.lit(0), F.floor((F.length(digits) - 1) / size).cast("int"))
+    pieces = F.transform(places, lambda at: bind(F.substring(digits, at * size + 1, F.lit(size)), moved))
     return F.when(F.length(digits) > 0, F.array_join(pieces, "")).otherwise("")
 
 
 def _filled(value: Column, kind: str, symbols: Column) -> Column:
-    """``value`` with its characters of one kind replaced in turn."""
+    """``value`` with its characters of one kind replaced in turn.
+
+    ``symbols`` is bound, or it would be computed again for every character."""
     state = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
 
-    def put(so_far: Column, letter: Column) -> Column:
-        fits = letter.rlike(kind)
-        new = F.substring(symbols, so_far["next"], F.lit(1))
-        new = F.when(letter.rlike("[A-Z]"), F.upper(new)).otherwise(new)
-        return F.struct(F.concat(so_far["text"], F.when(fits, new).otherwise(letter)).alias("text"), (so_far["next"] + fits.cast("int")).alias("next"))
+    def filled(symbols: Column) -> Column:
+        def put(so_far: Column, letter: Column) -> Column:
+            fits = letter.rlike(kind)
+            new = F.substring(symbols, so_far["next"], F.lit(1))
+            new = F.when(letter.rlike("[A-Z]"), F.upper(new)).otherwise(new)
+            return F.struct(F.concat(so_far["text"], F.when(fits, new).otherwise(letter)).alias("text"), (so_far["next"] + fits.cast("int")).alias("next"))
+
+        return F.aggregate(F.split(value, ""), state, put, lambda so_far: so_far["text"])
 
-    return F.aggregate(F.split(value, ""), state, put, lambda so_far: so_far["text"])
+    return bind(symbols, filled)
 
 
 def _new_digits(value: Column, key: str) -> Column:
@@ -207,9 +220,9 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     stay as they are.  ``key`` decides the permutation; keep it secret.
     """
     text = F.col("text")
-    matches = F.regexp_extract_all(text, F.lit(f"({ANY})"))
-    new = F.transform(matches, lambda value: pseudonym(value, key))
-    found = docs.withColumn("_new", F.when(text.rlike(ANY), F.struct(matches.alias("old"), new.alias("new"))))
+    matches = bind(F.regexp_extract_all(text, F.lit(f"({ANY})")), lambda old: F.struct(
+        old.alias("old"), F.transform(old, lambda value: pseudonym(value, key)).alias("new")))
+    found = docs.withColumn("_new", F.when(text.rlike(CODES) | (text.contains("@") & text.rlike(EMAIL)), matches))
     gaps = F.split(text, ANY, -1)
     joined = F.array_join(F.flatten(F.zip_with(gaps, F.col("_new.new"), lambda gap, value: F.array(gap, F.coalesce(value, F.lit(""))))), "")
     changed = F.size(F.filter(F.zip_with("_new.old", "_new.new", lambda old, value: old != value), lambda differs: differs))
