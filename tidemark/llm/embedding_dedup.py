op3_embedding_groups: store vectors once, compare in larger blocks

Symptom: grouping 51,282 vectors shuffled 548 MB and took 1563 CPU seconds per GB; for a fifth of them it shuffled 63 MB.
Evidence: a vector near the borders of cells was written in double precision once for each of its cells (640,230 rows), then copied again for every block of 1,024 vectors it meets, 2.0 million rows in all.
Fix: store each vector once with the list of its cells and copy it only where it is compared; keep single precision until then; let blocks of short vectors hold more of them, up to the same bytes as blocks of long ones.
Effect: at 0.6 GB of input CPU 360 -> 247 s, shuffle 1.49 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.10 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 105 -> 71 MB; at 6 GB of input CPU 3621 -> 1342 s, shuffle 45.04 -> 10.94 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 1.14 GB, longest task 101 -> 24 s, peak JVM execution memory of a task 419 -> 143 MB; with hot keys, at 0.6 GB of input CPU 316 -> 224 s, shuffle 1.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.09 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 105 -> 68 MB.

@@ -14,8 +14,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +33,19 @@ SAME_DIRECTION = 0.8
 # still a guest.  Duplicates differ in a random direction, so a border rarely
 # parts them by more than a fraction of their distance.
 REACH = 0.14
+# Vectors of a cell are compared in blocks of this many, or of as many as fit in
+# BLOCK_BYTES: the larger the blocks, the fewer copies are shuffled.
 BLOCK = 1_024
+BLOCK_BYTES = 4 << 20
+# Cosines that are held at once.
+COSINES = 1 << 20
+
+
+def unit_rows(vectors: np.ndarray) -> np.ndarray:
+    """Each row divided by its length; scaled first, so that no square overflows."""
+    scaled = vectors / np.maximum(vectors.max(1), -vectors.min(1))[:, None]
+    scaled /= np.sqrt(np.einsum("ij,ij->i", scaled, scaled))[:, None]
+    return scaled
 
 
 def unit_vectors(column: pa.Array, width: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -45,10 +57,9 @@ def unit_vectors(column: pa.Array, width: int | None = None) -> tuple[np.ndarray
         if len(values) and len(values) == (width or len(values)) and np.isfinite(values).all():
             size = np.abs(values).max()
             if size > 0:
-                scaled = values / size
                 rows.append(row)
-                found.append(scaled / np.linalg.norm(scaled))
-    return np.array(rows, np.int64), np.array(found).reshape(len(rows), -1)
+                found.append(values)
+    return np.array(rows, np.int64), unit_rows(np.array(found).reshape(len(rows), -1)) if rows else np.empty((0, 0))
 
 
 def fit_directions(vectors: np.ndarray, cells: int, seed: int = 5) -> np.ndarray:
@@ -73,8 +84,8 @@ def fit_directions(vectors: np.ndarray, cells: int, seed: int = 5) -> np.ndarray
 
 
 def _assign(vectors: DataFrame, centers: np.ndarray, least: float) -> DataFrame:
-    """(cell, home, core, vec_id, vector): each vector in its own cell and, as
-    a guest, in those whose border is near."""
+    """(vec_id, vector, places): each usable vector with its own cell and, as a
+    guest, those whose border is near."""
     apart = np.sqrt(np.maximum(2 - 2 * centers @ centers.T, 1e-12))
     narrow = np.cos(np.arccos(least) / 2) + 1e-9
 
@@ -90,27 +101,41 @@ def _assign(vectors: DataFrame, centers: np.ndarray, least: float) -> DataFrame:
                 beyond = (cosines[np.arange(len(rows)), own][:, None] - cosines) / apart[own]
                 beyond[np.arange(len(rows)), own] = 0
                 at, cell = np.nonzero(beyond <= REACH)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(cell.astype(np.int32)), pa.array(cell == own[at]), pa.array(cosines[at, cell] >= narrow),
-                     part["vec_id"].take(pa.array(rows[at])), pa.FixedSizeListArray.from_arrays(units[at].ravel(), units.shape[1]).cast(pa.list_(pa.float64()))],
-                    ["cell", "home", "core", "vec_id", "vector"])
+                places = pa.StructArray.from_arrays(
+                    [pa.array(cell.astype(np.int32)), pa.array(cell == own[at]), pa.array(cosines[at, cell] >= narrow)], ["cell", "home", "core"])
+                starts = pa.array(np.searchsorted(at, np.arange(len(rows) + 1)).astype(np.int32))
+                usable = part.take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays([usable["vec_id"], usable["embedding"], pa.ListArray.from_arrays(starts, places)], ["vec_id", "vector", "places"])
 
-    return vectors.mapInArrow(assigned, "cell int, home boolean, core boolean, vec_id bigint, vector array<double>")
+    given = vectors.schema["embedding"].dataType.simpleString()
+    return vectors.mapInArrow(assigned, f"vec_id bigint, vector {given}, places array<struct<cell: int, home: boolean, core: boolean>>")
 
 
-def _compare(rows: pd.DataFrame, least: float) -> pd.DataFrame:
+def _compare(rows: pa.Table, least: float) -> pa.Table:
     """Links between one block of a cell's loose vectors (``asks``) and one
     block of its members: counts (b = a) and spanning links (links = 0)."""
-    asks, members = rows[rows["asks"]], rows[~rows["asks"]]
-    if asks.empty or members.empty:
-        return pd.DataFrame({"a": [], "b": [], "links": []}, dtype="int64")
+    def units(table: pa.Table) -> np.ndarray:
+        return unit_rows(pc.list_flatten(table["vector"]).to_numpy().reshape(len(table), -1).astype(np.float64))
+
+    asks, members = rows.filter(rows["asks"]), rows.filter(pc.invert(rows["asks"]))
     a, b = asks["vec_id"].to_numpy(), members["vec_id"].to_numpy()
-    near = np.stack(asks["vector"]) @ np.stack(members["vector"]).T >= least
-    near &= a[:, None] != b[None, :]
-    to_ask, to_member = near.sum(1) * asks["home"].to_numpy(), near.sum(0) * (members["home"] & members["core"]).to_numpy()
-    child, root = spanning_stars(*(ids[at] for ids, at in zip((a, b), np.nonzero(near))))
-    return pd.DataFrame({"a": np.concatenate([a, b, child]), "b": np.concatenate([a, b, root]),
-                         "links": np.concatenate([to_ask, to_member, np.zeros(len(child), np.int64)])}).query("links > 0 or a != b")
+    to_ask, to_member, stars = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64), [(a[:0], a[:0])]
+    asking = units(asks) if len(a) and len(b) else None
+    step = max(1, COSINES // max(len(a), BLOCK))
+    for low in range(0, len(b) if len(a) else 0, step):
+        ask, member = np.nonzero(asking @ units(members.slice(low, step)).T >= least)
+        member += low
+        other = a[ask] != b[member]
+        ask, member = ask[other], member[other]
+        to_ask += np.bincount(ask, minlength=len(a))
+        to_member += np.bincount(member, minlength=len(b))
+        stars.append(spanning_stars(a[ask], b[member]))
+    to_ask *= asks["home"].to_numpy()
+    to_member *= pc.and_(members["home"], members["core"]).to_numpy()
+    child, root = spanning_stars(*map(np.concatenate, zip(*stars)))
+    counted, asked = to_ask > 0, to_member > 0
+    return pa.table({"a": np.concatenate([a[counted], b[asked], child]), "b": np.concatenate([a[counted], b[asked], root]),
+                     "links": np.concatenate([to_ask[counted], to_member[asked], np.zeros(len(child), np.int64)])})
 
 
 def link_embeddings(vectors: DataFrame, least: float = 0.95) -> DataFrame:
@@ -124,7 +149,9 @@ def link_embeddings(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     Vectors that are null, empty or zero, hold null or non-finite components,
     or differ in length from the first usable one link with nothing.
     """
-    given = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
+    # Single precision stays as it is: half the bytes where vectors are shuffled.
+    kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
+    given = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(kind))
     count = given.count()
     usable = given.filter("embedding is not null and exists(embedding, x -> x != 0) and forall(embedding, x -> x is not null and abs(x) < double('inf'))")
     sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()["embedding"].combine_chunks()
@@ -133,7 +160,9 @@ def link_embeddings(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     units = unit_vectors(sample, len(sample[0]))[1]
     centers = fit_directions(units, min(MOST_CELLS, count // CELL_VECTORS + 1))
 
-    placed = stage(_assign(given, centers, least), "cells").rows
+    # Vectors are stored once and copied to their cells only where they are compared.
+    stored = stage(_assign(given, centers, least), "cells").rows
+    placed = stored.select("vec_id", "vector", F.inline("places"))
     sizes = placed.groupBy("cell").agg(F.count_if(~F.col("core")).alias("loose"), F.count_if(~F.col("core") & F.col("home")).alias("own"),
                                        F.count("*").alias("all"),
                                        F.count_if("core").alias("close"), F.min(F.when(F.col("core"), F.col("vec_id"))).alias("first"))
@@ -144,7 +173,8 @@ def link_embeddings(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     # A block of askers meets a block of members in one group of rows.  A
     # vector asks in its own cell; as a guest it asks only where a core is,
     # whose vectors do not ask themselves.
-    ask_blocks, member_blocks = (F.floor(F.col(size) / BLOCK).cast("int") + 1 for size in ("asking", "all"))
+    block = max(BLOCK, BLOCK_BYTES // (8 * centers.shape[1]))
+    ask_blocks, member_blocks = (F.floor(F.col(size) / block).cast("int") + 1 for size in ("asking", "all"))
     spot = F.xxhash64("vec_id", F.lit(3))
     dealt = placed.join(sizes.filter("asking > 0"), "cell")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), blocks - 1))
@@ -153,7 +183,7 @@ def link_embeddings(vectors: DataFrame, least: float = 0.95) -> DataFrame:
               .withColumn("asks", F.lit(True)).select(*columns))
     members = (dealt.withColumn("member", F.pmod(spot, member_blocks).cast("int")).withColumn("ask", every(ask_blocks))
                .withColumn("asks", F.lit(False)).select(*columns))
-    compared = askers.union(members).groupBy("cell", "ask", "member").applyInPandas(
+    compared = askers.union(members).groupBy("cell", "ask", "member").applyInArrow(
         lambda rows: _compare(rows, least), "a bigint, b bigint, links bigint")
 
     links = stage(core.union(compared), "vector-links").rows
