@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 from tidemark.llm.components import component_roots
-from tidemark.llm.simhash import close_fingerprints, near_duplicate_groups, segment_balls, simhash
+from tidemark.llm.simhash import ball_probes, close_fingerprints, near_duplicate_groups, segment_balls, simhash
 
 
 def plain_components(nodes, links):
@@ -54,6 +54,15 @@ def test_balls_are_no_larger_than_needed():
     assert [len(masks) for _, _, masks in segment_balls(4, 3)] == [22, 22, 1]
 
 
+def test_a_flipped_bit_is_looked_up_from_one_side(spark):
+    rows = [(1, 0), (2, -1), (3, 1), (4, 0b1010)]
+    prints = spark.createDataFrame(rows, "id bigint, fingerprint bigint")
+    # One value a segment as it is, and one for every bit that is not set in the first two.
+    assert {row.other: row["count"] for row in ball_probes(prints, 4, 3).groupBy("other").count().collect()} == {1: 45, 2: 3, 3: 44, 4: 43}
+    # A pair is found once for each segment in which it is close enough.
+    assert sorted(map(tuple, close_fingerprints(prints, 4, 3).collect())) == [(3, 1)] * 3 + [(4, 1)] * 2 + [(4, 3)] * 2
+
+
 def test_groups_match_brute_force(spark):
     rng = random.Random(8)
     words = [f"w{k}" for k in range(300)]

@@ -11,12 +11,13 @@ every close pair.  Each match is then checked over all 64 bits.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import component_roots
@@ -82,25 +83,36 @@ def segment_balls(max_bits: int, segments: int) -> list[tuple[int, int, list[int
     return out
 
 
+def _segment_value(shift: int, width: int) -> Column:
+    return F.shiftrightunsigned("fingerprint", shift).bitwiseAND(F.lit((1 << width) - 1))
+
+
+def ball_probes(prints: DataFrame, max_bits: int, segments: int) -> DataFrame:
+    """(other, whole, flipped, segment, value): the values to look up for each
+    fingerprint ``whole``.
+
+    Of two segment values that differ, either can be reached from the other.  So
+    a value is only flipped where the lowest bit to flip is not set, which holds
+    for exactly one of the two.
+    """
+    balls = [prints.select(
+        F.col("id").alias("other"), F.col("fingerprint").alias("whole"), F.lit(k).alias("segment"), _segment_value(shift, width).alias("center"),
+        F.explode(F.array(*[F.lit(mask).cast("bigint") for mask in masks])).alias("mask"),
+    ) for k, (shift, width, masks) in enumerate(segment_balls(max_bits, segments))]
+    return (reduce(DataFrame.union, balls).filter("(center & mask & -mask) = 0")
+            .select("other", "whole", (F.col("mask") != 0).alias("flipped"), "segment", F.col("center").bitwiseXOR(F.col("mask")).alias("value")))
+
+
 def close_fingerprints(prints: DataFrame, max_bits: int, segments: int) -> DataFrame:
     """Links (a, b) between the ids of distinct fingerprints that differ in at
     most ``max_bits`` bits; ``prints`` has (id, fingerprint)."""
-    balls = segment_balls(max_bits, segments)
-
-    def value(shift: int, width: int):
-        return F.shiftrightunsigned("fingerprint", shift).bitwiseAND(F.lit((1 << width) - 1))
-
-    table = prints.select("id", "fingerprint", F.posexplode(F.array(*[value(s, w) for s, w, _ in balls])).alias("segment", "value"))
-    probes = None
-    for k, (shift, width, masks) in enumerate(balls):
-        ball = prints.select(
-            F.col("id").alias("other"), F.col("fingerprint").alias("whole"), F.lit(k).alias("segment"), value(shift, width).alias("center"),
-            F.explode(F.array(*[F.lit(mask).cast("bigint") for mask in masks])).alias("mask"),
-        ).select("other", "whole", "segment", F.col("center").bitwiseXOR(F.col("mask")).alias("value"))
-        probes = ball if probes is None else probes.union(ball)
-    near = (F.col("id") < F.col("other")) & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("whole"))) <= max_bits)
+    values = [_segment_value(shift, width) for shift, width, _ in segment_balls(max_bits, segments)]
+    table = prints.select("id", "fingerprint", F.posexplode(F.array(*values)).alias("segment", "value"))
+    probes = ball_probes(prints, max_bits, segments)
+    # Equal segment values find each other both ways.
+    near = (F.col("flipped") | (F.col("id") < F.col("other"))) & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("whole"))) <= max_bits)
     return (table.join(probes, (table["segment"] == probes["segment"]) & (table["value"] == probes["value"]) & near)
-            .select(F.col("other").alias("a"), F.col("id").alias("b")))
+            .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
